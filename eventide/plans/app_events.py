@@ -3,8 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.operators import ranking
+from eventide.operators import (
+    device_state,
+    enrich,
+    first_seen,
+    lateness,
+    launches,
+    ranking,
+    reports,
+    sessions,
+)
+from eventide.sources import sinks
 from eventide.sources.tables import read_table
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
@@ -27,3 +38,91 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 3 products per event, category and window, as one ordered list."""
     return ranking.top_products_list(app_events(spark, data_dir))
+
+
+def locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ip_locations")
+
+
+def launches_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Startup events by raw os and nu."""
+    return launches.launches_by_os(app_events(spark, data_dir))
+
+
+def launches_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Startup events by province resolved from the IP, and raw nu."""
+    return launches.launches_by_province(app_events(spark, data_dir), locations(spark, data_dir))
+
+
+def ip_geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app event with province and city resolved from its IP."""
+    events = app_events(spark, data_dir).select("seq", "ip", "province", "city")
+    return enrich.ip_geo_enrich(events, locations(spark, data_dir))
+
+
+def _startup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = app_events(spark, data_dir)
+    return launches.startups(events).where(F.col("device").isNotNull()).select(
+        "seq", "device", "arrival_ts", "nu"
+    )
+
+
+def first_seen_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every startup event, flagged 1 on its device's first startup in arrival order."""
+    out = first_seen.first_seen_flag(_startup_rows(spark, data_dir), "device", ARRIVAL_ORDER)
+    return out.select("seq", "device", "arrival_ts", "nu", "nu1")
+
+
+def first_seen_flag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-startup flags from one shared Bloom filter (100,000 devices, 3% false positives)."""
+    out = first_seen.first_seen_flag_approx(_startup_rows(spark, data_dir), "device", ARRIVAL_ORDER)
+    return out.select("seq", "device", "arrival_ts", "nu", "nu1")
+
+
+def latest_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's attributes as of its latest event time."""
+    return device_state.latest_device_state(app_events(spark, data_dir))
+
+
+def arrival_time_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per name in 5-second tumbling windows of arrival time."""
+    return reports.arrival_time_event_counts(app_events(spark, data_dir))
+
+
+def hourly_launch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Startups and distinct devices per hour, os, resolved province and nu."""
+    return reports.hourly_launch_report(app_events(spark, data_dir), locations(spark, data_dir))
+
+
+def new_device_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and os: startups, client-claimed new startups, first-seen devices."""
+    return reports.new_device_daily_report(app_events(spark, data_dir), ARRIVAL_ORDER)
+
+
+def approx_active_devices_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active devices per hour and os."""
+    return reports.approx_active_devices_hourly(app_events(spark, data_dir))
+
+
+def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-device sessions with a 30-minute inactivity gap."""
+    return sessions.device_sessions(app_events(spark, data_dir))
+
+
+def late_event_split_flags(events: DataFrame) -> DataFrame:
+    """Product events flagged late when all their sliding windows had closed on arrival."""
+    rows = ranking.product_events(events).select("seq", "time", "arrival_ts")
+    flagged = lateness.flag_late(
+        rows, "time", ARRIVAL_ORDER, ranking.FIVE_MINUTES_MS, ranking.ONE_MINUTE_MS, 20_000
+    )
+    return flagged.select("seq", "time", "arrival_ts", "is_late")
+
+
+def late_event_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flag the flagship's input rows as on time or late; with ``output_dir``, also
+    write the two sets to ``on_time`` and ``late`` there.
+    """
+    flagged = late_event_split_flags(app_events(spark, data_dir))
+    if output_dir:
+        sinks.write_split(flagged, "is_late", output_dir)
+    return flagged

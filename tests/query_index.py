@@ -6,4 +6,14 @@ QUERY_FUNCTIONS = {
     "product_window_counts": app_events.product_window_counts,
     "top_products": app_events.top_products,
     "top_products_list": app_events.top_products_list,
+    "launches_by_os": app_events.launches_by_os,
+    "launches_by_province": app_events.launches_by_province,
+    "ip_geo_enrich": app_events.ip_geo_enrich,
+    "first_seen_flag": app_events.first_seen_flag,
+    "latest_device_state": app_events.latest_device_state,
+    "arrival_time_event_counts": app_events.arrival_time_event_counts,
+    "hourly_launch_report": app_events.hourly_launch_report,
+    "new_device_daily_report": app_events.new_device_daily_report,
+    "device_sessions": app_events.device_sessions,
+    "late_event_split": app_events.late_event_split,
 }
