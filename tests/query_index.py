@@ -1,6 +1,6 @@
 """Query name -> function, for tests that check every query the same way."""
 
-from eventide.plans import app_events
+from eventide.plans import app_events, line_inputs
 
 QUERY_FUNCTIONS = {
     "product_window_counts": app_events.product_window_counts,
@@ -16,4 +16,23 @@ QUERY_FUNCTIONS = {
     "new_device_daily_report": app_events.new_device_daily_report,
     "device_sessions": app_events.device_sessions,
     "late_event_split": app_events.late_event_split,
+    "parse_pairs": line_inputs.parse_pairs,
+    "keyed_sum": line_inputs.keyed_sum,
+    "running_total": line_inputs.running_total,
+    "count_window_tumbling": line_inputs.count_window_tumbling,
+    "count_window_sliding": line_inputs.count_window_sliding,
+    "block_average_job": line_inputs.block_average_job,
+    "block_average_truncated": line_inputs.block_average_truncated,
+    "tumbling_sum": line_inputs.tumbling_sum,
+    "tumbling_avg": line_inputs.tumbling_avg,
+    "sliding_sum": line_inputs.sliding_sum,
+    "session_sum": line_inputs.session_sum,
+    "gapped_window_sum": line_inputs.gapped_window_sum,
+    "parse_numbers": line_inputs.parse_numbers,
+    "tumbling_sum_all": line_inputs.tumbling_sum_all,
+    "tumbling_max": line_inputs.tumbling_max,
+    "event_time_watermark": line_inputs.event_time_watermark,
+    "late_row_split": line_inputs.late_row_split,
+    "event_window_sum": line_inputs.event_window_sum,
+    "event_time_word_sum_job": line_inputs.event_time_word_sum_job,
 }
