@@ -1,6 +1,6 @@
 """Query name -> function, for tests that check every query the same way."""
 
-from eventide.plans import app_events, line_inputs
+from eventide.plans import app_events, line_inputs, text_inputs, traffic, users
 
 QUERY_FUNCTIONS = {
     "product_window_counts": app_events.product_window_counts,
@@ -35,4 +35,20 @@ QUERY_FUNCTIONS = {
     "late_row_split": line_inputs.late_row_split,
     "event_window_sum": line_inputs.event_window_sum,
     "event_time_word_sum_job": line_inputs.event_time_word_sum_job,
+    "text_scan": text_inputs.text_scan,
+    "filter_present_lines": text_inputs.filter_present_lines,
+    "tokenize_normalized": text_inputs.tokenize_normalized,
+    "batch_word_count_job": text_inputs.batch_word_count_job,
+    "topic_read": text_inputs.topic_read,
+    "tokenize_raw": text_inputs.tokenize_raw,
+    "merge_exploded": text_inputs.merge_exploded,
+    "merge_mapped": text_inputs.merge_mapped,
+    "delimited_scan_traffic": traffic.delimited_scan_traffic,
+    "expand_rows": traffic.expand_rows,
+    "traffic_by_url_job": traffic.traffic_by_url_job,
+    "traffic_by_day_and_url": traffic.traffic_by_day_and_url,
+    "delimited_scan_users": users.delimited_scan_users,
+    "user_table_read_job": users.user_table_read_job,
+    "user_age_upsert_job": users.user_age_upsert_job,
+    "user_age_bands": users.user_age_bands,
 }
