@@ -1,6 +1,6 @@
 """Query name -> function, for tests that check every query the same way."""
 
-from eventide.plans import app_events, line_inputs, text_inputs, traffic, users
+from eventide.plans import app_events, json_jobs, line_inputs, text_inputs, traffic, users
 
 QUERY_FUNCTIONS = {
     "product_window_counts": app_events.product_window_counts,
@@ -51,4 +51,11 @@ QUERY_FUNCTIONS = {
     "user_table_read_job": users.user_table_read_job,
     "user_age_upsert_job": users.user_age_upsert_job,
     "user_age_bands": users.user_age_bands,
+    "json_event_scan": json_jobs.json_event_scan,
+    "json_top_products_job": json_jobs.json_top_products_job,
+    "json_top_products_list_job": json_jobs.json_top_products_list_job,
+    "json_launches_by_os_job": json_jobs.json_launches_by_os_job,
+    "json_launches_by_province_job": json_jobs.json_launches_by_province_job,
+    "json_first_seen_device_job": json_jobs.json_first_seen_device_job,
+    "union_event_feeds": json_jobs.union_event_feeds,
 }
