@@ -1,6 +1,6 @@
 """Query name -> function, for tests that check every query the same way."""
 
-from eventide.plans import app_events, json_jobs, line_inputs, text_inputs, traffic, users
+from eventide.plans import app_events, json_jobs, line_inputs, streams, text_inputs, traffic, users
 
 QUERY_FUNCTIONS = {
     "product_window_counts": app_events.product_window_counts,
@@ -58,4 +58,15 @@ QUERY_FUNCTIONS = {
     "json_launches_by_province_job": json_jobs.json_launches_by_province_job,
     "json_first_seen_device_job": json_jobs.json_first_seen_device_job,
     "union_event_feeds": json_jobs.union_event_feeds,
+    "launches_by_os_stream": streams.launches_by_os_stream,
+    "launches_by_province_stream": streams.launches_by_province_stream,
+    "stream_word_count_job": streams.stream_word_count_job,
+    "topic_token_count_job": streams.topic_token_count_job,
+    "topic_token_count_to_kv_job": streams.topic_token_count_to_kv_job,
+    "restartable_pair_sum_job": streams.restartable_pair_sum_job,
+    "first_seen_flag_stream": streams.first_seen_flag_stream,
+    "top_products_stream": streams.top_products_stream,
+    "top_products_list_stream": streams.top_products_list_stream,
+    "event_lines_ingest_job": streams.event_lines_ingest_job,
+    "topic_publish_job": streams.topic_publish_job,
 }
