@@ -9,6 +9,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _table_glob(name: str) -> str:
+    return f"{{{name}.parquet,{name}-*.parquet}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; filters and projections push into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -23,14 +27,12 @@ def stream_table(
     """Read the files of one table in ``data_dir`` as a stream.
 
     A file stream watches a folder, so the table is selected with a file-name
-    filter; the schema is taken from the existing files, as streams need a
-    fixed schema.
+    filter: ``<name>.parquet`` and any later parts ``<name>-<part>.parquet``,
+    taken in modification-time order. The schema is fixed from the existing
+    files, as streams need one.
     """
-    schema = read_table(spark, data_dir, name).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    schema = spark.read.option("pathGlobFilter", _table_glob(name)).parquet(data_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", _table_glob(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir)
