@@ -18,16 +18,17 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.ordering import order_key
 from eventide.operators.joins import join_lookup
 
 BLOOM_CAPACITY = 100_000
 BLOOM_FPP = 0.03
 
 
-def _first_positions(rows: DataFrame, device_col: str, order_cols: list[str]) -> DataFrame:
-    pos = F.struct(*[F.col(c) for c in order_cols])
-    firsts = rows.groupBy(device_col).agg(F.min(pos).alias("_p"))
-    return firsts.select(device_col, *[F.col(f"_p.{c}").alias(c) for c in order_cols], F.lit(True).alias("_first"))
+def _first_positions(rows: DataFrame, device_col: str) -> DataFrame:
+    """``(device, _pos, _first)``: each device's earliest position (rows carry ``_pos``)."""
+    firsts = rows.groupBy(device_col).agg(F.min("_pos").alias("_pos"))
+    return firsts.withColumn("_first", F.lit(True))
 
 
 def first_seen_flag(
@@ -42,13 +43,14 @@ def first_seen_flag(
     device gets 1, even when the first row was delivered more than once.
     """
     order_cols = order_cols or ["arrival_ts", "seq"]
-    keys = [device_col, *order_cols]
-    firsts = _first_positions(rows.where(F.col(device_col).isNotNull()), device_col, order_cols)
-    joined = rows.join(firsts, keys, "left")
+    staged = rows.withColumn("_pos", order_key(rows.schema, order_cols))
+    keys = [device_col, "_pos"]
+    firsts = _first_positions(staged.where(F.col(device_col).isNotNull()), device_col)
+    joined = staged.join(firsts, keys, "left")
     # Copies of the first row share every column; number them and flag one.
     copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1)))
     flag = F.when(F.col("_first") & (copy_no == 1), 1).otherwise(0)
-    return joined.withColumn(flag_col, flag).drop("_first")
+    return joined.withColumn(flag_col, flag).drop("_first", "_pos")
 
 
 def bloom_parameters(capacity: int, fpp: float) -> tuple[int, int]:
@@ -86,7 +88,7 @@ def first_seen_flag_approx(
     order_cols = order_cols or ["arrival_ts", "seq"]
     nbits, nhash = bloom_parameters(capacity, fpp)
     exact = first_seen_flag(rows, device_col, order_cols, "_exact")
-    pos = F.struct(*[F.col(c) for c in order_cols])
+    pos = order_key(rows.schema, order_cols)
     devices = rows.where(F.col(device_col).isNotNull()).groupBy(device_col).agg(F.min(pos).alias("_p"))
     dev_bits = devices.select(device_col, "_p", F.explode(bloom_bits(F.col(device_col), nbits, nhash)).alias("_bit"))
     bit_first = dev_bits.groupBy("_bit").agg(F.min("_p").alias("_bit_p"))

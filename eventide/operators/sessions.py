@@ -58,43 +58,33 @@ def session_totals(
 def device_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Sessions of each device's app events with an inactivity gap of ``gap_ms``.
 
-    Redelivered copies (same ``seq``) count once. ``end_ms`` is the last event
-    time plus the gap; ``products`` counts distinct non-null product names.
+    Redelivered copies (same ``seq``, identical rows) count once. ``end_ms`` is
+    the last event time plus the gap; ``products`` counts distinct non-null
+    product names.
+
+    Plan: one pass dedupes the copies; rows are then summarized per (device,
+    time bucket, product) - one aggregation that serves both the session
+    bounds and the distinct products - and only those summaries are stitched
+    into sessions and re-aggregated.
     """
     rows = (
         events.where(F.col("device").isNotNull() & F.col("time").isNotNull())
         .select("seq", "device", "time", "event", F.col("product.name").alias("product"))
-        .dropDuplicates(["seq"])
-        .withColumn("startup", (F.col("event") == "startup").cast("long"))
+        .distinct()
     )
-    summaries = bucket_summaries(
-        rows,
-        ["device"],
-        "time",
-        gap_ms,
-        [F.count(F.lit(1)).alias("events"), F.sum(F.coalesce("startup", F.lit(0))).alias("startups")],
+    per_product = rows.groupBy("device", floor_to("time", gap_ms).alias("_bucket"), "product").agg(
+        F.min("time").alias("_lo"),
+        F.max("time").alias("_hi"),
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("event") == "startup", 1)).alias("startups"),
     )
-    labelled = stitch_sessions(summaries, ["device"], gap_ms)
-    sessions = labelled.groupBy("device", F.col("_session").alias("start_ms")).agg(
+    buckets = per_product.groupBy("device", "_bucket").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    labels = stitch_sessions(buckets, ["device"], gap_ms).select("device", "_bucket", F.col("_session").alias("start_ms"))
+    labelled = per_product.join(labels, ["device", "_bucket"])
+    sessions = labelled.groupBy("device", "start_ms").agg(
         (F.max("_hi") + F.lit(gap_ms)).alias("end_ms"),
         F.sum("events").alias("events"),
         F.sum("startups").alias("startups"),
+        F.count_distinct("product").alias("products"),
     )
-    # Distinct products: dedupe per (device, bucket) first, then attach sessions.
-    products = (
-        rows.where(F.col("product").isNotNull())
-        .select("device", floor_to("time", gap_ms).alias("_bucket"), "product")
-        .distinct()
-        .join(labelled.select("device", "_bucket", F.col("_session").alias("start_ms")), ["device", "_bucket"])
-        .groupBy("device", "start_ms")
-        .agg(F.count_distinct("product").alias("products"))
-    )
-    out = sessions.join(products, ["device", "start_ms"], "left")
-    return out.select(
-        "device",
-        "start_ms",
-        "end_ms",
-        "events",
-        "startups",
-        F.coalesce("products", F.lit(0)).cast("long").alias("products"),
-    )
+    return sessions.select("device", "start_ms", "end_ms", "events", "startups", "products")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.ordering import order_key
 from eventide.operators import first_seen, ranking
 from eventide.operators.joins import join_lookup, materialize
 from eventide.operators.timewindows import floor_to, window_starts
@@ -75,8 +76,8 @@ class WindowTopNState:
     def emitted_path(self) -> str:
         return f"{self.root}/emitted"
 
-    def _pos_type(self, df: DataFrame) -> T.StructType:
-        return T.StructType([df.schema[c] for c in self.order_cols])
+    def _pos_type(self, df: DataFrame) -> T.DataType:
+        return df.schema["_pos"].dataType
 
     def _closer_schema(self, df: DataFrame) -> T.StructType:
         return T.StructType([T.StructField("start_ms", T.LongType()), T.StructField("pos", self._pos_type(df))])
@@ -94,7 +95,8 @@ class WindowTopNState:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = ranking.product_events(batch).withColumn("_pos", F.struct(*[F.col(c) for c in self.order_cols]))
+        events = ranking.product_events(batch)
+        rows = events.withColumn("_pos", order_key(events.schema, self.order_cols))
         rows = materialize(rows)
         t = F.col("time")
         closes_upto = floor_to(t - F.lit(self.delay_ms + self.size_ms - 1), self.slide_ms)
