@@ -23,6 +23,7 @@ from eventide.storage import new_run_dir
 from eventide.streaming import counts as stream_counts
 from eventide.streaming.kv import ClientHash, HashTable, as_fields
 from eventide.streaming.ordered import FirstSeenState, WindowTopNState
+from eventide.streaming.sinks import fan_out
 from eventide.streaming.runner import start
 from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_batch_partition
 
@@ -109,15 +110,15 @@ def topic_token_count_job(spark: SparkSession, data_dir: str, run_dir: str | Non
 
 
 def kv_sink(hash_store, print_totals: bool = True):
-    """A foreachBatch sink writing token totals into a hash (and printing them)."""
+    """A foreachBatch sink writing token totals into a hash, and printing them."""
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        fields = as_fields(batch, "token", "cnt")
-        hash_store.write(fields, batch_id)
-        if print_totals:
-            stream_counts.print_rows(fields)
+    def to_hash(batch: DataFrame, batch_id: int) -> None:
+        hash_store.write(as_fields(batch, "token", "cnt"), batch_id)
+
+    def to_console(batch: DataFrame, batch_id: int) -> None:
+        stream_counts.print_rows(as_fields(batch, "token", "cnt"))
 
-    return sink
+    return fan_out(to_hash, to_console) if print_totals else to_hash
 
 
 def topic_token_count_to_kv_job(

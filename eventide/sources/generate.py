@@ -1,0 +1,57 @@
+"""Seeded traffic rows, generated in parallel as a table or a stream.
+
+Each row takes one of a few URLs and a bounded count, both from hashes of the
+row id and the seed, so the same (rows, seed) always gives the same table and
+every partition generates its own rows with no coordination.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_URLS = ("news.example", "video.example", "shop-a.example")
+
+
+def _traffic_columns(row_id: Column, seed: int, urls: Sequence[str], num_bound: int, time_ms: Column) -> list[Column]:
+    choice = F.pmod(F.xxhash64(row_id, F.lit(seed)), F.lit(len(urls))) + 1
+    num = F.pmod(F.xxhash64(row_id, F.lit(seed), F.lit("num")), F.lit(num_bound))
+    return [
+        F.date_format(F.to_utc_timestamp(F.timestamp_millis(time_ms), F.current_timezone()), "yyyyMMdd").alias("dateStr"),
+        F.element_at(F.array(*[F.lit(u) for u in urls]), choice.cast("int")).alias("url"),
+        num.cast("long").alias("num"),
+        time_ms.alias("time"),
+    ]
+
+
+def generate_traffic(
+    spark: SparkSession,
+    rows: int,
+    seed: int = 0,
+    urls: Sequence[str] = DEFAULT_URLS,
+    num_bound: int = 10_000,
+    start_ms: int = 0,
+    step_ms: int = 3_000,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``rows`` traffic rows (dateStr, url, num, time), one every ``step_ms`` from ``start_ms``.
+
+    ``num`` lies in ``[0, num_bound)`` so that sums cannot overflow.
+    """
+    ids = spark.range(0, rows, numPartitions=partitions) if partitions else spark.range(0, rows)
+    time_ms = F.lit(start_ms) + F.col("id") * F.lit(step_ms)
+    return ids.select(*_traffic_columns(F.col("id"), seed, urls, num_bound, time_ms))
+
+
+def generate_traffic_stream(
+    spark: SparkSession,
+    rows_per_second: int,
+    seed: int = 0,
+    urls: Sequence[str] = DEFAULT_URLS,
+    num_bound: int = 10_000,
+) -> DataFrame:
+    """The same rows as an unbounded stream, stamped with their generation time."""
+    src = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    return src.select(*_traffic_columns(F.col("value"), seed, urls, num_bound, F.unix_millis("timestamp")))
