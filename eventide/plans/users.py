@@ -72,5 +72,5 @@ def user_age_bands(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     banded = transforms.band_partition(users(spark, data_dir), "age", AGE_BOUNDS)
     if output_dir:
-        banded.write.mode("overwrite").partitionBy("band").parquet(output_dir)
+        banded.write.mode("errorifexists").partitionBy("band").parquet(output_dir)
     return banded.select("id", "name", "age", F.col("band").cast("int").alias("band"))

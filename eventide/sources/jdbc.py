@@ -8,6 +8,8 @@ atomic per batch and replaying a batch changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,11 +75,12 @@ def upsert(
 ) -> None:
     """Stage ``batch`` (one row per key) in parallel, then merge it in one statement.
 
+    The staging table is new for every call and dropped after the merge.
     Errors fail the batch; nothing is swallowed.
     """
     props = dict(properties or {})
-    staging = staging or f"{target}_staging"
-    batch.write.mode("overwrite").jdbc(url, staging, properties=props)
+    staging = staging or f"{target}_staging_{uuid.uuid4().hex[:12]}"
+    batch.write.mode("errorifexists").jdbc(url, staging, properties=props)
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
@@ -88,6 +91,8 @@ def upsert(
         stmt = conn.createStatement()
         stmt.executeUpdate(merge_statement(target, staging, key, set_cols, insert_cols))
         conn.commit()
+        stmt.executeUpdate(f"DROP TABLE {staging}")
+        conn.commit()
     except Exception:
         conn.rollback()
         raise

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 
 def write_split(df: DataFrame, flag_col: str, output_dir: str, true_name: str = "late", false_name: str = "on_time") -> None:
-    """Write rows to two tables by a boolean column, in one pass over the input.
+    """Write rows to two outputs by a boolean column in one pass over the input:
+    ``output_dir/part=<true_name>`` and ``output_dir/part=<false_name>``.
 
-    The rows are written once, partitioned by the flag, and the two partitions
-    are then renamed views of one dataset - no second evaluation of ``df``.
+    The folder must not exist yet; nothing is ever overwritten.
     """
     (
-        df.withColumn("_part", F.when(F.col(flag_col), F.lit(true_name)).otherwise(F.lit(false_name)))
-        .write.mode("overwrite")
-        .partitionBy("_part")
+        df.withColumn("part", F.when(F.col(flag_col), F.lit(true_name)).otherwise(F.lit(false_name)))
+        .write.mode("errorifexists")
+        .partitionBy("part")
         .parquet(output_dir)
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a new table; the folder must not exist yet, nothing is overwritten."""
+    df.write.mode("errorifexists").parquet(path)

@@ -96,3 +96,20 @@ def test_word_count_stream_equals_batch(spark):
     write_parts(DATA, "text_lines", data, ["line_id"], range(0, 3), 3)
     got = streams.stream_word_count_job(spark, data, run)
     assert rows(got) == rows(text_inputs.batch_word_count_job(spark, DATA))
+
+
+def test_replayed_batches_are_read_once_and_nothing_is_deleted(spark):
+    from eventide.streaming.snapshot import KeyedSnapshot, write_batch_partition
+
+    root = tempfile.mkdtemp()
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "key string, n long")
+    write_batch_partition(batch, f"{root}/out", 0)
+    write_batch_partition(batch, f"{root}/out", 0)
+    assert read_batches(spark, f"{root}/out", "key string, n long").count() == 2
+    assert len(os.listdir(f"{root}/out/batch=0")) == 2
+
+    snap = KeyedSnapshot(f"{root}/snap", ["key"])
+    snap.accumulate(batch, 0, ["n"])
+    snap.accumulate(batch, 1, ["n"])
+    snap.accumulate(batch, 1, ["n"])
+    assert sorted(tuple(r) for r in snap.read(spark).collect()) == [("a", 2), ("b", 4)]
