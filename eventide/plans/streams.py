@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import launches, tokenize
+from eventide.operators import launches, tokenize, windows
 from eventide.operators.enrich import usable_locations
 from eventide.operators.joins import sized_lookup
 from eventide.sources import delimited, topics
@@ -270,3 +270,31 @@ def topic_publish_job(spark: SparkSession, data_dir: str, run_dir: str | None =
     start_publish(spark, data_dir, run_dir, echo=False).awaitTermination()
     published = read_batches(spark, f"{run_dir}/topic", "topic string, key binary, value binary")
     return published.select("topic", F.col("value").cast("string").alias("value"))
+
+
+# Arrival-time windows ---------------------------------------------------------
+
+
+def start_pair_window_totals(
+    spark, data_dir, run_dir, size="5 seconds", slide=None, agg="sum", delay="10 seconds", interval=None, max_files=None
+):
+    """Keyed window aggregates of pair lines over arrival time, kept up to date.
+
+    The watermark on arrival time lets Spark drop the state of windows that
+    can no longer change; totals are upserted per (key, window_start).
+    """
+    lines = stream_table(spark, data_dir, "pair_lines", max_files)
+    rows = delimited.parse_pairs(lines, keep=["line_id", "arrival_ts"]).rows.withWatermark("arrival_ts", delay)
+    totals = windows.keyed_window_agg(rows, ["key"], "arrival_ts", "value", agg, size, slide)
+    snap = KeyedSnapshot(f"{run_dir}/totals", ["key", "window_start"])
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda df, bid: snap.upsert(df, bid))
+    return start(writer, f"{run_dir}/checkpoint", interval)
+
+
+def pair_window_totals_stream(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, size="5 seconds", slide=None, agg="sum"
+) -> DataFrame:
+    """The final per-key window aggregates of a pair-line stream."""
+    run_dir = _run_dir(spark, "pair_windows", run_dir)
+    start_pair_window_totals(spark, data_dir, run_dir, size, slide, agg).awaitTermination()
+    return KeyedSnapshot(f"{run_dir}/totals", ["key", "window_start"]).read(spark)

@@ -113,3 +113,18 @@ def test_replayed_batches_are_read_once_and_nothing_is_deleted(spark):
     snap.accumulate(batch, 1, ["n"])
     snap.accumulate(batch, 1, ["n"])
     assert sorted(tuple(r) for r in snap.read(spark).collect()) == [("a", 2), ("b", 4)]
+
+
+def test_arrival_windows_stream_equals_table(spark):
+    from eventide.plans import line_inputs
+
+    data = tempfile.mkdtemp()
+    write_parts(DATA, "pair_lines", data, ["arrival_ts", "line_id"], range(0, 3), 3)
+    cases = [
+        ("sum", None, line_inputs.tumbling_sum),
+        ("avg", None, line_inputs.tumbling_avg),
+        ("sum", "3 seconds", line_inputs.sliding_sum),
+    ]
+    for agg, slide, batch_fn in cases:
+        got = streams.pair_window_totals_stream(spark, data, tempfile.mkdtemp(), "5 seconds", slide, agg)
+        assert rows(got) == rows(batch_fn(spark, DATA)), (agg, slide)
