@@ -61,3 +61,41 @@ def arrival_time_event_counts(events: DataFrame, size: str = "5 seconds", ts_col
     return events.groupBy("event", F.window(ts_col, size).alias("w")).agg(F.count(F.lit(1)).alias("cnt")).select(
         "event", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"
     )
+
+
+FUNNEL_STEPS = ("view", "click", "cart", "purchase")
+
+
+def product_funnel_hourly(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
+    """Per UTC hour and product category: events of each funnel step (exact
+    event names) and the share of views that end in a purchase.
+    """
+    rows = events.where(F.col("time").isNotNull() & F.col("product").isNotNull()).select(
+        utc_hour_start("time").alias("hour"), F.col("product.category").alias("category"), "event"
+    )
+    counts = rows.groupBy("hour", "category").agg(
+        *[F.count(F.when(F.col("event") == s, 1)).alias(f"{s}s") for s in steps]
+    )
+    first, last = f"{steps[0]}s", f"{steps[-1]}s"
+    return counts.withColumn(
+        "conversion", F.when(F.col(first) > 0, F.col(last) / F.col(first))
+    ).where(sum((F.col(f"{s}s") for s in steps), F.lit(0)) > 0)
+
+
+def device_retention_daily(events: DataFrame, order_cols: list[str] | None = None, offsets=(1, 7)) -> DataFrame:
+    """Daily cohorts of devices by the UTC day of their first startup (in arrival
+    order), with how many of them start the app again ``offsets`` days later.
+    """
+    from eventide.functions.ordering import order_key
+
+    order_cols = order_cols or ["arrival_ts", "seq"]
+    starts = startups(events).where(F.col("device").isNotNull() & F.col("time").isNotNull())
+    starts = starts.select("device", utc_date("time").alias("day"), order_key(starts.schema, order_cols).alias("_pos"))
+    first = starts.groupBy("device").agg(F.min_by("day", "_pos").alias("first_day"))
+    active = starts.select("device", "day").distinct()
+    offset = F.datediff("day", "first_day")
+    joined = active.join(first, "device")
+    return joined.groupBy("first_day").agg(
+        F.count(F.when(offset == 0, 1)).alias("cohort"),
+        *[F.count(F.when(offset == d, 1)).alias(f"day{d}") for d in offsets],
+    )

@@ -126,3 +126,16 @@ def late_event_split(spark: SparkSession, data_dir: str, output_dir: str | None
     if output_dir:
         sinks.write_split(flagged, "is_late", output_dir)
     return flagged
+
+
+def product_funnel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View, click, cart and purchase events per hour and product category, with view-to-purchase conversion."""
+    out = reports.product_funnel_hourly(app_events(spark, data_dir))
+    return out.select("hour", "category", "views", "clicks", "carts", "purchases", "conversion")
+
+
+def device_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices first starting the app on each day, and how many start again 1 and 7 days later."""
+    return reports.device_retention_daily(app_events(spark, data_dir), ARRIVAL_ORDER).select(
+        "first_day", "cohort", "day1", "day7"
+    )

@@ -69,4 +69,7 @@ QUERY_FUNCTIONS = {
     "top_products_list_stream": streams.top_products_list_stream,
     "event_lines_ingest_job": streams.event_lines_ingest_job,
     "topic_publish_job": streams.topic_publish_job,
+    "product_funnel_hourly": app_events.product_funnel_hourly,
+    "device_retention_daily": app_events.device_retention_daily,
+    "pair_window_totals_stream": streams.pair_window_totals_stream,
 }
