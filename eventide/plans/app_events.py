@@ -124,7 +124,7 @@ def late_event_split(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     flagged = late_event_split_flags(app_events(spark, data_dir))
     if output_dir:
-        sinks.write_split(flagged, "is_late", output_dir)
+        return sinks.write_split(flagged, "is_late", output_dir)
     return flagged
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timeutil import format_ms
 from eventide.operators import lateness, sequences, windows
+from eventide.plans.outputs import with_side_outputs
 from eventide.sources import delimited, sinks
 from eventide.sources.tables import read_table
 
@@ -26,9 +27,9 @@ def _pairs(spark: SparkSession, data_dir: str) -> delimited.Parsed:
 def parse_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean ``key,int`` lines; blank or wrongly shaped lines give ('none', 1)."""
     parsed = _pairs(spark, data_dir)
-    if output_dir:
-        sinks.write_table(parsed.rejects, f"{output_dir}/rejects")
-    return parsed.rows.select("line_id", "key", "value")
+    return with_side_outputs(
+        parsed, output_dir, lambda: parsed.rows.select("line_id", "key", "value"), {"rejects": lambda: parsed.rejects}
+    )
 
 
 def keyed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +106,9 @@ def _numbers(spark: SparkSession, data_dir: str) -> delimited.Parsed:
 def parse_numbers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Integer lines under the untrimmed (blank -> 0) and trimmed (blank -> 1) rules."""
     parsed = _numbers(spark, data_dir)
-    if output_dir:
-        sinks.write_table(parsed.rejects, f"{output_dir}/rejects")
-    return parsed.rows.select("line_id", "value0", "value1")
+    return with_side_outputs(
+        parsed, output_dir, lambda: parsed.rows.select("line_id", "value0", "value1"), {"rejects": lambda: parsed.rejects}
+    )
 
 
 def tumbling_sum_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def late_row_split(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Timed lines flagged late when their 5-second window closed before they arrived."""
     flagged = _late_flags(spark, data_dir).select("line_id", "word", "time", "n", "is_late")
     if output_dir:
-        sinks.write_split(flagged, "is_late", output_dir)
+        return sinks.write_split(flagged, "is_late", output_dir)
     return flagged
 
 
@@ -160,11 +161,16 @@ def event_time_word_sum_job(spark: SparkSession, data_dir: str, output_dir: str
     """
     parsed = _timed(spark, data_dir)
     flagged = lateness.flag_late(parsed.rows, "time", ARRIVAL_ORDER, 5_000, 5_000, 2_000)
-    if output_dir:
-        sinks.write_table(parsed.rejects, f"{output_dir}/rejects")
-        sinks.write_table(flagged.where("is_late").select("line_id", "time", "word", "n"), f"{output_dir}/late")
-    on_time = flagged.where(~F.col("is_late"))
-    sums = windows.event_time_window_sum(on_time, ["word"], "time", "n", 5_000)
-    return sums.select(
-        "word", "start_ms", "end_ms", format_ms("start_ms").alias("start"), format_ms("end_ms").alias("end"), "total"
-    )
+
+    def result() -> DataFrame:
+        on_time = flagged.where(~F.col("is_late"))
+        sums = windows.event_time_window_sum(on_time, ["word"], "time", "n", 5_000)
+        return sums.select(
+            "word", "start_ms", "end_ms", format_ms("start_ms").alias("start"), format_ms("end_ms").alias("end"), "total"
+        )
+
+    side = {
+        "quarantine": lambda: parsed.rejects,
+        "late": lambda: flagged.where("is_late").select("line_id", "time", "word", "n"),
+    }
+    return with_side_outputs(parsed, output_dir, result, side)

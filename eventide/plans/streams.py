@@ -146,14 +146,14 @@ def start_pair_sum(spark, data_dir, run_dir, interval="5 seconds", max_files=Non
     totals = KeyedSnapshot(f"{run_dir}/totals", ["key"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        parsed = delimited.parse_lower_pairs(batch, keep=["line_id"])
+        flagged = parsed.flagged.persist()
         try:
-            parsed = delimited.parse_lower_pairs(batch, keep=["line_id"])
             write_batch_partition(parsed.rejects, f"{run_dir}/quarantine", batch_id)
             sums = parsed.rows.groupBy("key").agg(F.sum(F.col("value").cast("long")).alias("total"))
             totals.accumulate(sums, batch_id, ["total"])
         finally:
-            batch.unpersist()
+            flagged.unpersist()
 
     return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval)
 
@@ -222,14 +222,14 @@ def start_event_ingest(spark, data_dir, run_dir, interval=None, max_files=None):
     lines = stream_table(spark, data_dir, "event_lines", max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        parsed = parse_event_lines(batch)
+        flagged = parsed.flagged.persist()
         try:
-            parsed = parse_event_lines(batch)
             rows = parsed.rows.select("line_id", "file", "device", "event", "os", "nu", "time")
             write_batch_partition(rows, f"{run_dir}/events", batch_id)
             write_batch_partition(parsed.rejects, f"{run_dir}/quarantine", batch_id)
         finally:
-            batch.unpersist()
+            flagged.unpersist()
 
     return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval)
 

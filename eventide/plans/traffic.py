@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators import transforms
 from eventide.operators.filters import filter_not_equals
-from eventide.sources import delimited, sinks
+from eventide.plans.outputs import with_side_outputs
+from eventide.sources import delimited
 from eventide.sources.tables import read_table
 
 EXCLUDED_URL = "mall.example"
@@ -20,9 +21,9 @@ def _parsed(spark: SparkSession, data_dir: str) -> delimited.Parsed:
 def delimited_scan_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed traffic rows; malformed lines go to the rejects output."""
     parsed = _parsed(spark, data_dir)
-    if output_dir:
-        sinks.write_table(parsed.rejects, f"{output_dir}/rejects")
-    return parsed.rows.select("line_id", "dateStr", "url", "num")
+    return with_side_outputs(
+        parsed, output_dir, lambda: parsed.rows.select("line_id", "dateStr", "url", "num"), {"rejects": lambda: parsed.rejects}
+    )
 
 
 def expand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +38,14 @@ def traffic_by_url_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     The reduction keeps no date, so dateStr is ''.
     """
     parsed = _parsed(spark, data_dir)
-    if output_dir:
-        sinks.write_table(parsed.rejects, f"{output_dir}/quarantine")
-    kept = filter_not_equals(parsed.rows, "url", EXCLUDED_URL)
-    expanded = transforms.expand_rows(kept, "num")
-    totals = expanded.groupBy("url").agg(F.sum("num").alias("total"))
-    return totals.select("url", F.lit("").alias("dateStr"), "total")
+
+    def result() -> DataFrame:
+        kept = filter_not_equals(parsed.rows, "url", EXCLUDED_URL)
+        expanded = transforms.expand_rows(kept, "num")
+        totals = expanded.groupBy("url").agg(F.sum("num").alias("total"))
+        return totals.select("url", F.lit("").alias("dateStr"), "total")
+
+    return with_side_outputs(parsed, output_dir, result, {"quarantine": lambda: parsed.rejects})
 
 
 def traffic_by_day_and_url(spark: SparkSession, data_dir: str) -> DataFrame:

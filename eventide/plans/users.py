@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators import transforms
 from eventide.operators.joins import sized_lookup
-from eventide.sources import delimited, sinks
+from eventide.plans.outputs import with_side_outputs
+from eventide.sources import delimited
 from eventide.sources.jdbc import latest_per_key
 from eventide.sources.tables import read_table
 
@@ -31,9 +32,9 @@ def user_table_read_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def delimited_scan_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed ``name,age`` rows; malformed lines go to the rejects output."""
     parsed = _user_lines(spark, data_dir)
-    if output_dir:
-        sinks.write_table(parsed.rejects, f"{output_dir}/rejects")
-    return parsed.rows.select("line_id", "name", "age")
+    return with_side_outputs(
+        parsed, output_dir, lambda: parsed.rows.select("line_id", "name", "age"), {"rejects": lambda: parsed.rejects}
+    )
 
 
 def apply_age_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
@@ -60,9 +61,13 @@ def apply_age_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
 def user_age_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The user table after applying the ``name,age`` lines (update by name, else insert)."""
     parsed = _user_lines(spark, data_dir)
-    if output_dir:
-        sinks.write_table(parsed.rejects, f"{output_dir}/quarantine")
-    return apply_age_updates(users(spark, data_dir), parsed.rows).select("id", "name", "age")
+    table = users(spark, data_dir)
+    return with_side_outputs(
+        parsed,
+        output_dir,
+        lambda: apply_age_updates(table, parsed.rows).select("id", "name", "age"),
+        {"quarantine": lambda: parsed.rejects},
+    )
 
 
 def user_age_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,10 +17,12 @@ from eventide.functions.text import is_blank, java_split, java_trim, lower_text
 
 
 class Parsed(NamedTuple):
-    """Accepted rows and rejected input rows."""
+    """Accepted rows and rejected input rows, both filters over ``flagged``
+    (persist it to parse the input once when both are written)."""
 
     rows: DataFrame
     rejects: DataFrame
+    flagged: DataFrame
 
 
 def _split(df: DataFrame, line_col: str, parsed: dict[str, Column], ok: Column, keep: list[str]) -> Parsed:
@@ -32,7 +34,7 @@ def _split(df: DataFrame, line_col: str, parsed: dict[str, Column], ok: Column,
     )
     rows = staged.where("_ok").select(*keep, *parsed.keys())
     rejects = staged.where(~F.col("_ok")).select(*keep, F.col("_line").alias(line_col))
-    return Parsed(rows, rejects)
+    return Parsed(rows, rejects, staged)
 
 
 def _field(parts: Column, i: int) -> Column:

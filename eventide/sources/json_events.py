@@ -21,10 +21,15 @@ _CORRUPT = "_corrupt_record"
 
 
 class Parsed(NamedTuple):
-    """Rows that parsed, and the quarantined input rows that did not."""
+    """Rows that parsed, and the quarantined input rows that did not.
+
+    Both are filters over ``flagged``; persist it to parse the input once when
+    both outputs are written.
+    """
 
     rows: DataFrame
     rejects: DataFrame
+    flagged: DataFrame
 
 
 def _int_field(text: Column, type_name: str) -> tuple[Column, Column]:
@@ -35,12 +40,16 @@ def _int_field(text: Column, type_name: str) -> tuple[Column, Column]:
     return value, ok
 
 
-def parse_event_json(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> Parsed:
+def parse_event_json(
+    lines: DataFrame, line_col: str = "line", keep: list[str] | None = None, keep_line: bool = False
+) -> Parsed:
     """Parse JSON lines into typed app-event columns.
 
-    ``keep`` lists input columns carried to both outputs (ids, file names).
-    The output has those columns followed by the app-event fields, with
-    ``product`` as a struct of ``name`` and ``category``.
+    ``keep`` lists input columns carried to both outputs (ids, file names);
+    with ``keep_line`` the parsed rows also keep the raw line, so a later step
+    can quarantine rows it rejects. The output has those columns followed by
+    the app-event fields, with ``product`` as a struct of ``name`` and
+    ``category``.
     """
     keep = list(keep or [])
     schema = T.StructType(APP_EVENT_JSON.fields + [T.StructField(_CORRUPT, T.StringType())])
@@ -62,11 +71,12 @@ def parse_event_json(lines: DataFrame, line_col: str = "line", keep: list[str] |
         else:
             fields.append(F.col(f"_j.{name}").alias(name))
     flagged = staged.withColumn("_valid", F.coalesce(valid, F.lit(False)))
-    rows = flagged.where("_valid").select(*keep, *fields)
+    raw = [F.col("_line").alias(line_col)] if keep_line else []
+    rows = flagged.where("_valid").select(*keep, *raw, *fields)
     rejects = flagged.where(~F.col("_valid")).select(*keep, F.col("_line").alias(line_col))
-    return Parsed(rows, rejects)
+    return Parsed(rows, rejects, flagged)
 
 
-def parse_event_lines(event_lines: DataFrame) -> Parsed:
+def parse_event_lines(event_lines: DataFrame, keep_line: bool = False) -> Parsed:
     """Parse an ``event_lines`` table (line_id, file, line_no, line)."""
-    return parse_event_json(event_lines, "line", keep=["line_id", "file"])
+    return parse_event_json(event_lines, "line", keep=["line_id", "file"], keep_line=keep_line)

@@ -17,7 +17,7 @@ from eventide.functions.ordering import order_key
 from eventide.operators import first_seen, ranking
 from eventide.operators.joins import join_lookup, materialize
 from eventide.operators.timewindows import floor_to, window_starts
-from eventide.streaming.snapshot import read_batches, write_batch_partition
+from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_attempt, write_batch_partition
 
 
 class FirstSeenState:
@@ -50,12 +50,18 @@ class WindowTopNState:
     """Sliding-window counts with the per-row watermark rule, emitting each
     window's top N once, when the watermark closes it (or at the final flush).
 
-    State tables (one partition per batch id):
+    Two facts keep the state small. A window start ``s`` is closed once some
+    row has ``M(row) >= s`` (see :mod:`eventide.operators.lateness`), so all
+    that earlier batches tell about closed windows is the largest ``M`` so far,
+    ``closed_upto``: later rows never count in windows at or before it, and
+    for later windows only the current batch's rows can be first closers. And
+    counts are kept only for open windows: when a batch closes windows, their
+    final counts are ranked, emitted and dropped from the state.
 
-    * ``closers``: for each window start a batch's rows close, the earliest
-      closing position in that batch;
-    * ``counts``: on-time counts per (event, category, product, window) of
-      each batch;
+    State folders (one versioned entry per batch id):
+
+    * ``closed``: the running ``closed_upto``;
+    * ``open``: counts per (event, category, product, window) of open windows;
     * ``emitted``: the ranked rows emitted by each batch.
     """
 
@@ -71,68 +77,63 @@ class WindowTopNState:
         self.root = root.rstrip("/")
         self.order_cols = order_cols
         self.size_ms, self.slide_ms, self.delay_ms, self.n = size_ms, slide_ms, delay_ms, n
+        self.open = KeyedSnapshot(f"{self.root}/open", ["event", "category", "product", "start_ms"])
+        self.closed = KeyedSnapshot(f"{self.root}/closed", ["k"])
 
     @property
     def emitted_path(self) -> str:
         return f"{self.root}/emitted"
 
-    def _pos_type(self, df: DataFrame) -> T.DataType:
-        return df.schema["_pos"].dataType
-
-    def _closer_schema(self, df: DataFrame) -> T.StructType:
-        return T.StructType([T.StructField("start_ms", T.LongType()), T.StructField("pos", self._pos_type(df))])
-
-    def _count_schema(self) -> T.StructType:
-        return T.StructType(
-            [
-                T.StructField("event", T.StringType()),
-                T.StructField("category", T.StringType()),
-                T.StructField("product", T.StringType()),
-                T.StructField("start_ms", T.LongType()),
-                T.StructField("cnt", T.LongType()),
-            ]
-        )
+    def _closed_upto(self, spark, batch_id: int) -> int | None:
+        prev = self.closed.previous(spark, batch_id)
+        return None if prev is None else prev.first()["closed_upto"]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = ranking.product_events(batch)
-        rows = events.withColumn("_pos", order_key(events.schema, self.order_cols))
-        rows = materialize(rows)
+        rows = materialize(events.withColumn("_pos", order_key(events.schema, self.order_cols)))
+        before = self._closed_upto(spark, batch_id)
         t = F.col("time")
         closes_upto = floor_to(t - F.lit(self.delay_ms + self.size_ms - 1), self.slide_ms)
-        batch_closers = rows.groupBy(closes_upto.alias("start_ms")).agg(F.min("_pos").alias("pos"))
-        prior = read_batches(spark, f"{self.root}/closers", self._closer_schema(rows), before=batch_id)
-        starts = rows.select(F.explode(window_starts(t, self.size_ms, self.slide_ms)).alias("start_ms")).distinct()
-        marks = (
-            starts.select("start_ms", F.lit(None).cast(self._pos_type(rows)).alias("pos"))
-            .unionByName(batch_closers)
-            .unionByName(prior)
+        marks = rows.groupBy(closes_upto.alias("start_ms")).agg(F.min("_pos").alias("pos"))
+        pairs = rows.withColumn("start_ms", F.explode(window_starts(t, self.size_ms, self.slide_ms)))
+        if before is not None:
+            pairs = pairs.where(F.col("start_ms") > F.lit(before))
+        starts = pairs.select("start_ms").distinct().select(
+            "start_ms", F.lit(None).cast(rows.schema["_pos"].dataType).alias("pos")
+        )
+        later = Window.orderBy(F.col("start_ms").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        first_pos = (
+            starts.unionByName(marks)
             .groupBy("start_ms")
             .agg(F.min("pos").alias("pos"))
+            .select("start_ms", F.min("pos").over(later).alias("first_pos"))
         )
-        later = Window.orderBy(F.col("start_ms").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        first_pos = marks.select("start_ms", F.min("pos").over(later).alias("first_pos"))
-        pairs = rows.withColumn("start_ms", F.explode(window_starts(t, self.size_ms, self.slide_ms)))
         pairs = join_lookup(pairs, first_pos, "start_ms")
         on_time = pairs.where(F.col("first_pos").isNull() | (F.col("_pos") <= F.col("first_pos")))
         counts = on_time.groupBy("event", "category", "product", "start_ms").agg(F.count(F.lit(1)).alias("cnt"))
-        write_batch_partition(counts, f"{self.root}/counts", batch_id)
-        write_batch_partition(batch_closers, f"{self.root}/closers", batch_id)
-        # Windows whose start is at most the largest closed start are final.
-        before = prior.agg(F.max("start_ms")).first()[0]
-        now = batch_closers.agg(F.max("start_ms")).first()[0]
-        closed_upto = max(v for v in (before, now) if v is not None) if (before is not None or now is not None) else None
-        if closed_upto is not None and (before is None or closed_upto > before):
-            lo = before if before is not None else None
-            self._emit(spark, batch_id, lo, closed_upto)
-
-    def _emit(self, spark, batch_id, lo: int | None, hi: int | None) -> None:
-        counts = read_batches(spark, f"{self.root}/counts", self._count_schema(), before=None)
-        if lo is not None:
-            counts = counts.where(F.col("start_ms") > lo)
-        if hi is not None:
-            counts = counts.where(F.col("start_ms") <= hi)
-        totals = counts.groupBy("event", "category", "product", "start_ms").agg(F.sum("cnt").alias("cnt"))
+
+        now = marks.agg(F.max("start_ms")).first()[0]
+        closed_upto = max(v for v in (before, now) if v is not None) if (before, now) != (None, None) else None
+        totals = self._merged_open(spark, counts, batch_id)
+        if closed_upto is not None:
+            closing = totals.where(F.col("start_ms") <= F.lit(closed_upto))
+            self._emit(closing, batch_id)
+            totals = totals.where(F.col("start_ms") > F.lit(closed_upto))
+        write_attempt(totals, self.open._version_dir(batch_id))
+        if closed_upto is not None:
+            write_attempt(
+                spark.createDataFrame([(0, int(closed_upto))], "k int, closed_upto long"),
+                self.closed._version_dir(batch_id),
+            )
+
+    def _merged_open(self, spark, counts: DataFrame, batch_id: int) -> DataFrame:
+        prev = self.open.previous(spark, batch_id)
+        merged = counts if prev is None else prev.unionByName(counts)
+        keys = ["event", "category", "product", "start_ms"]
+        return materialize(merged.groupBy(*keys).agg(F.sum("cnt").alias("cnt")))
+
+    def _emit(self, totals: DataFrame, batch_id) -> None:
         totals = totals.withColumn("end_ms", F.col("start_ms") + F.lit(self.size_ms))
         ranked = ranking.rank_top_n(totals, ["event", "category", "start_ms"], self.n).select(
             "event", "category", "product", "start_ms", "end_ms", "cnt", "rnk"
@@ -140,11 +141,10 @@ class WindowTopNState:
         write_batch_partition(ranked, self.emitted_path, batch_id)
 
     def flush(self, spark) -> None:
-        """At the end of input, emit every window not emitted yet."""
-        schema = T.StructType([T.StructField("start_ms", T.LongType())])
-        closers_path = f"{self.root}/closers"
-        closed = read_batches(spark, closers_path, schema).agg(F.max("start_ms")).first()[0]
-        self._emit(spark, "final", closed, None)
+        """At the end of input, emit every window still open."""
+        versions = self.open.versions(spark)
+        if versions:
+            self._emit(spark.read.parquet(versions[-1][1]), "final")
 
     def emitted(self, spark) -> DataFrame:
         schema = T.StructType(
