@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from eventide.storage import ensure_context_checkpoint_dir
 
-# Lookup tables up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Derived lookup tables up to this estimated size are broadcast; larger ones
+# are joined by shuffle. The estimate is rows x the schema's default row width.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -19,12 +20,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_lookup(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Rows times Spark's default width of the schema (strings count 20 bytes)."""
+    return rows * max(1, int(df._jdf.schema().defaultSize()))
+
+
+def sized_lookup(small: DataFrame, byte_limit: int = BROADCAST_BYTES) -> DataFrame:
     """Materialize a lookup table and mark it for broadcast only if its measured
-    row count is within ``row_limit``; otherwise it is joined by shuffle.
+    size is within ``byte_limit``; otherwise it is joined by shuffle.
     """
     small = materialize(small)
-    if small.count() <= row_limit:
+    if estimated_bytes(small, small.count()) <= byte_limit:
         return F.broadcast(small)
     return small
 

@@ -12,6 +12,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let AQE size post-shuffle partitions; start from many shuffle partitions
+    # (set spark.sql.shuffle.partitions to about input bytes / 256 MB) and
+    # read files in splits that fit comfortably in an executor core's memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Event times are epoch milliseconds rendered in UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
