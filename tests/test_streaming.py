@@ -128,3 +128,19 @@ def test_arrival_windows_stream_equals_table(spark):
     for agg, slide, batch_fn in cases:
         got = streams.pair_window_totals_stream(spark, data, tempfile.mkdtemp(), "5 seconds", slide, agg)
         assert rows(got) == rows(batch_fn(spark, DATA)), (agg, slide)
+
+
+def test_keyed_process_timers_expire_idle_devices(spark):
+    from eventide.plans import hooks
+
+    data, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_parts(DATA, "app_events", data, ["arrival_ts", "seq"], range(0, 3), 3)
+    hooks.start_keyed_process(spark, data, run, max_files=1).awaitTermination()
+    out = read_batches(spark, f"{run}/output", hooks.DEVICE_OUTPUT)
+    expired = out.where("kind = 'expired'").collect()
+    assert expired
+    updates = {}
+    for r in out.where("kind = 'update'").collect():
+        updates.setdefault(r.device, set()).add((r.events, r.last_time))
+    assert all((r.events, r.last_time) in updates[r.device] for r in expired)
+    assert all(sum(r.by_event.values()) == r.events for r in expired)
