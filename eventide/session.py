@@ -12,11 +12,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Let AQE size post-shuffle partitions; start from many shuffle partitions
-    # (set spark.sql.shuffle.partitions to about input bytes / 256 MB) and
-    # read files in splits that fit comfortably in an executor core's memory.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
     # Event times are epoch milliseconds rendered in UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -26,8 +21,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_recommended(builder):
-    """Add :data:`RECOMMENDED_CONF` to a ``SparkSession.Builder``."""
-    for k, v in RECOMMENDED_CONF.items():
+# Sizing for large inputs (terabytes and up): let adaptive execution aim at
+# 256 MB post-shuffle partitions and read files in 256 MB splits. Also set
+# spark.sql.shuffle.partitions to about the largest shuffle's bytes / 256 MB.
+LARGE_INPUT_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def apply_recommended(builder, large_inputs: bool = False):
+    """Add :data:`RECOMMENDED_CONF` (and, for large inputs, :data:`LARGE_INPUT_CONF`)
+    to a ``SparkSession.Builder``."""
+    conf = dict(RECOMMENDED_CONF)
+    if large_inputs:
+        conf.update(LARGE_INPUT_CONF)
+    for k, v in conf.items():
         builder = builder.config(k, v)
     return builder

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.ordering import order_key
 from eventide.operators import first_seen, ranking
-from eventide.operators.joins import join_lookup, materialize
+from eventide.operators.joins import join_lookup
 from eventide.operators.timewindows import floor_to, window_starts
 from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_attempt, write_batch_partition
 
@@ -33,7 +33,14 @@ class FirstSeenState:
         spark = batch.sparkSession
         dev = self.device_col
         rows = batch.where(F.col(dev).isNotNull())
-        flagged = materialize(first_seen.first_seen_flag(rows, dev, self.order_cols))
+        flagged = first_seen.first_seen_flag(rows, dev, self.order_cols).persist()
+        try:
+            self._process(spark, flagged, batch_id)
+        finally:
+            flagged.unpersist()
+
+    def _process(self, spark, flagged: DataFrame, batch_id: int) -> None:
+        dev = self.device_col
         seen = read_batches(spark, self.state_path, T.StructType([T.StructField(dev, T.StringType())]), before=batch_id)
         candidates = flagged.where(F.col("nu1") == 1)
         known = candidates.select(dev).join(seen.withColumn("_seen", F.lit(True)), dev, "inner")
@@ -91,7 +98,13 @@ class WindowTopNState:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = ranking.product_events(batch)
-        rows = materialize(events.withColumn("_pos", order_key(events.schema, self.order_cols)))
+        rows = events.withColumn("_pos", order_key(events.schema, self.order_cols)).persist()
+        try:
+            self._process(spark, rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _process(self, spark, rows: DataFrame, batch_id: int) -> None:
         before = self._closed_upto(spark, batch_id)
         t = F.col("time")
         closes_upto = floor_to(t - F.lit(self.delay_ms + self.size_ms - 1), self.slide_ms)
@@ -115,12 +128,17 @@ class WindowTopNState:
 
         now = marks.agg(F.max("start_ms")).first()[0]
         closed_upto = max(v for v in (before, now) if v is not None) if (before, now) != (None, None) else None
-        totals = self._merged_open(spark, counts, batch_id)
-        if closed_upto is not None:
-            closing = totals.where(F.col("start_ms") <= F.lit(closed_upto))
-            self._emit(closing, batch_id)
-            totals = totals.where(F.col("start_ms") > F.lit(closed_upto))
-        write_attempt(totals, self.open._version_dir(batch_id))
+        totals = self._merged_open(spark, counts, batch_id).persist()
+        try:
+            if closed_upto is not None:
+                closing = totals.where(F.col("start_ms") <= F.lit(closed_upto))
+                self._emit(closing, batch_id)
+                remaining = totals.where(F.col("start_ms") > F.lit(closed_upto))
+            else:
+                remaining = totals
+            write_attempt(remaining, self.open._version_dir(batch_id))
+        finally:
+            totals.unpersist()
         if closed_upto is not None:
             write_attempt(
                 spark.createDataFrame([(0, int(closed_upto))], "k int, closed_upto long"),
@@ -131,7 +149,7 @@ class WindowTopNState:
         prev = self.open.previous(spark, batch_id)
         merged = counts if prev is None else prev.unionByName(counts)
         keys = ["event", "category", "product", "start_ms"]
-        return materialize(merged.groupBy(*keys).agg(F.sum("cnt").alias("cnt")))
+        return merged.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
 
     def _emit(self, totals: DataFrame, batch_id) -> None:
         totals = totals.withColumn("end_ms", F.col("start_ms") + F.lit(self.size_ms))
