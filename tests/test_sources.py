@@ -39,3 +39,21 @@ def test_fan_out_sends_each_batch_everywhere(spark):
     sink = fan_out(lambda df, i: seen.append(("a", i, df.count())), lambda df, i: seen.append(("b", i, df.count())))
     sink(spark.range(5), 3)
     assert seen == [("a", 3, 5), ("b", 3, 5)]
+
+
+def test_catalog_lists_every_query(spark):
+    from eventide.plans.catalog import jobs
+
+    names = set(jobs())
+    for expected in ("top_products", "json_top_products_job", "restartable_pair_sum_job", "keyed_process", "window_apply"):
+        assert expected in names
+    assert not any(n.startswith("start_") for n in names)
+
+
+def test_command_line_writes_a_result(spark):
+    from eventide.__main__ import main
+    from tests.helpers import sf_dir
+
+    out = tempfile.mkdtemp() + "/result"
+    main(["launches_by_os", sf_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
