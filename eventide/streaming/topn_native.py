@@ -1,0 +1,48 @@
+"""Top-N per sliding window with Spark's own streaming watermark.
+
+Two chained aggregations in append mode: product counts per sliding window,
+then, grouped by that window, the ``n`` largest counts as a list. Spark's
+watermark advances once per micro-batch (the largest event time seen minus the
+delay), so rows are judged late per batch rather than per row; use
+:class:`eventide.streaming.ordered.WindowTopNState` for the per-row rule.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventide.operators import ranking
+
+
+def native_top_products(
+    events: DataFrame,
+    n: int = ranking.TOP_N,
+    size: str = "5 minutes",
+    slide: str = "1 minute",
+    delay: str = "20 seconds",
+) -> DataFrame:
+    """Streaming top ``n`` products per event, category and closed window, as lists.
+
+    Ties are broken by product name ascending, nulls first.
+    """
+    rows = ranking.product_events(events).withColumn("event_ts", F.timestamp_millis("time"))
+    counts = (
+        rows.withWatermark("event_ts", delay)
+        .groupBy(F.window("event_ts", size, slide).alias("window"), "event", "category", "product")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    ranked = counts.groupBy("window", "event", "category").agg(
+        F.slice(
+            F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col("product"), F.col("cnt")))),
+            1,
+            n,
+        ).alias("_top")
+    )
+    return ranked.select(
+        "event",
+        "category",
+        F.unix_millis(F.col("window.start")).alias("start_ms"),
+        F.unix_millis(F.col("window.end")).alias("end_ms"),
+        F.transform("_top", lambda e: F.struct(e["product"].alias("product"), e["cnt"].alias("cnt"))).alias("top"),
+    )

@@ -144,3 +144,28 @@ def test_keyed_process_timers_expire_idle_devices(spark):
         updates.setdefault(r.device, set()).add((r.events, r.last_time))
     assert all((r.events, r.last_time) in updates[r.device] for r in expired)
     assert all(sum(r.by_event.values()) == r.events for r in expired)
+
+
+def test_native_chained_top_n_emits_closed_windows(spark):
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.runner import start
+    from eventide.streaming.topn_native import native_top_products
+
+    data, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_parts(DATA, "app_events", data, ["arrival_ts", "seq"], range(0, 4), 4)
+    lists = native_top_products(stream_table(spark, data, "app_events", 1))
+    query = start(lists.writeStream.outputMode("append").format("parquet").option("path", f"{run}/out"), f"{run}/ckpt")
+    query.awaitTermination()
+    emitted = spark.read.parquet(f"{run}/out")
+    assert emitted.count() > 0
+    assert emitted.count() == emitted.select("event", "category", "start_ms").distinct().count()
+    # Dropping late rows can only lower counts: compare with every row counted.
+    totals = {
+        (r.event, r.category, r.product, r.start_ms): r.cnt
+        for r in app_events.product_window_counts(spark, DATA).collect()
+    }
+    for r in emitted.collect():
+        counts = [e.cnt for e in r.top]
+        assert 1 <= len(counts) <= 3 and counts == sorted(counts, reverse=True)
+        for e in r.top:
+            assert e.cnt <= totals[(r.event, r.category, e.product, r.start_ms)]
