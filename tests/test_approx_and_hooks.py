@@ -118,3 +118,17 @@ def test_keyed_process_totals_match_counts(spark):
         F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("event") == "startup", 1)).alias("startups")
     )
     assert got == {r.device: (r.events, r.startups) for r in want.collect()}
+
+
+def test_custom_aggregate_flushes_partials_without_changing_results(spark):
+    from pyspark.sql import types as T
+
+    from eventide.operators import hooks as hook_ops
+
+    df = spark.range(0, 5000, numPartitions=3).select((F.col("id") % 97).alias("g"), F.col("id").alias("v"))
+    out = hook_ops.custom_aggregate(
+        df, ["g"], ["v"], lambda: 0, lambda acc, cols: acc + int(cols["v"].sum()), lambda a, b: a + b,
+        lambda acc: acc, T.LongType(), "total", max_open_groups=5,
+    )
+    want = {r.g: r.total for r in df.groupBy("g").agg(F.sum("v").alias("total")).collect()}
+    assert {r.g: r.total for r in out.collect()} == want
