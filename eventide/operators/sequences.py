@@ -63,13 +63,8 @@ def bucketed_prefix(
         local = local.withColumn(f"_l_{name}", agg_expr(kind, col).over(local_w))
 
     totals = staged.groupBy(*keys, "_b").agg(*[agg_expr(k, c).alias(f"_t_{n}") for n, (k, c) in measures.items()])
-    before_w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    merge = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
-    before = totals.select(
-        *keys,
-        "_b",
-        *[merge[k](F.col(f"_t_{n}")).over(before_w).alias(f"_p_{n}") for n, (k, _) in measures.items()],
-    )
+    kinds = {n: k for n, (k, _) in measures.items()}
+    before = _exclusive_prefix(totals, keys, kinds)
     joined = join_lookup(local, before, [*keys, "_b"], "left")
     out = joined
     for name, (kind, _) in measures.items():
@@ -87,6 +82,39 @@ def bucketed_prefix(
     return out.drop(*drop)
 
 
+_MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
+_COMBINE2 = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "max": F.greatest, "min": F.least}
+FANOUT = 4096
+
+
+def _exclusive_prefix(totals: DataFrame, keys: list[str], kinds: dict[str, str]) -> DataFrame:
+    """``(keys, _b, _p_<name>)``: each measure over all earlier buckets of the key.
+
+    Computed in two levels - within groups of ``FANOUT`` consecutive buckets,
+    and over the group totals - so no window orders more than a few thousand
+    rows per key even across a long time span.
+    """
+    grouped = totals.withColumn("_g", F.floor(F.col("_b") / F.lit(FANOUT)).cast("long"))
+    within = Window.partitionBy(*keys, "_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    inner = grouped.select(
+        *keys, "_b", "_g",
+        *[_MERGE[k](F.col(f"_t_{n}")).over(within).alias(f"_i_{n}") for n, k in kinds.items()],
+    )
+    groups = grouped.groupBy(*keys, "_g").agg(*[_MERGE[k](F.col(f"_t_{n}")).alias(f"_t_{n}") for n, k in kinds.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    outer = groups.select(
+        *keys, "_g", *[_MERGE[k](F.col(f"_t_{n}")).over(earlier).alias(f"_o_{n}") for n, k in kinds.items()]
+    )
+    both = inner.join(outer, [*keys, "_g"], "left")
+    cols = []
+    for n, k in kinds.items():
+        inner_v, outer_v = F.col(f"_i_{n}"), F.col(f"_o_{n}")
+        combine = _COMBINE2["sum" if k in ("sum", "count") else k]
+        value = F.when(inner_v.isNull() & outer_v.isNull(), F.lit(None)).otherwise(combine(outer_v, inner_v))
+        cols.append(value.alias(f"_p_{n}"))
+    return both.select(*keys, "_b", *cols)
+
+
 def number_within_key(
     df: DataFrame,
     key: str,

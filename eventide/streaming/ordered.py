@@ -9,13 +9,14 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.ordering import order_key
 from eventide.operators import first_seen, ranking
 from eventide.operators.joins import join_lookup
+from eventide.operators.lateness import suffix_min
 from eventide.operators.timewindows import floor_to, window_starts
 from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_attempt, write_batch_partition
 
@@ -115,13 +116,9 @@ class WindowTopNState:
         starts = pairs.select("start_ms").distinct().select(
             "start_ms", F.lit(None).cast(rows.schema["_pos"].dataType).alias("pos")
         )
-        later = Window.orderBy(F.col("start_ms").desc()).rowsBetween(Window.unboundedPreceding, 0)
-        first_pos = (
-            starts.unionByName(marks)
-            .groupBy("start_ms")
-            .agg(F.min("pos").alias("pos"))
-            .select("start_ms", F.min("pos").over(later).alias("first_pos"))
-        )
+        first_pos = suffix_min(
+            starts.unionByName(marks).groupBy("start_ms").agg(F.min("pos").alias("pos")), "start_ms", "pos", self.slide_ms
+        ).withColumnRenamed("pos", "first_pos")
         pairs = join_lookup(pairs, first_pos, "start_ms")
         on_time = pairs.where(F.col("first_pos").isNull() | (F.col("_pos") <= F.col("first_pos")))
         counts = on_time.groupBy("event", "category", "product", "start_ms").agg(F.count(F.lit(1)).alias("cnt"))
