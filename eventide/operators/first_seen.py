@@ -60,6 +60,14 @@ def bloom_parameters(capacity: int, fpp: float) -> tuple[int, int]:
     return bits, hashes
 
 
+def bloom_capacity_for(rows: DataFrame, device_col: str, minimum: int = BLOOM_CAPACITY, headroom: float = 1.05) -> int:
+    """Filter capacity: ``minimum``, or the approximate distinct device count
+    with some headroom when that is larger (one aggregation, combined map-side).
+    """
+    approx = rows.agg(F.approx_count_distinct(device_col, 0.01)).first()[0] or 0
+    return max(minimum, math.ceil(approx * headroom))
+
+
 def bloom_bits(c, bits: int, hashes: int):
     """Array of the filter bit positions of a string value (double hashing)."""
     h = F.xxhash64(c)

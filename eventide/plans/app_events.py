@@ -74,8 +74,13 @@ def first_seen_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_seen_flag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-startup flags from one shared Bloom filter (100,000 devices, 3% false positives)."""
-    out = first_seen.first_seen_flag_approx(_startup_rows(spark, data_dir), "device", ARRIVAL_ORDER)
+    """First-startup flags from one shared Bloom filter at 3% false positives,
+    sized for 100,000 devices or, when there are more, for the device count
+    (so the false-positive bound still holds on large inputs).
+    """
+    rows = _startup_rows(spark, data_dir)
+    capacity = first_seen.bloom_capacity_for(rows, "device")
+    out = first_seen.first_seen_flag_approx(rows, "device", ARRIVAL_ORDER, capacity=capacity)
     return out.select("seq", "device", "arrival_ts", "nu", "nu1")
 
 
