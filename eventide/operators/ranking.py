@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.filters import filter_not_equals
 from eventide.operators.lateness import on_time_window_rows
-from eventide.operators.timewindows import floor_to
+from eventide.operators.timewindows import explode_windows, floor_to
 
 FIVE_MINUTES_MS = 300_000
 ONE_MINUTE_MS = 60_000
@@ -67,8 +67,6 @@ def count_windows(
         ).select(*keys, F.explode("_starts").alias("start_ms"), "_n")
         counted = windows.groupBy(*keys, "start_ms").agg(F.sum("_n").alias("cnt"))
     else:
-        from eventide.operators.timewindows import explode_windows
-
         counted = (
             explode_windows(rows, time_col, size_ms, slide_ms)
             .groupBy(*keys, "start_ms")

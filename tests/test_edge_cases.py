@@ -145,3 +145,27 @@ def test_age_bands_and_expand(spark):
     assert all(len(bands) <= 1 for bands in per_partition)
     rows = spark.createDataFrame([(1, "d", "u", 7)], "line_id long, dateStr string, url string, num long")
     assert [(r.copy, r.num) for r in transforms.expand_rows(rows).collect()] == [(0, 7), (1, 14)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from eventide.plans import app_events, line_inputs
+    from tests.helpers import sf_dir
+
+    data = sf_dir("sf0.001")
+
+    def snapshot():
+        words = sorted(tuple(r) for r in line_inputs.event_time_word_sum_job(spark, data).collect())
+        hours = sorted(
+            (r.hour.timestamp() if r.hour else None, r.os or "", r.launches)
+            for r in app_events.hourly_launch_report(spark, data).collect()
+        )
+        days = sorted((str(r.day), r.os or "", r.startups) for r in app_events.new_device_daily_report(spark, data).collect())
+        return words, len(hours), days
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
