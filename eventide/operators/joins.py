@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.storage import ensure_context_checkpoint_dir
+from eventide.storage import new_run_dir
 
 # Derived lookup tables up to this estimated size are broadcast; larger ones
 # are joined by shuffle. The estimate is rows x the schema's default row width.
@@ -15,9 +15,13 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a derived table to the shared checkpoint folder and cut its lineage."""
-    ensure_context_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a derived table once to a new folder under the shared checkpoint
+    folder and read it back: later steps reuse it without recomputing it, and
+    its lineage is cut (a lost executor re-reads the files).
+    """
+    path = new_run_dir(df.sparkSession, "tables")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def estimated_bytes(df: DataFrame, rows: int) -> int:
