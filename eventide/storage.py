@@ -25,12 +25,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
-    """Make DataFrame.checkpoint() write under the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/eventide/{name}/{uuid.uuid4().hex}"
