@@ -22,7 +22,7 @@ from eventide.sources.tables import read_table, stream_table
 from eventide.storage import new_run_dir
 from eventide.streaming import counts as stream_counts
 from eventide.streaming.kv import ClientHash, HashTable, as_fields
-from eventide.streaming.ordered import FirstSeenState, WindowTopNState
+from eventide.streaming.ordered import FirstSeenState, WindowSumState, WindowTopNState
 from eventide.streaming.sinks import fan_out
 from eventide.streaming.runner import start
 from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_batch_partition
@@ -298,3 +298,35 @@ def pair_window_totals_stream(
     run_dir = _run_dir(spark, "pair_windows", run_dir)
     start_pair_window_totals(spark, data_dir, run_dir, size, slide, agg).awaitTermination()
     return KeyedSnapshot(f"{run_dir}/totals", ["key", "window_start"]).read(spark)
+
+
+# Event-time word sums ----------------------------------------------------------
+
+
+def start_word_sums(spark, data_dir, run_dir, interval=None, max_files=None):
+    """Timed ``time,word,n`` lines: per word and 5-second event-time window, the
+    sum of n over on-time lines (2 s watermark, per-row rule); late lines and
+    rejected lines go to side outputs. Returns the query and its state.
+    """
+    lines = stream_table(spark, data_dir, "timed_lines", max_files)
+    state = WindowSumState(f"{run_dir}/state", ["word"], ["arrival_ts", "line_id"], "n", 5_000, 2_000)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = delimited.parse_timed(batch, keep=["line_id", "arrival_ts"])
+        flagged = parsed.flagged.persist()
+        try:
+            write_batch_partition(parsed.rejects, f"{run_dir}/quarantine", batch_id)
+            state.process(parsed.rows, batch_id)
+        finally:
+            flagged.unpersist()
+
+    return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval), state
+
+
+def event_time_word_sum_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The windows emitted by the word-sum stream, each once, after a final flush."""
+    run_dir = _run_dir(spark, "word_sums", run_dir)
+    query, state = start_word_sums(spark, data_dir, run_dir)
+    query.awaitTermination()
+    state.flush(spark)
+    return state.emitted(spark, "word string")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.ordering import order_key
+from eventide.functions.timeutil import format_ms
 from eventide.operators import first_seen, ranking
 from eventide.operators.joins import join_lookup
 from eventide.operators.lateness import suffix_min
@@ -174,3 +175,100 @@ class WindowTopNState:
             ]
         )
         return read_batches(spark, self.emitted_path, schema)
+
+
+class WindowSumState:
+    """Keyed tumbling-window sums under the per-row watermark rule, as a stream.
+
+    A row is late when its window had closed before it arrived: an earlier
+    batch closed it (its start is at most ``closed_upto``) or an earlier row
+    of the same batch did. Late rows go to a side output; on-time rows add to
+    the sums of open windows, and each window's sum is emitted once, when the
+    watermark closes it (or at the final flush). Only open windows are kept.
+    """
+
+    def __init__(self, root: str, keys: list[str], order_cols: list[str], value_col: str, size_ms: int, delay_ms: int):
+        self.root = root.rstrip("/")
+        self.keys, self.order_cols, self.value_col = keys, order_cols, value_col
+        self.size_ms, self.delay_ms = size_ms, delay_ms
+        self.open = KeyedSnapshot(f"{self.root}/open", [*keys, "start_ms"])
+        self.closed = KeyedSnapshot(f"{self.root}/closed", ["k"])
+
+    def _closed_upto(self, spark, batch_id: int) -> int | None:
+        prev = self.closed.previous(spark, batch_id)
+        return None if prev is None else prev.first()["closed_upto"]
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_pos", order_key(batch.schema, self.order_cols)).withColumn(
+            "start_ms", floor_to("time", self.size_ms)
+        ).persist()
+        try:
+            self._process(batch.sparkSession, rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _process(self, spark, rows: DataFrame, batch_id: int) -> None:
+        before = self._closed_upto(spark, batch_id)
+        closes_upto = floor_to(F.col("time") - F.lit(self.delay_ms + self.size_ms - 1), self.size_ms)
+        marks = rows.groupBy(closes_upto.alias("start_ms")).agg(F.min("_pos").alias("pos"))
+        starts = rows.select("start_ms").distinct().select(
+            "start_ms", F.lit(None).cast(rows.schema["_pos"].dataType).alias("pos")
+        )
+        first_pos = suffix_min(
+            starts.unionByName(marks).groupBy("start_ms").agg(F.min("pos").alias("pos")), "start_ms", "pos", self.size_ms
+        ).withColumnRenamed("pos", "first_pos")
+        flagged = join_lookup(rows, first_pos, "start_ms")
+        late = F.coalesce(F.col("first_pos") < F.col("_pos"), F.lit(False))
+        if before is not None:
+            late = late | (F.col("start_ms") <= F.lit(before))
+        flagged = flagged.withColumn("is_late", late)
+        write_batch_partition(
+            flagged.where("is_late").select("line_id", "time", *self.keys, self.value_col), f"{self.root}/late", batch_id
+        )
+        sums = (
+            flagged.where(~F.col("is_late"))
+            .groupBy(*self.keys, "start_ms")
+            .agg(F.sum(F.col(self.value_col).cast("long")).alias("total"))
+        )
+        prev = self.open.previous(spark, batch_id)
+        merged = sums if prev is None else prev.unionByName(sums)
+        totals = merged.groupBy(*self.keys, "start_ms").agg(F.sum("total").alias("total")).persist()
+        try:
+            now = marks.agg(F.max("start_ms")).first()[0]
+            closed_upto = max(v for v in (before, now) if v is not None) if (before, now) != (None, None) else None
+            remaining = totals
+            if closed_upto is not None:
+                self._emit(totals.where(F.col("start_ms") <= F.lit(closed_upto)), batch_id)
+                remaining = totals.where(F.col("start_ms") > F.lit(closed_upto))
+                write_attempt(
+                    spark.createDataFrame([(0, int(closed_upto))], "k int, closed_upto long"),
+                    self.closed._version_dir(batch_id),
+                )
+            write_attempt(remaining, self.open._version_dir(batch_id))
+        finally:
+            totals.unpersist()
+
+    def _emit(self, totals: DataFrame, batch_id) -> None:
+        end = F.col("start_ms") + F.lit(self.size_ms)
+        out = totals.select(
+            *self.keys,
+            "start_ms",
+            end.alias("end_ms"),
+            format_ms("start_ms").alias("start"),
+            format_ms(end).alias("end"),
+            "total",
+        )
+        write_batch_partition(out, f"{self.root}/emitted", batch_id)
+
+    def flush(self, spark) -> None:
+        """At the end of input, emit every window still open."""
+        versions = self.open.versions(spark)
+        if versions:
+            self._emit(spark.read.parquet(versions[-1][1]), "final")
+
+    def emitted(self, spark, key_schema: str) -> DataFrame:
+        schema = f"{key_schema}, start_ms long, end_ms long, start string, end string, total long"
+        return read_batches(spark, f"{self.root}/emitted", schema)
+
+    def late(self, spark, row_schema: str) -> DataFrame:
+        return read_batches(spark, f"{self.root}/late", row_schema)

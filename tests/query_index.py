@@ -72,4 +72,5 @@ QUERY_FUNCTIONS = {
     "product_funnel_hourly": app_events.product_funnel_hourly,
     "device_retention_daily": app_events.device_retention_daily,
     "pair_window_totals_stream": streams.pair_window_totals_stream,
+    "event_time_word_sum_stream": streams.event_time_word_sum_stream,
 }

@@ -169,3 +169,22 @@ def test_native_chained_top_n_emits_closed_windows(spark):
         assert 1 <= len(counts) <= 3 and counts == sorted(counts, reverse=True)
         for e in r.top:
             assert e.cnt <= totals[(r.event, r.category, e.product, r.start_ms)]
+
+
+def test_word_sum_stream_matches_table_across_batches(spark):
+    from eventide.plans import line_inputs
+
+    data, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_parts(DATA, "timed_lines", data, ["arrival_ts", "line_id"], range(0, 2), 4)
+    query, _ = streams.start_word_sums(spark, data, run, max_files=1)
+    query.awaitTermination()
+    write_parts(DATA, "timed_lines", data, ["arrival_ts", "line_id"], range(2, 4), 4)
+    query, state = streams.start_word_sums(spark, data, run, max_files=1)
+    query.awaitTermination()
+    state.flush(spark)
+    got = state.emitted(spark, "word string")
+    assert rows(got) == rows(line_inputs.event_time_word_sum_job(spark, DATA))
+    assert got.count() == got.select("word", "start_ms").distinct().count()
+    late = state.late(spark, "line_id long, time long, word string, n int")
+    want_late = line_inputs.late_row_split(spark, DATA).where("is_late").select("line_id", "time", "word", "n")
+    assert rows(late) == rows(want_late)
