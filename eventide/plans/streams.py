@@ -22,7 +22,7 @@ from eventide.sources.tables import read_table, stream_table
 from eventide.storage import new_run_dir
 from eventide.streaming import counts as stream_counts
 from eventide.streaming.kv import ClientHash, HashTable, as_fields
-from eventide.streaming.ordered import FirstSeenState, WindowSumState, WindowTopNState
+from eventide.streaming.ordered import FirstSeenState, RunningTotalState, WindowSumState, WindowTopNState
 from eventide.streaming.sinks import fan_out
 from eventide.streaming.runner import start
 from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_batch_partition
@@ -330,3 +330,27 @@ def event_time_word_sum_stream(spark: SparkSession, data_dir: str, run_dir: str
     query.awaitTermination()
     state.flush(spark)
     return state.emitted(spark, "word string")
+
+
+# Running totals ---------------------------------------------------------------------
+
+
+def start_running_totals(spark, data_dir, run_dir, interval=None, max_files=None):
+    """Pair lines: after every line, its key's total so far, kept across batches."""
+    lines = stream_table(spark, data_dir, "pair_lines", max_files)
+    state = RunningTotalState(f"{run_dir}/state", "key", ["arrival_ts", "line_id"], "value", "arrival_ts")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = delimited.parse_pairs(batch, keep=["line_id", "arrival_ts"])
+        state.process(parsed.rows, batch_id)
+
+    return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval), state
+
+
+def running_total_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Running totals per key of a pair-line stream, one row per accepted line."""
+    run_dir = _run_dir(spark, "running_totals", run_dir)
+    query, state = start_running_totals(spark, data_dir, run_dir)
+    query.awaitTermination()
+    out = state.output(spark, "line_id long, arrival_ts timestamp, key string, value long, n long, total long")
+    return out.select("line_id", "key", F.col("value").cast("int").alias("value"), "total")

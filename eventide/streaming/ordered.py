@@ -18,6 +18,7 @@ from eventide.functions.timeutil import format_ms
 from eventide.operators import first_seen, ranking
 from eventide.operators.joins import join_lookup
 from eventide.operators.lateness import suffix_min
+from eventide.operators.sequences import number_within_key
 from eventide.operators.timewindows import floor_to, window_starts
 from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_attempt, write_batch_partition
 
@@ -272,3 +273,48 @@ class WindowSumState:
 
     def late(self, spark, row_schema: str) -> DataFrame:
         return read_batches(spark, f"{self.root}/late", row_schema)
+
+
+class RunningTotalState:
+    """Per-key running totals across micro-batches, in arrival order.
+
+    Within a batch, rows are numbered per key with the skew-proof two-level
+    prefix of :func:`eventide.operators.sequences.number_within_key`; the
+    key's count and total from earlier batches (one row per key, a versioned
+    table) are added on, and the batch's own totals are folded into the next
+    version.
+    """
+
+    def __init__(self, root: str, key: str, order_cols: list[str], value_col: str, ts_col: str):
+        self.root = root.rstrip("/")
+        self.key, self.order_cols, self.value_col, self.ts_col = key, order_cols, value_col, ts_col
+        self.state = KeyedSnapshot(f"{self.root}/state", [key])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn(self.value_col, F.col(self.value_col).cast("long"))
+        numbered = number_within_key(rows, self.key, self.order_cols, self.value_col, self.ts_col).persist()
+        try:
+            prev = self.state.previous(spark, batch_id)
+            if prev is not None:
+                offsets = prev.select(self.key, F.col("n").alias("_n0"), F.col("total").alias("_s0"))
+                numbered_all = join_lookup(numbered, offsets, self.key, "left")
+            else:
+                numbered_all = numbered.withColumn("_n0", F.lit(None).cast("long")).withColumn(
+                    "_s0", F.lit(None).cast("long")
+                )
+            out = numbered_all.select(
+                *[c for c in batch.columns],
+                (F.col("n") + F.coalesce("_n0", F.lit(0))).alias("n"),
+                (F.col("running") + F.coalesce("_s0", F.lit(0))).alias("total"),
+            )
+            write_batch_partition(out, f"{self.root}/output", batch_id)
+            deltas = numbered.groupBy(self.key).agg(
+                F.count(F.lit(1)).alias("n"), F.sum(self.value_col).alias("total")
+            )
+            self.state.accumulate(deltas, batch_id, ["n", "total"])
+        finally:
+            numbered.unpersist()
+
+    def output(self, spark, schema: str) -> DataFrame:
+        return read_batches(spark, f"{self.root}/output", schema)

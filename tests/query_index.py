@@ -73,4 +73,5 @@ QUERY_FUNCTIONS = {
     "device_retention_daily": app_events.device_retention_daily,
     "pair_window_totals_stream": streams.pair_window_totals_stream,
     "event_time_word_sum_stream": streams.event_time_word_sum_stream,
+    "running_total_stream": streams.running_total_stream,
 }

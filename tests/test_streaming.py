@@ -188,3 +188,15 @@ def test_word_sum_stream_matches_table_across_batches(spark):
     late = state.late(spark, "line_id long, time long, word string, n int")
     want_late = line_inputs.late_row_split(spark, DATA).where("is_late").select("line_id", "time", "word", "n")
     assert rows(late) == rows(want_late)
+
+
+def test_running_totals_continue_across_batches(spark):
+    from eventide.plans import line_inputs
+
+    data, run = tempfile.mkdtemp(), tempfile.mkdtemp()
+    write_parts(DATA, "pair_lines", data, ["arrival_ts", "line_id"], range(0, 2), 3)
+    query, _ = streams.start_running_totals(spark, data, run, max_files=1)
+    query.awaitTermination()
+    write_parts(DATA, "pair_lines", data, ["arrival_ts", "line_id"], range(2, 3), 3)
+    got = streams.running_total_stream(spark, data, run)
+    assert rows(got) == rows(line_inputs.running_total(spark, DATA))
