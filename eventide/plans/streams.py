@@ -22,7 +22,13 @@ from eventide.sources.tables import read_table, stream_table
 from eventide.storage import new_run_dir
 from eventide.streaming import counts as stream_counts
 from eventide.streaming.kv import ClientHash, HashTable, as_fields
-from eventide.streaming.ordered import FirstSeenState, RunningTotalState, WindowSumState, WindowTopNState
+from eventide.streaming.ordered import (
+    CountWindowState,
+    FirstSeenState,
+    RunningTotalState,
+    WindowSumState,
+    WindowTopNState,
+)
 from eventide.streaming.sinks import fan_out
 from eventide.streaming.runner import start
 from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_batch_partition
@@ -354,3 +360,36 @@ def running_total_stream(spark: SparkSession, data_dir: str, run_dir: str | None
     query.awaitTermination()
     out = state.output(spark, "line_id long, arrival_ts timestamp, key string, value long, n long, total long")
     return out.select("line_id", "key", F.col("value").cast("int").alias("value"), "total")
+
+
+def start_count_windows(spark, data_dir, run_dir, size, slide, complete, interval=None, max_files=None):
+    """Pair lines: count-window sums per key (see ``CountWindowState``), kept across batches."""
+    lines = stream_table(spark, data_dir, "pair_lines", max_files)
+    state = CountWindowState(
+        f"{run_dir}/state", "key", ["arrival_ts", "line_id"], "value", "arrival_ts", size, slide, complete
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = delimited.parse_pairs(batch, keep=["line_id", "arrival_ts"])
+        state.process(parsed.rows, batch_id)
+
+    return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval), state
+
+
+def count_window_sliding_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """At every 3rd line of a key, the sum of its last 5 values, as a stream."""
+    run_dir = _run_dir(spark, "count_sliding", run_dir)
+    query, state = start_count_windows(spark, data_dir, run_dir, 5, 3, complete=False)
+    query.awaitTermination()
+    return state.output(spark)
+
+
+def block_average_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Mean of every complete block of 3 values of a key, as a stream."""
+    run_dir = _run_dir(spark, "block_average", run_dir)
+    query, state = start_count_windows(spark, data_dir, run_dir, 3, 3, complete=True)
+    query.awaitTermination()
+    out = state.output(spark)
+    return out.select(
+        "key", ((F.col("pos") - 1) / 3).cast("long").alias("block"), (F.col("total") / F.lit(3.0)).alias("avg")
+    )

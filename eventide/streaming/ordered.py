@@ -20,7 +20,13 @@ from eventide.operators.joins import join_lookup
 from eventide.operators.lateness import suffix_min
 from eventide.operators.sequences import number_within_key
 from eventide.operators.timewindows import floor_to, window_starts
-from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_attempt, write_batch_partition
+from eventide.streaming.snapshot import (
+    KeyedSnapshot,
+    chosen_attempt,
+    read_batches,
+    write_attempt,
+    write_batch_partition,
+)
 
 
 class FirstSeenState:
@@ -318,3 +324,50 @@ class RunningTotalState:
 
     def output(self, spark, schema: str) -> DataFrame:
         return read_batches(spark, f"{self.root}/output", schema)
+
+
+class CountWindowState:
+    """Count windows over each key's rows across micro-batches.
+
+    Every ``slide``-th row of a key gets the sum of the key's last ``size``
+    values: the difference of running totals at rows ``n`` and ``n - size``.
+    Running totals come from :class:`RunningTotalState`; the totals of each
+    key's last ``size`` rows are kept as a small per-key tail, so a window
+    reaching back into an earlier batch is still exact. ``complete`` keeps only
+    windows that hold ``size`` rows (tumbling blocks: ``slide == size``).
+    """
+
+    def __init__(self, root: str, key: str, order_cols: list[str], value_col: str, ts_col: str,
+                 size: int, slide: int, complete: bool):
+        self.root = root.rstrip("/")
+        self.key, self.size, self.slide, self.complete = key, size, slide, complete
+        self.totals = RunningTotalState(f"{self.root}/running", key, order_cols, value_col, ts_col)
+        self.tail = KeyedSnapshot(f"{self.root}/tail", [key, "n"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self.totals.process(batch, batch_id)
+        rows = self._batch_rows(spark, batch_id).select(self.key, "n", "total").persist()
+        try:
+            prev_tail = self.tail.previous(spark, batch_id)
+            known = rows if prev_tail is None else rows.unionByName(prev_tail.select(self.key, "n", "total"))
+            at = rows.where(F.col("n") % self.slide == 0)
+            if self.complete:
+                at = at.where(F.col("n") >= self.size)
+            back = known.select(self.key, (F.col("n") + self.size).alias("n"), F.col("total").alias("_back"))
+            out = at.join(back, [self.key, "n"], "left").select(
+                self.key, F.col("n").alias("pos"), (F.col("total") - F.coalesce("_back", F.lit(0))).alias("total")
+            )
+            write_batch_partition(out, f"{self.root}/output", batch_id)
+            latest = known.groupBy(self.key).agg(F.max("n").alias("_max"))
+            new_tail = known.join(latest, self.key).where(F.col("n") > F.col("_max") - self.size).drop("_max")
+            write_attempt(new_tail, self.tail._version_dir(batch_id))
+        finally:
+            rows.unpersist()
+
+    def _batch_rows(self, spark, batch_id: int) -> DataFrame:
+        """This batch's rows with their running totals, as written by the running-total state."""
+        return spark.read.parquet(chosen_attempt(spark, f"{self.totals.root}/output/batch={batch_id}"))
+
+    def output(self, spark) -> DataFrame:
+        return read_batches(spark, f"{self.root}/output", f"{self.key} string, pos long, total long")

@@ -74,4 +74,6 @@ QUERY_FUNCTIONS = {
     "pair_window_totals_stream": streams.pair_window_totals_stream,
     "event_time_word_sum_stream": streams.event_time_word_sum_stream,
     "running_total_stream": streams.running_total_stream,
+    "count_window_sliding_stream": streams.count_window_sliding_stream,
+    "block_average_stream": streams.block_average_stream,
 }

@@ -200,3 +200,19 @@ def test_running_totals_continue_across_batches(spark):
     write_parts(DATA, "pair_lines", data, ["arrival_ts", "line_id"], range(2, 3), 3)
     got = streams.running_total_stream(spark, data, run)
     assert rows(got) == rows(line_inputs.running_total(spark, DATA))
+
+
+def test_count_windows_and_blocks_span_batches(spark):
+    from eventide.plans import line_inputs
+
+    data = tempfile.mkdtemp()
+    write_parts(DATA, "pair_lines", data, ["arrival_ts", "line_id"], range(0, 4), 4)
+    run = tempfile.mkdtemp()
+    query, state = streams.start_count_windows(spark, data, run, 5, 3, complete=False, max_files=1)
+    query.awaitTermination()
+    assert rows(state.output(spark)) == rows(line_inputs.count_window_sliding(spark, DATA))
+    run2 = tempfile.mkdtemp()
+    query, _ = streams.start_count_windows(spark, data, run2, 3, 3, complete=True, max_files=1)
+    query.awaitTermination()
+    got = streams.block_average_stream(spark, data, run2)
+    assert rows(got) == rows(line_inputs.block_average_job(spark, DATA))
