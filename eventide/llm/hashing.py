@@ -31,9 +31,10 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
+def _byte_values(fold_case: bool) -> np.ndarray:
     folded = np.arange(256, dtype=np.uint64)
-    folded[ord("A") : ord("Z") + 1] += np.uint64(32)
+    if fold_case:
+        folded[ord("A") : ord("Z") + 1] += np.uint64(32)
     return mix64(folded + np.uint64(1))
 
 
@@ -44,7 +45,7 @@ def breaks_at(separators: bytes) -> np.ndarray:
     return table
 
 
-_VALUES = _byte_values()
+_VALUES, _CASED_VALUES = _byte_values(True), _byte_values(False)
 WHITE_SPACE = breaks_at(b" \t\n\v\f\r")
 # Everything in ASCII but letters; bytes of other scripts and accents are letters.
 NOT_LETTERS = breaks_at(bytes(b for b in range(128) if not chr(b).isalpha()))
@@ -90,10 +91,12 @@ def word_hashes(
     breaks: np.ndarray = WHITE_SPACE,
     fold: np.ndarray | None = None,
     stem: int | None = None,
+    fold_case: bool = True,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of some texts given as bytes and row offsets. ``breaks``
     says which bytes separate words; ``fold`` maps bytes to others beforehand;
-    with ``stem``, only that many bytes of each word are hashed.
+    with ``stem``, only that many bytes of each word are hashed. Capital and small
+    letters differ only without ``fold_case``.
 
     Returns the hashes in text order, the offsets of each row in them, and
     where each word starts and ends in the bytes.
@@ -110,7 +113,7 @@ def word_hashes(
     closes[edges - 1] = inside[1:-1][edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * _powers_of(_MULTIPLIER, n), out=sums[1:])
+    np.cumsum((_VALUES if fold_case else _CASED_VALUES)[data] * _powers_of(_MULTIPLIER, n), out=sums[1:])
     until = ends if stem is None else np.minimum(ends, starts + stem)
     hashes = mix64((sums[until] - sums[starts]) * _powers_of(_INVERSE, n)[starts])
     return hashes, np.searchsorted(starts, offsets), starts, ends
