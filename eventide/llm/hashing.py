@@ -15,6 +15,7 @@ import pyarrow as pa
 
 # Bytes hashed at once; a single text longer than this is hashed alone.
 CHUNK_BYTES = 1 << 20
+KEPT_POWERS = 2 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -49,15 +50,17 @@ _VALUES, _CASED_VALUES = _byte_values(True), _byte_values(False)
 WHITE_SPACE = breaks_at(b" \t\n\v\f\r")
 # Everything in ASCII but letters; bytes of other scripts and accents are letters.
 NOT_LETTERS = breaks_at(bytes(b for b in range(128) if not chr(b).isalpha()))
+# 1 for ASCII letters, 2 for digits and signs, 0 for spaces, apostrophes and all else.
+_KINDS = np.array([1 if chr(b).isalpha() else 2 if 32 < b < 127 and b != 39 else 0 for b in range(128)] + [0] * 128, dtype=np.int8)
 _powers: dict[int, np.ndarray] = {}
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1) modulo 2 ** 64; tables up to CHUNK_BYTES are kept."""
-    if n > CHUNK_BYTES:
+    """base ** 0 .. base ** (n - 1) modulo 2 ** 64; tables of up to KEPT_POWERS are kept."""
+    if n > KEPT_POWERS:
         return _power_table(base, n)
-    if base not in _powers:
-        _powers[base] = _power_table(base, CHUNK_BYTES)
+    if len(_powers.get(base, ())) < n:
+        _powers[base] = _power_table(base, max(n, CHUNK_BYTES))
     return _powers[base][:n]
 
 
@@ -67,8 +70,8 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Split a string column into runs of rows of about CHUNK_BYTES.
+def text_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Split a string column into runs of rows of up to ``size`` bytes, or one longer row.
 
     Yields (first row, end row, bytes, offsets of the rows in these bytes);
     a null text has no bytes.
@@ -79,7 +82,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):
-        end = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         end = min(max(end, first + 1), len(texts))
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
@@ -92,11 +95,13 @@ def word_hashes(
     fold: np.ndarray | None = None,
     stem: int | None = None,
     fold_case: bool = True,
+    part_signs: bool = False,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of some texts given as bytes and row offsets. ``breaks``
     says which bytes separate words; ``fold`` maps bytes to others beforehand;
     with ``stem``, only that many bytes of each word are hashed. Capital and small
-    letters differ only without ``fold_case``.
+    letters differ only without ``fold_case``. With ``part_signs``, words also end
+    between an ASCII letter and a digit or sign, apostrophes excepted.
 
     Returns the hashes in text order, the offsets of each row in them, and
     where each word starts and ends in the bytes.
@@ -111,6 +116,11 @@ def word_hashes(
     edges = offsets[(offsets > 0) & (offsets < n)]  # a word never spans two rows
     opens[edges] = inside[1:-1][edges]
     closes[edges - 1] = inside[1:-1][edges - 1]
+    if part_signs:
+        kind = _KINDS[data]
+        between = kind[1:] * kind[:-1] == 2
+        opens[1:] |= between
+        closes[:-1] |= between
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_VALUES if fold_case else _CASED_VALUES)[data] * _powers_of(_MULTIPLIER, n), out=sums[1:])

@@ -7,6 +7,7 @@ filters on the document id let a reader skip the stripes that can't hold a docum
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -27,9 +28,11 @@ ORC_OPTIONS = {
     "orc.row.index.stride": "1000",
     "orc.stripe.size": str(64 << 20),
 }
-# Known words that an encoder keeps before it starts anew.
+# Known words that an encoder keeps before it starts anew: about 40 bytes each.
 MOST_WORDS = 500_000
-_PROBE = "The cat's 3 hats\n\tof cafés, (won't) it? 你好 x"
+# Bytes of text whose words are looked up at once.
+LOOKUP_BYTES = 2 << 20
+_PROBE = "The cat's 3hats\n\tof cafés, (won't) it?! 你好 x2y 'a' -- ABC_d"
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> str:
@@ -42,8 +45,9 @@ def load_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encode many texts, each distinct word once.
 
-    This gives the same ids as encoding whole texts if the tokenizer drops white space
-    and never joins what it parts. Other tokenizers get whole texts.
+    This gives the same ids as encoding whole texts if the tokenizer ignores case, drops
+    white space and never joins letters with digits or signs. A probe tells whether it
+    does; other tokenizers, and texts that hold a special token, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -53,27 +57,72 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = self._ids([_PROBE])[0] == [i for ids in self._ids(_PROBE.split()) for i in ids]
+        added = json.loads(definition).get("added_tokens", [])
+        self._special = [t["content"].encode() for t in added]
+        # A special token between words shows where the ids of each one end.
+        self._mark, self._mark_id = (added[0]["content"], added[0]["id"]) if added else ("", -1)
+        self.by_word = False
+        if added:
+            self._forget()
+            probe = np.frombuffer(_PROBE.encode(), dtype=np.uint8)
+            by_word, _ = self._encode_words(probe, np.array([0, len(probe)]))
+            self.by_word = by_word.tolist() == self._ids([_PROBE])[0]
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._begins, self._sizes, self._store = [], [], []
+        """Known words: their sorted hashes, and where the ids of each lie in ``_store``."""
+        self._hashes = np.zeros(0, dtype=np.uint64)
+        self._begins, self._sizes = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self._store = np.zeros(0, dtype=np.int32)
+
+    def _runs_of_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that the tokenizer takes as one unit each, and how many each has."""
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, dtype=np.int64))
+        return (np.array(encoded.ids, dtype=np.int32), sizes) if len(sizes) == len(words) else self._marked(words)
+
+    def _marked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words, with a special token after each one."""
+        ids = np.array(self._ids([f" {self._mark} ".join([*words, ""])])[0], dtype=np.int32)
+        return ids[ids != self._mark_id], np.diff(np.flatnonzero(ids == self._mark_id), prepend=-1) - 1
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode new words, many in one text."""
+        spelled = [w.decode("utf-8", "replace") for w in words]
+        letters = np.array([w.isalpha() for w in spelled])
+        parts, sizes, order = [self._store], [], []
+        for chosen, encode in ((np.flatnonzero(letters), self._runs_of_letters), (np.flatnonzero(~letters), self._marked)):
+            for first in range(0, len(chosen), 5000):
+                some = chosen[first : first + 5000]
+                ids, size = encode([spelled[i] for i in some])
+                parts.append(ids)
+                sizes.append(size)
+                order.append(some)
+        hashes = hashes[np.concatenate(order)]
+        new_sizes = np.concatenate(sizes)
+        begins = len(self._store) + np.cumsum(new_sizes) - new_sizes
+        known = np.concatenate([self._hashes, hashes])
+        order = np.argsort(known, kind="stable")
+        self._hashes = known[order]
+        self._begins = np.concatenate([self._begins, begins])[order]
+        self._sizes = np.concatenate([self._sizes, new_sizes])[order]
+        self._store = np.concatenate(parts)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts after each other, and the offsets of the texts in them."""
-        end = [] if end_id is None else [end_id]
-        if not self.by_word:
-            ids = [x + end for x in self._ids(texts.fill_null("").to_pylist())]
-            flat = np.fromiter((i for x in ids for i in x), dtype=np.int32)
-            return flat, np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
         parts, sizes = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
-        for _, _, data, offsets in text_slices(texts):
-            flat, per_text = self._encode_words(data, offsets)
-            if end:
+        for first, last, data, offsets in text_slices(texts, LOOKUP_BYTES):
+            raw = data.tobytes()
+            if self.by_word and not any(token in raw for token in self._special):
+                flat, per_text = self._encode_words(data, offsets)
+            else:
+                ids = self._ids(texts.slice(first, last - first).fill_null("").to_pylist())
+                flat = np.fromiter((i for x in ids for i in x), dtype=np.int32)
+                per_text = np.array([len(x) for x in ids], dtype=np.int64)
+            if end_id is not None:
                 flat = np.insert(flat, np.cumsum(per_text), end_id)
                 per_text = per_text + 1
             parts.append(flat)
@@ -81,27 +130,24 @@ class Encoder:
         return np.concatenate(parts), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
 
     def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes, rows, starts, ends = word_hashes(data, offsets, fold_case=False)
+        hashes, rows, starts, ends = word_hashes(data, offsets, part_signs=True)
+        if not len(hashes):
+            return np.zeros(0, dtype=np.int32), np.zeros(len(offsets) - 1, dtype=np.int64)
         words, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self._known) + len(words) > MOST_WORDS:
+        if len(self._hashes) + len(words) > MOST_WORDS:
             self._forget()
-        listed = words.tolist()
-        new = [i for i, w in enumerate(listed) if w not in self._known]
-        raw = data.tobytes()
-        spelled = [raw[starts[first[i]] : ends[first[i]]].decode("utf-8", "replace") for i in new]
-        for i, ids in zip(new, self._ids(spelled), strict=True):
-            self._known[listed[i]] = len(self._begins)
-            self._begins.append(len(self._store))
-            self._sizes.append(len(ids))
-            self._store.extend(ids)
-        slot = np.array([self._known[w] for w in listed], dtype=np.int64)
-        begin = np.array([self._begins[s] for s in slot], dtype=np.int64)[which]
-        size = np.array([self._sizes[s] for s in slot], dtype=np.int64)[which]
+        at = np.searchsorted(self._hashes, words)
+        new = np.ones(len(words), dtype=bool)
+        inside = at < len(self._hashes)
+        new[inside] = self._hashes[at[inside]] != words[inside]
+        if new.any():
+            raw = data.tobytes()
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self._learn(words[new], [raw[a:b] for a, b in spans])
+            at = np.searchsorted(self._hashes, words)
+        size, begin = self._sizes[at][which], self._begins[at][which]
         total = np.concatenate(([0], np.cumsum(size)))
-        at = np.arange(total[-1]) - np.repeat(total[:-1] - begin, size)
-        if not hasattr(self, "_flat") or len(self._flat) != len(self._store):
-            self._flat = np.array(self._store, dtype=np.int32)
-        return self._flat[at], np.diff(total[rows])
+        return self._store[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)], np.diff(total[rows])
 
 
 def token_count(text: Column, definition: str) -> Column:
@@ -131,10 +177,10 @@ def write_tokens(
         encoder, start = Encoder(definition), 0
         for batch in batches:
             texts = batch.column("text")
-            for first in range(0, len(texts), 1000):
-                ids, offsets = encoder.encode(texts.slice(first, 1000), end_id)
+            for first in range(0, len(texts), 2000):
+                ids, offsets = encoder.encode(texts.slice(first, 2000), end_id)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").slice(first, 1000),
+                    "doc_id": batch.column("doc_id").slice(first, 2000),
                     "n_tokens": np.diff(offsets),
                     "start_in_file": start + offsets[:-1],
                     "ids": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)),
