@@ -48,11 +48,11 @@ def new_device_daily_report(events: DataFrame, order_cols: list[str] | None = No
     return out.select("day", "os", "startups", "claimed_new", F.coalesce("first_seen", F.lit(0)).alias("first_seen"))
 
 
-def approx_active_devices_hourly(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct devices per UTC hour and os (HyperLogLog++, relative error ``rsd``)."""
+def approx_active_devices_hourly(events: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct devices per UTC hour and os (a HyperLogLog sketch of 2 ** ``log_buckets`` buckets)."""
     rows = events.where(F.col("time").isNotNull() & F.col("device").isNotNull())
     return rows.groupBy(utc_hour_start("time").alias("hour"), "os").agg(
-        F.approx_count_distinct("device", rsd).alias("approx_devices")
+        F.hll_sketch_estimate(F.hll_sketch_agg("device", log_buckets)).alias("approx_devices")
     )
 
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.joins import join_lookup
+from eventide.operators.joins import join_lookup, null_safe_join, sized_lookup
 
 DEFAULT_BUCKET_US = 1_000_000
 
@@ -65,7 +65,7 @@ def bucketed_prefix(
     totals = staged.groupBy(*keys, "_b").agg(*[agg_expr(k, c).alias(f"_t_{n}") for n, (k, c) in measures.items()])
     kinds = {n: k for n, (k, _) in measures.items()}
     before = _exclusive_prefix(totals, keys, kinds)
-    joined = join_lookup(local, before, [*keys, "_b"], "left")
+    joined = null_safe_join(local, sized_lookup(before), [*keys, "_b"])
     out = joined
     for name, (kind, _) in measures.items():
         lv, pv = F.col(f"_l_{name}"), F.col(f"_p_{name}")

@@ -17,6 +17,7 @@ from eventide.operators import (
 )
 from eventide.sources import sinks
 from eventide.sources.tables import read_table
+from eventide.storage import new_run_dir
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
 
@@ -128,8 +129,7 @@ def late_event_split(spark: SparkSession, data_dir: str, output_dir: str | None
     write the two sets to ``on_time`` and ``late`` there.
     """
     flagged = late_event_split_flags(app_events(spark, data_dir))
-    if output_dir:
-        return sinks.write_split(flagged, "is_late", output_dir)
+    return sinks.write_split(flagged, "is_late", output_dir or new_run_dir(spark, "jobs"))
     return flagged
 
 

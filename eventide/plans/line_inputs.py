@@ -15,6 +15,7 @@ from eventide.operators import lateness, sequences, windows
 from eventide.plans.outputs import with_side_outputs
 from eventide.sources import delimited, sinks
 from eventide.sources.tables import read_table
+from eventide.storage import new_run_dir
 
 ARRIVAL_ORDER = ["arrival_ts", "line_id"]
 
@@ -144,8 +145,7 @@ def _late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_row_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Timed lines flagged late when their 5-second window closed before they arrived."""
     flagged = _late_flags(spark, data_dir).select("line_id", "word", "time", "n", "is_late")
-    if output_dir:
-        return sinks.write_split(flagged, "is_late", output_dir)
+    return sinks.write_split(flagged, "is_late", output_dir or new_run_dir(spark, "jobs"))
     return flagged
 
 

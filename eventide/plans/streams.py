@@ -30,7 +30,7 @@ from eventide.streaming.ordered import (
     WindowTopNState,
 )
 from eventide.streaming.sinks import fan_out
-from eventide.streaming.runner import start
+from eventide.streaming.runner import run_with_restarts, start
 from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_batch_partition
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
@@ -137,7 +137,9 @@ def topic_token_count_to_kv_job(
     run_dir = _run_dir(spark, "token_count_kv", run_dir)
     table = HashTable(f"{run_dir}/hash", "wc")
     store = ClientHash("wc", client_factory) if client_factory else table
-    start_token_count(spark, data_dir, run_dir, interval=None, extra_sink=kv_sink(store)).awaitTermination()
+    run_with_restarts(
+        lambda: start_token_count(spark, data_dir, run_dir, interval=None, extra_sink=kv_sink(store)).awaitTermination()
+    )
     return table.read(spark) if store is table else KeyedSnapshot(f"{run_dir}/totals", ["token"]).read(spark).select(
         F.col("token").alias("field"), F.col("cnt").cast("string").alias("value")
     )
@@ -169,7 +171,7 @@ def restartable_pair_sum_job(spark: SparkSession, data_dir: str, run_dir: str |
     ``run_dir`` reads only new files and keeps adding to the same totals.
     """
     run_dir = _run_dir(spark, "pair_sum", run_dir)
-    start_pair_sum(spark, data_dir, run_dir, interval=None).awaitTermination()
+    run_with_restarts(lambda: start_pair_sum(spark, data_dir, run_dir, interval=None).awaitTermination())
     return KeyedSnapshot(f"{run_dir}/totals", ["key"]).read(spark, "key string, total bigint")
 
 
@@ -199,13 +201,12 @@ def start_top_products(spark, data_dir, run_dir, interval=None, max_files=None):
 
 def top_products_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Top 3 products per closed window of a stream under the 20 s watermark rule;
-    windows still open when the input ends are flushed at the end.
+    windows still open when the input ends are ranked as they stand.
     """
     run_dir = _run_dir(spark, "top_products", run_dir)
     query, state = start_top_products(spark, data_dir, run_dir)
     query.awaitTermination()
-    state.flush(spark)
-    return state.emitted(spark)
+    return state.all_windows(spark)
 
 
 def top_products_list_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -273,7 +274,7 @@ def start_publish(spark, data_dir, run_dir, topic="test01", servers=None, interv
 def topic_publish_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The records published for every traffic line: topic and value as text."""
     run_dir = _run_dir(spark, "publish", run_dir)
-    start_publish(spark, data_dir, run_dir, echo=False).awaitTermination()
+    start_publish(spark, data_dir, run_dir).awaitTermination()
     published = read_batches(spark, f"{run_dir}/topic", "topic string, key binary, value binary")
     return published.select("topic", F.col("value").cast("string").alias("value"))
 
@@ -330,12 +331,11 @@ def start_word_sums(spark, data_dir, run_dir, interval=None, max_files=None):
 
 
 def event_time_word_sum_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The windows emitted by the word-sum stream, each once, after a final flush."""
+    """The windows of the word-sum stream, each once; those still open as they stand."""
     run_dir = _run_dir(spark, "word_sums", run_dir)
     query, state = start_word_sums(spark, data_dir, run_dir)
     query.awaitTermination()
-    state.flush(spark)
-    return state.emitted(spark, "word string")
+    return state.all_windows(spark, "word string")
 
 
 # Running totals ---------------------------------------------------------------------

@@ -11,6 +11,7 @@ from eventide.plans.outputs import with_side_outputs
 from eventide.sources import delimited
 from eventide.sources.jdbc import latest_per_key
 from eventide.sources.tables import read_table
+from eventide.storage import new_run_dir
 
 AGE_BOUNDS = (20, 30, 40)
 
@@ -72,10 +73,10 @@ def user_age_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def user_age_bands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Users with an age band (below 20, 30, 40, or older; null age in band 0),
-    laid out one band per partition; with ``output_dir`` the table is written
-    partitioned by band.
+    written as a table with a folder for each band, by default in a new folder
+    under the session's shared checkpoint folder.
     """
-    banded = transforms.band_partition(users(spark, data_dir), "age", AGE_BOUNDS)
-    if output_dir:
-        banded.write.mode("errorifexists").partitionBy("band").parquet(output_dir)
-    return banded.select("id", "name", "age", F.col("band").cast("int").alias("band"))
+    banded = users(spark, data_dir).withColumn("band", transforms.band("age", AGE_BOUNDS))
+    output_dir = output_dir or new_run_dir(spark, "jobs")
+    banded.write.mode("errorifexists").partitionBy("band").parquet(output_dir)
+    return spark.read.parquet(output_dir).select("id", "name", "age", F.col("band").cast("int").alias("band"))

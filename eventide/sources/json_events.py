@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from eventide.schemas import APP_EVENT_FIELDS, APP_EVENT_JSON
 
-_CORRUPT = "_corrupt_record"
+_END = "_end"
 
 
 class Parsed(NamedTuple):
@@ -52,22 +52,31 @@ def parse_event_json(
     ``category``.
     """
     keep = list(keep or [])
-    schema = T.StructType(APP_EVENT_JSON.fields + [T.StructField(_CORRUPT, T.StringType())])
-    j = F.from_json(
-        F.col(line_col),
-        schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+    # As the first of two array elements, a line must be exactly one JSON value. The
+    # product is read as text, since a struct would take a wrong type for null.
+    schema = T.ArrayType(T.StructType(
+        [T.StructField(f.name, T.StringType() if f.name == "product" else f.dataType) for f in APP_EVENT_JSON.fields]
+        + [T.StructField(_END, T.BooleanType())]
+    ))
+    wrapped = F.concat(F.lit("["), F.col(line_col), F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # explode() keeps the optimizer from parsing again in every filter.
+    staged = lines.select(*keep, F.col(line_col).alias("_line"), F.explode(F.array(parsed)).alias("_all")).withColumn(
+        "_j", F.get("_all", F.lit(0))
     )
-    staged = lines.select(*keep, F.col(line_col).alias("_line"), j.alias("_j"))
     nu, nu_ok = _int_field(F.col("_j.nu"), "int")
     tm, tm_ok = _int_field(F.col("_j.time"), "bigint")
-    valid = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & nu_ok & tm_ok
+    whole = (F.size("_all") == 2) & F.get("_all", F.lit(1))[_END] & F.col(f"_j.{_END}").isNull()
+    product_ok = F.col("_j.product").isNull() | F.startswith(F.col("_j.product"), F.lit("{"))
+    valid = F.col("_j").isNotNull() & whole & product_ok & nu_ok & tm_ok
     fields = []
     for name, _ in APP_EVENT_FIELDS:
         if name == "nu":
             fields.append(nu.alias("nu"))
         elif name == "time":
             fields.append(tm.alias("time"))
+        elif name == "product":
+            fields.append(F.from_json("_j.product", APP_EVENT_JSON["product"].dataType).alias("product"))
         else:
             fields.append(F.col(f"_j.{name}").alias(name))
     flagged = staged.withColumn("_valid", F.coalesce(valid, F.lit(False)))

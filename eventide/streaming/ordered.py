@@ -156,18 +156,21 @@ class WindowTopNState:
         keys = ["event", "category", "product", "start_ms"]
         return merged.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
 
-    def _emit(self, totals: DataFrame, batch_id) -> None:
+    def _ranked(self, totals: DataFrame) -> DataFrame:
         totals = totals.withColumn("end_ms", F.col("start_ms") + F.lit(self.size_ms))
-        ranked = ranking.rank_top_n(totals, ["event", "category", "start_ms"], self.n).select(
+        return ranking.rank_top_n(totals, ["event", "category", "start_ms"], self.n).select(
             "event", "category", "product", "start_ms", "end_ms", "cnt", "rnk"
         )
-        write_batch_partition(ranked, self.emitted_path, batch_id)
 
-    def flush(self, spark) -> None:
-        """At the end of input, emit every window still open."""
-        versions = self.open.versions(spark)
-        if versions:
-            self._emit(spark.read.parquet(versions[-1][1]), "final")
+    def _emit(self, totals: DataFrame, batch_id) -> None:
+        write_batch_partition(self._ranked(totals), self.emitted_path, batch_id)
+
+    def all_windows(self, spark) -> DataFrame:
+        """Emitted windows and, ranked as they stand, those still open. Reading changes
+        nothing, so a stream that gets more input goes on with its open windows."""
+        latest = self.open.latest(spark)
+        emitted = self.emitted(spark)
+        return emitted if latest is None else emitted.unionByName(self._ranked(latest))
 
     def emitted(self, spark) -> DataFrame:
         schema = T.StructType(
@@ -191,7 +194,7 @@ class WindowSumState:
     batch closed it (its start is at most ``closed_upto``) or an earlier row
     of the same batch did. Late rows go to a side output; on-time rows add to
     the sums of open windows, and each window's sum is emitted once, when the
-    watermark closes it (or at the final flush). Only open windows are kept.
+    watermark closes it. Only open windows are kept.
     """
 
     def __init__(self, root: str, keys: list[str], order_cols: list[str], value_col: str, size_ms: int, delay_ms: int):
@@ -255,9 +258,9 @@ class WindowSumState:
         finally:
             totals.unpersist()
 
-    def _emit(self, totals: DataFrame, batch_id) -> None:
+    def _summed(self, totals: DataFrame) -> DataFrame:
         end = F.col("start_ms") + F.lit(self.size_ms)
-        out = totals.select(
+        return totals.select(
             *self.keys,
             "start_ms",
             end.alias("end_ms"),
@@ -265,13 +268,16 @@ class WindowSumState:
             format_ms(end).alias("end"),
             "total",
         )
-        write_batch_partition(out, f"{self.root}/emitted", batch_id)
 
-    def flush(self, spark) -> None:
-        """At the end of input, emit every window still open."""
-        versions = self.open.versions(spark)
-        if versions:
-            self._emit(spark.read.parquet(versions[-1][1]), "final")
+    def _emit(self, totals: DataFrame, batch_id) -> None:
+        write_batch_partition(self._summed(totals), f"{self.root}/emitted", batch_id)
+
+    def all_windows(self, spark, key_schema: str) -> DataFrame:
+        """Emitted windows and, summed as they stand, those still open. Reading changes
+        nothing, so a stream that gets more input goes on with its open windows."""
+        latest = self.open.latest(spark)
+        emitted = self.emitted(spark, key_schema)
+        return emitted if latest is None else emitted.unionByName(self._summed(latest))
 
     def emitted(self, spark, key_schema: str) -> DataFrame:
         schema = f"{key_schema}, start_ms long, end_ms long, start string, end string, total long"
