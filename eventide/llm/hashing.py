@@ -59,7 +59,7 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1) modulo 2 ** 64; tables of up to KEPT_POWERS are kept."""
     if n > KEPT_POWERS:
         return _power_table(base, n)
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         _powers[base] = _power_table(base, max(n, CHUNK_BYTES))
     return _powers[base][:n]
 

@@ -97,7 +97,8 @@ def candidate_pairs(sets: DataFrame, listed: int = LISTED, central: int = CENTRA
     common = retained.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1")
     centrality = retained.join(common, "hash").groupBy("node").agg(F.sum(F.log("length")).alias("centrality"))
     order = Window.partitionBy("hash").orderBy(F.desc_nulls_last("centrality"), "node")
-    pivots = (
+    # Written first, so that the join below can split a long list among tasks.
+    pivots = materialize(
         shared.join(centrality, "node", "left")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= central)
