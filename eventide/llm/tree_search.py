@@ -97,7 +97,8 @@ _FOUND = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.f
 
 
 def nearest_in_block(queries: pa.Table, vectors: pa.Table, best: int) -> pa.Table:
-    """The ``best`` nearest vectors to each query by exact distance, ties to smaller ids."""
+    """The ``best`` nearest vectors to each query by exact distance, ties to smaller ids,
+    as far as they are within the query's ``within``, a squared distance, if it has one."""
     if not len(queries) or not len(vectors):
         return _FOUND.empty_table()
     q, v = matrix(queries["vector"]), matrix(vectors["vector"])
@@ -105,6 +106,8 @@ def nearest_in_block(queries: pa.Table, vectors: pa.Table, best: int) -> pa.Tabl
     rough = _distances(q, v)
     rough[query_ids[:, None] == ids] = np.inf
     limit = np.partition(rough, min(best, len(v)) - 1, axis=1)[:, min(best, len(v)) - 1]
+    if "within" in queries.column_names:
+        limit = np.minimum(limit, queries["within"].to_numpy())
     rows, parts = [], []
     for i in range(len(q)):
         near = np.flatnonzero((rough[i] <= limit[i] * (1 + 1e-9) + 1e-9 * (1 + (q[i] ** 2).sum())) & np.isfinite(rough[i]))
@@ -151,10 +154,11 @@ def nearest_neighbours(
     filed_schema = "id long, vector array<double>, leaf long"
     vectors = usable_vectors(table, id_col, vector_col, zeros=False)
     asking = usable_vectors(queries, id_col, vector_col, zeros=False)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()
     if not len(sample):
         return table.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
-    tree = fit_tree(matrix(sample["vector"]))
+    known_ids, known = sample["id"].to_numpy(), matrix(sample["vector"])
+    tree = fit_tree(known)
 
     def file_under_leaves(batches):
         for batch in batches:
@@ -166,12 +170,20 @@ def nearest_neighbours(
     visits = _calibrated_visits(tree, filed, calibration, best, recall)
 
     def visit_leaves(batches):
+        """Add the leaves to visit, and the distance within which the sample alone has
+        enough neighbours: no leaf needs to report anything beyond it."""
         for batch in batches:
-            leaves = tree.visits(matrix(batch.column("vector")), visits) if len(batch) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["id", "vector", "leaves"])
-
-    visiting = asking.mapInArrow(visit_leaves, "id long, vector array<double>, leaves array<long>")
-    visiting = materialize(visiting.select("id", "vector", F.explode("leaves").alias("leaf")))
+            for first in range(0, len(batch), 256):
+                some = batch.slice(first, 256)
+                asked = matrix(some.column("vector"))
+                far = _distances(asked, known)
+                far[some.column("id").to_numpy()[:, None] == known_ids] = np.inf
+                within = np.partition(far, best - 1, axis=1)[:, best - 1] if len(known) > best else np.full(len(some), np.inf)
+                leaves = pa.array(tree.visits(asked, visits), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(within), leaves], names=["id", "vector", "within", "leaves"])
+
+    visiting = asking.mapInArrow(visit_leaves, "id long, vector array<double>, within double, leaves array<long>")
+    visiting = materialize(visiting.select("id", "vector", "within", F.explode("leaves").alias("leaf")))
     sizes = filed.groupBy("leaf").agg(F.count("*").alias("n")).join(visiting.groupBy("leaf").agg(F.count("*").alias("asked")), "leaf")
     total = filed.count()
     block = min(max(total // sum(not c for c in tree.children), LEAST_BLOCK), MOST_BLOCK)
@@ -182,7 +194,7 @@ def nearest_neighbours(
         rows = rows.join(blocks, "leaf").withColumn("_own", F.pmod(F.xxhash64("id"), own))
         return rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    left = dealt(visiting, "query_parts", "parts").select("id", "vector", "leaf", F.col("_other").alias("part"), F.col("_own").alias("query_part"))
+    left = dealt(visiting, "query_parts", "parts").select("id", "vector", "within", "leaf", F.col("_other").alias("part"), F.col("_own").alias("query_part"))
     right = dealt(filed, "parts", "query_parts").select("id", "vector", "leaf", F.col("_own").alias("part"), F.col("_other").alias("query_part"))
     keys = ["leaf", "part", "query_part"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
