@@ -26,6 +26,8 @@ BRANCHES = 8
 # Sample vectors under which a node is not split further.
 LEAF_SAMPLE = 200
 WANTED_RECALL = 0.97
+# The first leaves of a query report as many neighbours as are wanted, however far.
+FULL_LEAVES = 3
 # Bounds on the vectors, and on the queries, that one task compares at once.
 LEAST_BLOCK, MOST_BLOCK, QUERY_BLOCK = 64, 8192, 1024
 
@@ -170,20 +172,23 @@ def nearest_neighbours(
     visits = _calibrated_visits(tree, filed, calibration, best, recall)
 
     def visit_leaves(batches):
-        """Add the leaves to visit, and the distance within which the sample alone has
-        enough neighbours: no leaf needs to report anything beyond it."""
+        """Add the leaves to visit, and the distance within which the sample alone has four
+        times the neighbours wanted: later leaves need not report anything beyond it."""
         for batch in batches:
             for first in range(0, len(batch), 256):
                 some = batch.slice(first, 256)
                 asked = matrix(some.column("vector"))
                 far = _distances(asked, known)
                 far[some.column("id").to_numpy()[:, None] == known_ids] = np.inf
-                within = np.partition(far, best - 1, axis=1)[:, best - 1] if len(known) > best else np.full(len(some), np.inf)
+                n = 4 * best
+                within = np.partition(far, n - 1, axis=1)[:, n - 1] if len(known) > n else np.full(len(some), np.inf)
                 leaves = pa.array(tree.visits(asked, visits), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(within), leaves], names=["id", "vector", "within", "leaves"])
 
     visiting = asking.mapInArrow(visit_leaves, "id long, vector array<double>, within double, leaves array<long>")
-    visiting = materialize(visiting.select("id", "vector", "within", F.explode("leaves").alias("leaf")))
+    visiting = visiting.select("id", "vector", "within", F.posexplode("leaves").alias("order", "leaf"))
+    within = F.when(F.col("order") < FULL_LEAVES, F.lit(float("inf"))).otherwise(F.col("within"))
+    visiting = materialize(visiting.select("id", "vector", within.alias("within"), "leaf"))
     sizes = filed.groupBy("leaf").agg(F.count("*").alias("n")).join(visiting.groupBy("leaf").agg(F.count("*").alias("asked")), "leaf")
     total = filed.count()
     block = min(max(total // sum(not c for c in tree.children), LEAST_BLOCK), MOST_BLOCK)
