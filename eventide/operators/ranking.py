@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.filters import filter_not_equals
+from eventide.operators.joins import null_safe_join
 from eventide.operators.lateness import on_time_window_rows
 from eventide.operators.timewindows import explode_windows, floor_to
 
@@ -168,3 +169,33 @@ def top_products_list(events: DataFrame, n: int = TOP_N, **window) -> DataFrame:
     counts = product_window_counts(events, **window)
     lists = top_n_lists(counts, ["event", "category", "start_ms", "end_ms"], n)
     return lists.select("event", "category", "start_ms", "end_ms", "top")
+
+
+def corrected_lists(on_time: DataFrame, late: DataFrame, group_cols: list[str], n: int = TOP_N) -> DataFrame:
+    """Top lists that late rows change: as ``published`` from the rows on time, and as
+    ``corrected`` from all rows. Both inputs hold a row per product event and window.
+
+    Only groups with a late row can change, so only those are counted and ranked again.
+    """
+    touched = late.select(*group_cols).distinct()
+    again = null_safe_join(on_time.select(*group_cols, "product"), touched, group_cols, "left_semi")
+    counts = (
+        again.withColumn("late", F.lit(0)).unionByName(late.select(*group_cols, "product", F.lit(1).alias("late")))
+        .groupBy(*group_cols, "product")
+        .agg(F.count_if(F.col("late") == 0).alias("before"), F.count("*").alias("after"))
+    )
+    group = Window.partitionBy(*group_cols)
+    for name in ("before", "after"):
+        order = group.orderBy(F.col(name).desc(), F.col("product").asc_nulls_first())
+        counts = counts.withColumn(f"{name}_rank", F.row_number().over(order))
+
+    def best(name: str):
+        entry = F.struct(F.col(f"{name}_rank").alias("rnk"), "product", F.col(name).alias("cnt"))
+        ranked = F.array_sort(F.collect_list(F.when((F.col(f"{name}_rank") <= n) & (F.col(name) > 0), entry)))
+        top = F.transform(ranked, lambda e: F.struct(e["product"].alias("product"), e["cnt"].alias("cnt")))
+        return F.when(F.size(top) > 0, top)
+
+    lists = counts.where((F.col("before_rank") <= n) | (F.col("after_rank") <= n)).groupBy(*group_cols).agg(
+        best("before").alias("published"), best("after").alias("corrected")
+    )
+    return lists.where(~F.col("published").eqNullSafe(F.col("corrected")))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.timeutil import utc_date
 from eventide.operators import (
+    attribution,
+    audience,
     device_state,
     enrich,
     first_seen,
@@ -17,7 +20,7 @@ from eventide.operators import (
 )
 from eventide.sources import sinks
 from eventide.sources.tables import read_table
-from eventide.storage import new_run_dir
+from eventide.storage import exists, new_run_dir
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
 
@@ -144,3 +147,58 @@ def device_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.device_retention_daily(app_events(spark, data_dir), ARRIVAL_ORDER).select(
         "first_day", "cohort", "day1", "day7"
     )
+
+
+def channel_new_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and channel: devices seen starting for the first time, and startups the client marked new."""
+    return audience.new_devices_daily(app_events(spark, data_dir)).select("day", "channel", "first_seen", "claimed_new")
+
+
+def purchase_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the app launch that led to it, and that launch's channel."""
+    return attribution.attribute_purchases(app_events(spark, data_dir))
+
+
+def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the three others that most of the same devices have viewed."""
+    return attribution.viewed_together(app_events(spark, data_dir))
+
+
+def top_products_correction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Top 3 product lists that late events change, as published and as corrected.
+
+    Late rows, one for each window they missed, are written to ``late`` in ``output_dir``
+    and counted from there.
+    """
+    rows = ranking.product_events(app_events(spark, data_dir).where(audience.has_date()))
+    flagged = lateness.flag_window_rows(
+        rows, "time", ARRIVAL_ORDER, ranking.FIVE_MINUTES_MS, ranking.ONE_MINUTE_MS, 20_000
+    )
+    late_path = f"{output_dir or new_run_dir(spark, 'jobs')}/late"
+    sinks.write_table(flagged.where("is_late").drop("is_late"), late_path)
+    lists = ranking.corrected_lists(
+        flagged.where("not is_late"), spark.read.parquet(late_path), ["event", "category", "start_ms"]
+    )
+    return lists.select(
+        "event", "category", "start_ms", (F.col("start_ms") + ranking.FIVE_MINUTES_MS).alias("end_ms"), "published", "corrected"
+    )
+
+
+def event_archive_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add each event once to an archive by event day, or to a quarantine if its time has no date.
+
+    Both lie in ``output_dir``, as ``part=archive`` and ``part=quarantine``. Run again with
+    the same folder, the job adds only events that neither holds yet. Each event is written
+    to a single file, so this also completes a run that broke off.
+    """
+    path = output_dir or new_run_dir(spark, "event_archive")
+    events = app_events(spark, data_dir)
+    dated = events.dropDuplicates(["seq"]).select(
+        "*",
+        F.when(audience.has_date(), "archive").otherwise("quarantine").alias("part"),
+        F.when(audience.has_date(), utc_date("time")).alias("day"),
+    )
+    stored = spark.read.schema(dated.schema)
+    new = dated.join(stored.parquet(path).select("seq"), "seq", "left_anti") if exists(spark, path) else dated
+    new.select(dated.columns).hint("rebalance", "part", "day").write.mode("append").partitionBy("part", "day").parquet(path)
+    return stored.parquet(path).where("part = 'archive'").select("day", *events.columns)

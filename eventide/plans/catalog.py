@@ -5,9 +5,9 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from eventide.plans import app_events, hooks, json_jobs, line_inputs, streams, text_inputs, traffic, users
+from eventide.plans import app_events, devices, hooks, json_jobs, line_inputs, orders, streams, text_inputs, traffic, users
 
-_MODULES = [app_events, json_jobs, line_inputs, text_inputs, traffic, users, streams, hooks]
+_MODULES = [app_events, json_jobs, line_inputs, text_inputs, traffic, users, devices, orders, streams, hooks]
 _HELPERS = {"app_events", "locations", "parsed_events", "text_lines", "topic_values", "users", "topic_tokens", "kv_sink"}
 
 

@@ -22,6 +22,11 @@ TABLES = [
     "number_lines",
     "pair_lines",
     "timed_lines",
+    "app_launches",
+    "lineitem",
+    "supplier",
+    "nation",
+    "region",
 ]
 
 

@@ -1,6 +1,6 @@
 """Query name -> function, for tests that check every query the same way."""
 
-from eventide.plans import app_events, json_jobs, line_inputs, streams, text_inputs, traffic, users
+from eventide.plans import app_events, devices, json_jobs, line_inputs, orders, streams, text_inputs, traffic, users
 
 QUERY_FUNCTIONS = {
     "product_window_counts": app_events.product_window_counts,
@@ -76,4 +76,12 @@ QUERY_FUNCTIONS = {
     "running_total_stream": streams.running_total_stream,
     "count_window_sliding_stream": streams.count_window_sliding_stream,
     "block_average_stream": streams.block_average_stream,
+    "active_devices_rolling": devices.active_devices_rolling,
+    "device_retention_by_channel": devices.device_retention_by_channel,
+    "broadcast_enrich": orders.broadcast_enrich,
+    "channel_new_devices_daily": app_events.channel_new_devices_daily,
+    "purchase_attribution_job": app_events.purchase_attribution_job,
+    "products_viewed_together": app_events.products_viewed_together,
+    "top_products_correction_job": app_events.top_products_correction_job,
+    "event_archive_job": app_events.event_archive_job,
 }
