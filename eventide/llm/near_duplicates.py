@@ -9,6 +9,10 @@ A long inverted list would give a pair for each two of its documents. Instead, e
 document is compared with the list's most central ones: those whose own values are
 the most widely shared, such as the text that a group of edited copies comes from.
 So the number of comparisons grows with the number of documents, not its square.
+
+A passage that many documents share fills their lists, and would hide similar documents
+among them. So documents in long lists also enter lists of several neighbouring values
+of their sketch, which hardly any but similar documents have in common.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ SKETCH = 64
 LISTED = 16
 # Documents of each list that all others are compared with.
 CENTRAL = 3
+# How many neighbouring values make up the keys of further lists for crowded documents.
+RUNS = (3, 6)
 # Pairs that miss the wanted similarity by up to this much get a second choice.
 NEAR_MISS_PERCENT = 15
 
@@ -85,14 +91,24 @@ def shingle_sets(documents: DataFrame, words: int = SHINGLE_WORDS, keep: int | N
     )
 
 
-def candidate_pairs(sets: DataFrame, listed: int = LISTED, central: int = CENTRAL) -> DataFrame:
-    """Pairs (``a`` < ``b``) of nodes that share one of their smallest hashes, where one of
-    the two is among the most central nodes of that hash's inverted list."""
-    lists = sets.select("node", F.explode(F.slice("hashes", 1, listed)).alias("hash"))
+def _shared_lists(lists: DataFrame) -> DataFrame:
+    """Inverted lists of more than one node, with their length, as a written table."""
     lengths = lists.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1")
-    shared = materialize(lists.join(lengths, "hash"))
+    return materialize(lists.join(lengths, "hash"))
+
+
+def candidate_pairs(sets: DataFrame, listed: int = LISTED, central: int = CENTRAL) -> DataFrame:
+    """Pairs (``a`` < ``b``) of nodes that share one of their smallest hashes, or a run of
+    them, where one of the two is among the most central nodes of that inverted list."""
+    single = _shared_lists(sets.select("node", F.explode(F.slice("hashes", 1, listed)).alias("hash")))
     # In shorter lists every pair has a central node anyway, whichever are chosen.
-    crowded = shared.where(F.col("length") > central + 1).select("node").distinct()
+    crowded = materialize(single.where(F.col("length") > central + 1).select("node").distinct())
+    runs = [
+        F.when(F.size("hashes") >= first + run, F.xxhash64(F.slice("hashes", first + 1, run)))
+        for run in RUNS for first in range(listed - run + 1)
+    ]
+    several = sets.join(crowded, "node").select("node", F.explode(F.array_compact(F.array(*runs))).alias("hash"))
+    shared = single.union(_shared_lists(several))
     retained = materialize(sets.join(crowded, "node").select("node", F.explode("hashes").alias("hash")))
     common = retained.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1")
     centrality = retained.join(common, "hash").groupBy("node").agg(F.sum(F.log("length")).alias("centrality"))
