@@ -11,8 +11,8 @@ the most widely shared, such as the text that a group of edited copies comes fro
 So the number of comparisons grows with the number of documents, not its square.
 
 A passage that many documents share fills their lists, and would hide similar documents
-among them. So documents in long lists also enter lists of several neighbouring values
-of their sketch, which hardly any but similar documents have in common.
+among them. So documents in long lists enter the lists of their whole sketch, which also
+holds what sets them apart from the rest.
 """
 
 from __future__ import annotations
@@ -33,13 +33,11 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 # Smallest hashes kept of each document, to estimate similarities.
 SKETCH = 64
-# How many of them have inverted lists. Two documents with a similarity of 0.75 share
+# How many of them have inverted lists; all have for documents in long lists. Two documents with a similarity of 0.75 share
 # none of their 16 smallest hashes with a probability of at most 0.25 ** 16.
 LISTED = 16
 # Documents of each list that all others are compared with.
 CENTRAL = 3
-# How many neighbouring values make up the keys of further lists for crowded documents.
-RUNS = (3, 6)
 # Pairs that miss the wanted similarity by up to this much get a second choice.
 NEAR_MISS_PERCENT = 15
 
@@ -91,31 +89,22 @@ def shingle_sets(documents: DataFrame, words: int = SHINGLE_WORDS, keep: int | N
     )
 
 
-def _shared_lists(lists: DataFrame) -> DataFrame:
-    """Inverted lists of more than one node, with their length, as a written table."""
-    lengths = lists.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1")
-    return materialize(lists.join(lengths, "hash"))
-
-
 def candidate_pairs(sets: DataFrame, listed: int = LISTED, central: int = CENTRAL) -> DataFrame:
-    """Pairs (``a`` < ``b``) of nodes that share one of their smallest hashes, or a run of
-    them, where one of the two is among the most central nodes of that inverted list."""
-    single = _shared_lists(sets.select("node", F.explode(F.slice("hashes", 1, listed)).alias("hash")))
+    """Pairs (``a`` < ``b``) of nodes that share one of their smallest hashes, where one of
+    the two is among the most central nodes of that hash's inverted list."""
+    smallest = sets.select("node", F.explode(F.slice("hashes", 1, listed)).alias("hash"))
     # In shorter lists every pair has a central node anyway, whichever are chosen.
-    crowded = materialize(single.where(F.col("length") > central + 1).select("node").distinct())
-    runs = [
-        F.when(F.size("hashes") >= first + run, F.xxhash64(F.slice("hashes", first + 1, run)))
-        for run in RUNS for first in range(listed - run + 1)
-    ]
-    several = sets.join(crowded, "node").select("node", F.explode(F.array_compact(F.array(*runs))).alias("hash"))
-    shared = single.union(_shared_lists(several))
-    retained = materialize(sets.join(crowded, "node").select("node", F.explode("hashes").alias("hash")))
-    common = retained.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1")
-    centrality = retained.join(common, "hash").groupBy("node").agg(F.sum(F.log("length")).alias("centrality"))
-    order = Window.partitionBy("hash").orderBy(F.desc_nulls_last("centrality"), "node")
+    long = smallest.groupBy("hash").agg(F.count("*").alias("length")).where(F.col("length") > central + 1)
+    crowded = materialize(smallest.join(long, "hash").select("node").distinct().withColumn("crowded", F.lit(True)))
+    values = F.when(F.col("crowded"), F.col("hashes")).otherwise(F.slice("hashes", 1, listed))
+    lists = materialize(sets.join(crowded, "node", "left").select("node", F.explode(values).alias("hash")))
+    lengths = lists.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1")
+    shared = materialize(lists.join(lengths, "hash"))
+    centrality = shared.groupBy("node").agg(F.sum(F.log("length")).alias("centrality"))
+    order = Window.partitionBy("hash").orderBy(F.desc("centrality"), "node")
     # Written first, so that the join below can split a long list among tasks.
     pivots = materialize(
-        shared.join(centrality, "node", "left")
+        shared.join(centrality, "node")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= central)
         .select("hash", F.col("node").alias("pivot"))
