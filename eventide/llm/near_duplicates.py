@@ -1,23 +1,24 @@
-"""Near-duplicate documents from bottom-k sketches of their word shingles.
+"""Near-duplicate documents from sketches and rare shingles.
 
 One hash function orders all shingles; a document's sketch is its ``SKETCH``
-smallest ones. Inverted lists of the retained values bring similar documents
+smallest ones. Inverted lists of the smallest values bring similar documents
 together, sketches of two documents' union estimate their similarity, and the full
 shingle sets confirm every link.
 
 A long inverted list would give a pair for each two of its documents. Instead, each
-document is compared with the list's most central ones: those whose own values are
-the most widely shared, such as the text that a group of edited copies comes from.
-So the number of comparisons grows with the number of documents, not its square.
+document is first compared with the list's most central ones: those whose own values are
+the most widely shared, such as the text that a group of edited copies comes from. That
+joins most of a large group with few comparisons.
 
-A passage that many documents share fills their lists, and would hide similar documents
-among them. So documents in long lists enter the lists of their whole sketch, which also
-holds what sets them apart from the rest.
+What it leaves apart in long lists is then compared without exception: two similar sets
+always share one of their rarest shingles (see :func:`rarest`), and all documents that
+do, and are not in one group yet, meet in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,18 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 # Smallest hashes kept of each document, to estimate similarities.
 SKETCH = 64
-# How many of them have inverted lists; all have for documents in long lists. Two documents with a similarity of 0.75 share
+# How many of them have inverted lists. Two documents with a similarity of 0.75 share
 # none of their 16 smallest hashes with a probability of at most 0.25 ** 16.
 LISTED = 16
-# Documents of each list that all others are compared with.
+# Documents of each list that all others are compared with first.
 CENTRAL = 3
-# Pairs that miss the wanted similarity by up to this much get a second choice.
-NEAR_MISS_PERCENT = 15
+# Documents whose shingles tell which ones are common, and how many of these are kept.
+SAMPLE_DOCUMENTS = 2000
+MOST_COMMON = 200_000
+# Shingles that a block of documents has on average at most.
+BLOCK_SHINGLES = 1 << 17
+# Shingles that are compared at once within a block.
+COLUMNS = 4096
 
 _SIGN = np.uint64(1 << 63)
 _SET_KEY = ["n_shingles", "sum_a", "sum_b"]
@@ -54,8 +60,8 @@ def _sets(texts: pa.Array, words: int):
             yield np.unique(shingles[at[i] : at[i + 1]])
 
 
-def _described(texts: pa.Array, words: int, keep: int | None) -> list[pa.Array]:
-    """Size, two checksums and the ``keep`` smallest hashes (or all) of each text's set.
+def _described(texts: pa.Array, words: int, chosen: Callable[[np.ndarray], np.ndarray]) -> list[pa.Array]:
+    """Size, two checksums and the ``chosen`` hashes of each text's set.
 
     Hashes become signed integers of the same order.
     """
@@ -63,7 +69,7 @@ def _described(texts: pa.Array, words: int, keep: int | None) -> list[pa.Array]:
     for found in _sets(texts, words):
         sizes.append(len(found))
         sums.append((found.sum(dtype=np.uint64), mix64(found ^ _SIGN).sum(dtype=np.uint64)))
-        kept.append((found[:keep] ^ _SIGN).view(np.int64))
+        kept.append((chosen(found) ^ _SIGN).view(np.int64))
     checks = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
     offsets = np.concatenate(([0], np.cumsum([len(k) for k in kept]))).astype(np.int32)
     values = np.concatenate(kept) if kept else np.zeros(0, dtype=np.int64)
@@ -73,15 +79,17 @@ def _described(texts: pa.Array, words: int, keep: int | None) -> list[pa.Array]:
     ]
 
 
-def shingle_sets(documents: DataFrame, words: int = SHINGLE_WORDS, keep: int | None = None) -> DataFrame:
+def shingle_sets(
+    documents: DataFrame, words: int = SHINGLE_WORDS, chosen: Callable[[np.ndarray], np.ndarray] = lambda found: found
+) -> DataFrame:
     """For columns ``id`` and ``text``: the set's size and checksums, equal only for
-    equal sets, and its ``keep`` smallest hashes in ascending order (all by default)."""
+    equal sets, and those of its hashes that ``chosen`` picks from them all in ascending order."""
     kind = documents.schema["id"].dataType.simpleString()
 
     def describe(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *_described(batch.column("text"), words, keep)], names=["id", *_SET_KEY, "hashes"]
+                [batch.column("id"), *_described(batch.column("text"), words, chosen)], names=["id", *_SET_KEY, "hashes"]
             )
 
     return documents.select("id", "text").mapInArrow(
@@ -89,28 +97,38 @@ def shingle_sets(documents: DataFrame, words: int = SHINGLE_WORDS, keep: int | N
     )
 
 
-def candidate_pairs(sets: DataFrame, listed: int = LISTED, central: int = CENTRAL) -> DataFrame:
-    """Pairs (``a`` < ``b``) of nodes that share one of their smallest hashes, where one of
-    the two is among the most central nodes of that hash's inverted list."""
-    smallest = sets.select("node", F.explode(F.slice("hashes", 1, listed)).alias("hash"))
-    # In shorter lists every pair has a central node anyway, whichever are chosen.
-    long = smallest.groupBy("hash").agg(F.count("*").alias("length")).where(F.col("length") > central + 1)
-    crowded = materialize(smallest.join(long, "hash").select("node").distinct().withColumn("crowded", F.lit(True)))
-    values = F.when(F.col("crowded"), F.col("hashes")).otherwise(F.slice("hashes", 1, listed))
-    lists = materialize(sets.join(crowded, "node", "left").select("node", F.explode(values).alias("hash")))
-    lengths = lists.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1")
-    shared = materialize(lists.join(lengths, "hash"))
-    centrality = shared.groupBy("node").agg(F.sum(F.log("length")).alias("centrality"))
+def _sets_of(nodes: DataFrame, texts: DataFrame, words: int, chosen: Callable[[np.ndarray], np.ndarray] = lambda found: found) -> DataFrame:
+    """The ``chosen`` hashes of each node, computed from the text of its first document."""
+    needed = nodes.select("node", F.col("first_id").alias("id"), *_SET_KEY)
+    ids = sized_lookup(needed.select("id").distinct())
+    return materialize(
+        shingle_sets(texts.join(ids, "id", "left_semi"), words, chosen)
+        .join(sized_lookup(needed), ["id", *_SET_KEY])
+        .groupBy("node", "n_shingles")
+        .agg(F.any_value("hashes").alias("hashes"))
+    )
+
+
+def inverted_lists(sets: DataFrame, listed: int = LISTED) -> DataFrame:
+    """Nodes by each of their smallest hashes, with the ``length`` of the hash's list, from 2."""
+    smallest = materialize(sets.select("node", F.explode(F.slice("hashes", 1, listed)).alias("hash")))
+    return materialize(smallest.join(smallest.groupBy("hash").agg(F.count("*").alias("length")).where("length > 1"), "hash"))
+
+
+def candidate_pairs(lists: DataFrame, central: int = CENTRAL) -> DataFrame:
+    """Pairs (``a`` < ``b``) of nodes in one list, where one of the two is among the list's
+    most central nodes. In lists of up to ``central`` + 1 nodes these are all pairs."""
+    centrality = lists.groupBy("node").agg(F.sum(F.log("length")).alias("centrality"))
     order = Window.partitionBy("hash").orderBy(F.desc("centrality"), "node")
     # Written first, so that the join below can split a long list among tasks.
     pivots = materialize(
-        shared.join(centrality, "node")
+        lists.join(centrality, "node")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= central)
         .select("hash", F.col("node").alias("pivot"))
     )
     return (
-        shared.join(pivots, "hash")
+        lists.join(pivots, "hash")
         .where("node <> pivot")
         .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
         .distinct()
@@ -127,58 +145,140 @@ def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
+def _least_share(percent: int, sketch: int = SKETCH) -> float:
+    """What similar sets share of their union's sketch at least, but for 4.5 standard deviations."""
+    wanted = percent / 100
+    return wanted - 4.5 * math.sqrt(wanted * (1 - wanted) / sketch)
+
+
 def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT, sketch: int = SKETCH) -> DataFrame:
     """Keep pairs whose similarity, estimated on the sketch of their union, is not far
     (4.5 standard deviations) below the wanted one, and whose sizes allow it."""
-    wanted = percent / 100
-    least = wanted - 4.5 * math.sqrt(wanted * (1 - wanted) / sketch)
     union = F.slice(F.array_sort(F.array_union("hashes_a", "hashes_b")), 1, sketch)
     common = F.size(F.array_intersect(F.array_intersect("hashes_a", "hashes_b"), union))
     return (
         _with_both(pairs, sets)
         .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        .where(common >= least * F.size(union))
+        .where(common >= _least_share(percent, sketch) * F.size(union))
         .select("a", "b")
     )
 
 
-def compared_pairs(pairs: DataFrame, full: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Compare the full sets of each pair: ``linked`` tells whether 100 * intersection >=
-    percent * union. ``apart`` counts the hashes that only one of the two has;
-    ``differing`` holds the smallest few of them for linked pairs, and all of them for
-    pairs that just miss."""
-    union = F.col("size_a") + F.col("size_b") - F.col("common")
-    only_one = F.array_union(F.array_except("hashes_a", "hashes_b"), F.array_except("hashes_b", "hashes_a"))
-    return (
-        _with_both(pairs, full)
-        .withColumn("common", F.size(F.array_intersect("hashes_a", "hashes_b")))
-        .withColumn("linked", 100 * F.col("common") >= percent * union)
-        .where(F.col("linked") | (100 * F.col("common") >= (percent - NEAR_MISS_PERCENT) * union))
-        .withColumn("apart", union - F.col("common"))
-        .withColumn("differing", F.when(F.col("linked"), F.slice(F.array_sort(only_one), 1, 4)).otherwise(only_one))
-        .select("a", "b", "linked", "apart", "differing")
-    )
+def linked_pairs(pairs: DataFrame, full: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Keep pairs whose full sets have 100 * intersection >= percent * union."""
+    common = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    return _with_both(pairs, full).where(100 * common >= percent * (F.col("size_a") + F.col("size_b") - common)).select("a", "b")
 
 
-def second_choices(compared: DataFrame) -> DataFrame:
-    """New pairs for documents that just miss a central one.
+def rarest(common: np.ndarray, counts: np.ndarray, percent: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Choose so many of a set's rarest hashes that two similar sets share one of them.
 
-    Say x misses the central document p, but is linked with y. Then x and y must
-    differ from p in the same place: were their differences from p disjoint, x would
-    be at least as similar to p as to y. So x is compared, for each hash in which it
-    differs from p, with the document closest to p among those that differ in it too.
+    Similar sets have at least ``percent`` of either one's hashes in common. So if all
+    hashes are in one order, the first of those in common comes, in both sets, before or
+    right after the hashes that may be missing in the other. The order is by ``counts``
+    of the ``common`` hashes (ascending), 0 for others; it decides only how many
+    dissimilar sets meet, not which similar ones do.
     """
-    both = compared.select(F.col("a").alias("p"), F.col("b").alias("x"), "linked", "apart", "differing").union(
-        compared.select("b", "a", "linked", "apart", "differing")
+
+    def chosen(found: np.ndarray) -> np.ndarray:
+        seen = np.zeros(len(found), dtype=np.int64)
+        if len(common):
+            at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+            seen = np.where(common[at] == found, counts[at], 0)
+        return found[np.argsort(seen, kind="stable")[: len(found) - -(-percent * len(found) // 100) + 1]]
+
+    return chosen
+
+
+def _common_hashes(nodes: DataFrame, texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that several of a sample of nodes have, ascending, and how many have them."""
+    sample = _sets_of(materialize(nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_DOCUMENTS)), texts, words)
+    counted = sample.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    found = counted.orderBy(F.desc("n"), "hash").limit(MOST_COMMON).orderBy("hash").toArrow()
+    return found["hash"].to_numpy().view(np.uint64) ^ _SIGN, found["n"].to_numpy()
+
+
+def shared_hashes(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """How many of their ``hashes`` each row on the left and each on the right share."""
+    lists = [side["hashes"].combine_chunks() for side in (left, right)]
+    sets = [np.asarray(x.flatten()) for x in lists]
+    rows = [np.repeat(np.arange(len(x)), np.asarray(x.value_lengths())) for x in lists]
+    shared = np.intersect1d(*(np.unique(s) for s in sets), assume_unique=True)
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, len(shared), COLUMNS):
+        some = shared[first : first + COLUMNS]
+        held = []
+        for hashes, row, side in zip(sets, rows, (left, right), strict=True):
+            at = np.minimum(np.searchsorted(some, hashes), len(some) - 1)
+            has = some[at] == hashes
+            held.append(np.zeros((len(side), len(some)), dtype=np.float32))
+            held[-1][row[has], at[has]] = 1
+        common += held[0] @ held[1].T
+    return common.astype(np.int64)
+
+
+def _sides(table: pa.Table) -> list[pa.Table]:
+    """The rows of block ``a`` and those of block ``b``, which may be the same."""
+    return [table.filter(pa.array(table["block"].to_numpy() == table[side].to_numpy())) for side in ("a", "b")]
+
+
+def _likely(table: pa.Table, percent: int) -> pa.Table:
+    """Rows whose sketch allows a similar set in another group on the other side."""
+    left, right = _sides(table)
+    common = shared_hashes(left, right)
+    sizes, others = left["n_shingles"].to_numpy()[:, None], right["n_shingles"].to_numpy()
+    union = np.minimum(np.minimum(sizes, SKETCH) + np.minimum(others, SKETCH) - common, SKETCH)
+    likely = (common >= _least_share(percent) * union) & (left["group"].to_numpy()[:, None] != right["group"].to_numpy())
+    likely &= 100 * np.minimum(sizes, others) >= percent * np.maximum(sizes, others)
+    kept = [left.filter(pa.array(likely.any(axis=1)))]
+    if table["a"][0] != table["b"][0]:
+        kept.append(right.filter(pa.array(likely.any(axis=0))))
+    return pa.concat_tables(kept).select(["node", "group", "block", "a", "b"])
+
+
+def _links(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs of different groups with a similar set on either side."""
+    left, right = _sides(table)
+    common = shared_hashes(left, right)
+    union = left["n_shingles"].to_numpy()[:, None] + right["n_shingles"].to_numpy() - common
+    a, b = np.nonzero(100 * common >= percent * union)
+    found = np.sort(np.stack([left["group"].to_numpy()[a], right["group"].to_numpy()[b]], axis=1), axis=1)
+    found = np.unique(found[found[:, 0] != found[:, 1]], axis=0)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def links_between_groups(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of values of ``group`` that similar nodes link, found by comparing
+    all nodes of different groups that share one of their rarest hashes."""
+    rare = _sets_of(nodes, texts, words, rarest(*_common_hashes(nodes, texts, words), percent))
+    entries = rare.join(nodes.select("node", "group"), "node").select("node", "group", F.explode("hashes").alias("hash"))
+    mixed = entries.groupBy("hash").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    entries = materialize(entries.join(sized_lookup(mixed.select("hash")), "hash"))
+    # Edited copies mostly have the same smallest hash, so few blocks hold most of a group.
+    members = materialize(nodes.join(entries.select("node").distinct(), "node").withColumn("smallest", F.col("hashes")[0]))
+    parts = members.groupBy("smallest").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    blocks = materialize(
+        members.join(parts, "smallest")
+        .select("node", "n_shingles", F.xxhash64("smallest", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
     )
-    each = both.select("p", "x", "linked", "apart", F.explode("differing").alias("hash"))
-    closest = each.where("linked").groupBy("p", "hash").agg(F.min(F.struct("apart", "x"))["x"].alias("y"))
-    return (
-        each.where("not linked").join(closest, ["p", "hash"]).where("x <> y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    entries = materialize(entries.join(blocks, "node"))
+    there = entries.groupBy("hash", F.col("block").alias("other")).agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+    )
+    meeting = materialize(
+        entries.join(there, "hash")
+        .where((F.col("low") != F.col("group")) | (F.col("high") != F.col("group")))
+        .where((100 * F.col("most") >= percent * F.col("n_shingles")) & (100 * F.col("n_shingles") >= percent * F.col("least")))
+        .select("node", "group", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
         .distinct()
-        .join(compared.select("a", "b"), ["a", "b"], "left_anti")
     )
+    likely = materialize(
+        meeting.join(nodes.select("node", "n_shingles", "hashes"), "node")
+        .groupBy("a", "b")
+        .applyInArrow(lambda table: _likely(table, percent), "node long, group long, block long, a long, b long")
+    )
+    full = _sets_of(materialize(nodes.join(likely.select("node").distinct(), "node")), texts, words)
+    return likely.join(full, "node").groupBy("a", "b").applyInArrow(lambda table: _links(table, percent), "a long, b long")
 
 
 def near_duplicate_groups(
@@ -197,27 +297,24 @@ def near_duplicate_groups(
     component is null. Equal sets form one node of the graph, so copies cost nothing.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = materialize(shingle_sets(texts, words, SKETCH))
+    sketches = materialize(shingle_sets(texts, words, lambda found: found[:SKETCH]))
     nodes = materialize(
         sketches.where("n_shingles > 0 and id is not null")
         .groupBy(*_SET_KEY)
         .agg(F.min("id").alias("first_id"), F.any_value("hashes").alias("hashes"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    pairs = materialize(likely_pairs(candidate_pairs(nodes), nodes, percent))
+    lists = inverted_lists(nodes)
+    pairs = materialize(likely_pairs(candidate_pairs(lists), nodes, percent))
     paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = materialize(nodes.join(paired, "node").select("node", F.col("first_id").alias("id"), *_SET_KEY))
-    ids = sized_lookup(needed.select("id").distinct())
-    full = materialize(
-        shingle_sets(texts.join(ids, "id", "left_semi"), words)
-        .join(needed, ["id", *_SET_KEY])
-        .groupBy("node", "n_shingles")
-        .agg(F.any_value("hashes").alias("hashes"))
+    full = _sets_of(materialize(nodes.join(paired, "node").drop("hashes")), texts, words)
+    roots = connected_components(linked_pairs(pairs, full, percent))
+    groups = materialize(nodes.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root"))
+    crowded = lists.where(F.col("length") > CENTRAL + 1).select("node").distinct()
+    merged = connected_components(links_between_groups(materialize(groups.join(crowded, "node")), texts, words, percent))
+    grouped = groups.join(merged.withColumnRenamed("node", "group"), "group", "left").select(
+        "node", "first_id", F.coalesce("root", "group").alias("root")
     )
-    compared = materialize(compared_pairs(pairs, full, percent))
-    more = compared_pairs(second_choices(compared), full, percent)
-    roots = connected_components(compared.union(more).where("linked"))
-    grouped = roots.join(nodes.select("node", "first_id"), "node")
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("smallest"))
     linked = grouped.join(smallest, "root").select("node", "smallest")
     found = nodes.join(linked, "node", "left").select(*_SET_KEY, F.coalesce("smallest", "first_id").alias("component"))
