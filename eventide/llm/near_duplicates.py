@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 from pyspark.sql.window import Window
 
 from eventide.llm.components import connected_components
@@ -84,7 +85,9 @@ def shingle_sets(
 ) -> DataFrame:
     """For columns ``id`` and ``text``: the set's size and checksums, equal only for
     equal sets, and those of its hashes that ``chosen`` picks from them all in ascending order."""
-    kind = documents.schema["id"].dataType.simpleString()
+    schema = StructType().add("id", documents.schema["id"].dataType)
+    for name in _SET_KEY:
+        schema = schema.add(name, LongType())
 
     def describe(batches):
         for batch in batches:
@@ -92,9 +95,7 @@ def shingle_sets(
                 [batch.column("id"), *_described(batch.column("text"), words, chosen)], names=["id", *_SET_KEY, "hashes"]
             )
 
-    return documents.select("id", "text").mapInArrow(
-        describe, f"id {kind}, n_shingles long, sum_a long, sum_b long, hashes array<long>"
-    )
+    return documents.select("id", "text").mapInArrow(describe, schema.add("hashes", ArrayType(LongType())))
 
 
 def _sets_of(nodes: DataFrame, texts: DataFrame, words: int, chosen: Callable[[np.ndarray], np.ndarray] = lambda found: found) -> DataFrame:
@@ -289,7 +290,8 @@ def near_duplicate_groups(
     percent: int = SIMILAR_PERCENT,
 ) -> DataFrame:
     """One row per document: ``id``, ``n_shingles``, ``component_id`` (the smallest id that
-    links lead to) and the checksums of its set.
+    links lead to), the checksums of its set, and ``stays``, which is false for all but one
+    id and set of each group.
 
     Words are split at ASCII white space, with A-Z lower-cased. A document with
     fewer than ``words`` words has them all as its one shingle; one without words
@@ -315,19 +317,37 @@ def near_duplicate_groups(
     grouped = groups.join(merged.withColumnRenamed("node", "group"), "group", "left").select(
         "node", "first_id", F.coalesce("root", "group").alias("root")
     )
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("smallest"))
+    smallest = grouped.groupBy("root").agg(F.min(F.struct("first_id", "node")).alias("smallest"))
     linked = grouped.join(smallest, "root").select("node", "smallest")
-    found = nodes.join(linked, "node", "left").select(*_SET_KEY, F.coalesce("smallest", "first_id").alias("component"))
+    found = nodes.join(linked, "node").select(
+        *_SET_KEY, F.col("smallest.first_id").alias("component"), (F.col("smallest.node") == F.col("node")).alias("first")
+    )
     return sketches.drop("hashes").join(found, _SET_KEY, "left").select(
-        "id", *_SET_KEY, F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")
+        "id", *_SET_KEY, F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
+        F.coalesce(F.col("first") & (F.col("id") == F.col("component")), F.lit(True)).alias("stays"),
     )
 
 
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop all but one document of each near-duplicate group, the one with the smallest id.
 
-    Columns stay as they are. Documents without words, or with a null id, all stay.
+    Columns stay as they are. Documents without words, or with a null id, all stay. Rows
+    that share an id are told apart by their texts: of repeated rows one stays at most, and
+    a text of its own stays whatever other texts have its id.
     """
-    groups = near_duplicate_groups(documents, id_col, text_col)
-    dropped = groups.where("id <> component_id").select(F.col("id").alias(id_col)).distinct()
-    return documents.join(sized_lookup(dropped), id_col, "left_anti").select(*documents.columns)
+    groups = near_duplicate_groups(documents, id_col, text_col).where("id is not null")
+    ids = materialize(groups.groupBy("id", *_SET_KEY).agg(F.first("stays").alias("stays"), F.count("*").alias("n")))
+    each = ids.groupBy("id").agg(F.sum("n").alias("n"), F.every("stays").alias("stays"))
+    special = materialize(each.where("n > 1 or not stays"))
+    alone = documents.join(sized_lookup(special.select(F.col("id").alias(id_col))), id_col, "left_anti").select(*documents.columns)
+    repeated = sized_lookup(special.where("n > 1").select(F.col("id").alias(id_col)))
+    rows = documents.join(repeated, id_col, "left_semi").select(F.struct(*documents.columns).alias("id"), F.col(text_col).alias("text"))
+    described = materialize(shingle_sets(rows, chosen=lambda found: found[:0]).select(F.col("id").alias("row"), *_SET_KEY))
+    staying = ids.where("stays and n_shingles > 0").select("id", *_SET_KEY)
+    one_of_each = (
+        described.withColumn("id", F.col("row")[id_col])
+        .join(sized_lookup(staying), ["id", *_SET_KEY], "left_semi")
+        .groupBy("id", *_SET_KEY)
+        .agg(F.first("row").alias("row"))
+    )
+    return alone.union(described.where("n_shingles = 0").select("row.*")).union(one_of_each.select("row.*"))
