@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventide.llm import (
     bit_sliced_search,
     html_text,
+    lexical_search,
     near_duplicates,
     packing,
     quality,
@@ -18,6 +19,7 @@ from eventide.llm import (
     token_files,
     toxicity,
     tree_search,
+    web_archive,
 )
 from eventide.llm.labelled import held_out
 from eventide.llm.token_counts import estimated_tokens
@@ -99,3 +101,19 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, data_dir, "embeddings")
     found = bit_sliced_search.top_inner_products(table, table.where("vec_id % 50 = 0"))
     return found.withColumnRenamed("id", "vec_id")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, look their URLs up in the capture index and read
+    back how each page was stored."""
+    pages, path = read_table(spark, data_dir, "pages"), new_run_dir(spark, "web_archive")
+    web_archive.write_archive(pages, path)
+    records = web_archive.read_records(path, web_archive.look_up(spark, path, pages.select("url")), payloads=False)
+    return records.select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
+    )
