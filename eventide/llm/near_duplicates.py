@@ -12,7 +12,8 @@ joins most of a large group with few comparisons.
 
 What it leaves apart in long lists is then compared without exception: two similar sets
 always share one of their rarest shingles (see :func:`rarest`), and all documents that
-do, and are not in one group yet, meet in blocks of bounded size.
+do, and are not in one group yet, meet in blocks of bounded size. Documents that share
+many of these lie in the same blocks, and blocks of one large group never meet.
 """
 
 from __future__ import annotations
@@ -40,11 +41,15 @@ SKETCH = 64
 LISTED = 16
 # Documents of each list that all others are compared with first.
 CENTRAL = 3
-# Documents whose shingles tell which ones are common, and how many of these are kept.
-SAMPLE_DOCUMENTS = 2000
-MOST_COMMON = 200_000
-# Shingles that a block of documents has on average at most.
-BLOCK_SHINGLES = 1 << 17
+# One in so many documents is looked at to tell which shingles are common, so others have
+# short lists at any table size. At most MOST_COMMON are kept.
+SAMPLED = 16
+MOST_COMMON = 1_000_000
+# Documents of a block at most, and shingles that it has about. Groups of more than
+# OWN_BLOCKS documents have blocks of their own.
+BLOCK_DOCUMENTS = 2048
+BLOCK_SHINGLES = 1 << 20
+OWN_BLOCKS = 256
 # Shingles that are compared at once within a block.
 COLUMNS = 4096
 
@@ -178,7 +183,7 @@ def rarest(common: np.ndarray, counts: np.ndarray, percent: int) -> Callable[[np
     hashes are in one order, the first of those in common comes, in both sets, before or
     right after the hashes that may be missing in the other. The order is by ``counts``
     of the ``common`` hashes (ascending), 0 for others; it decides only how many
-    dissimilar sets meet, not which similar ones do.
+    dissimilar sets meet, not which similar ones do. The chosen hashes are in that order.
     """
 
     def chosen(found: np.ndarray) -> np.ndarray:
@@ -192,10 +197,10 @@ def rarest(common: np.ndarray, counts: np.ndarray, percent: int) -> Callable[[np
 
 
 def _common_hashes(nodes: DataFrame, texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes that several of a sample of nodes have, ascending, and how many have them."""
-    sample = _sets_of(materialize(nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_DOCUMENTS)), texts, words)
+    """Hashes that several of a share of the nodes have, ascending, and how many have them."""
+    sample = _sets_of(materialize(nodes.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLED)) == 0)), texts, words)
     counted = sample.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    found = counted.orderBy(F.desc("n"), "hash").limit(MOST_COMMON).orderBy("hash").toArrow()
+    found = materialize(counted.orderBy(F.desc("n"), "hash").limit(MOST_COMMON)).orderBy("hash").toArrow()
     return found["hash"].to_numpy().view(np.uint64) ^ _SIGN, found["n"].to_numpy()
 
 
@@ -248,31 +253,73 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def links_between_groups(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of values of ``group`` that similar nodes link, found by comparing
-    all nodes of different groups that share one of their rarest hashes."""
+def rare_entries(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Inverted lists of the nodes' rarest hashes, where they hold nodes of several groups.
+
+    Of two similar sets, the larger one has one of its chosen hashes among the ``first``
+    ones of the smaller, which shares still more of its own. So sets that have only a
+    common beginning or template don't meet, however many there are.
+    """
     rare = _sets_of(nodes, texts, words, rarest(*_common_hashes(nodes, texts, words), percent))
-    entries = rare.join(nodes.select("node", "group"), "node").select("node", "group", F.explode("hashes").alias("hash"))
-    mixed = entries.groupBy("hash").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    entries = materialize(entries.join(sized_lookup(mixed.select("hash")), "hash"))
-    # Edited copies mostly have the same smallest hash, so few blocks hold most of a group.
-    members = materialize(nodes.join(entries.select("node").distinct(), "node").withColumn("smallest", F.col("hashes")[0]))
-    parts = members.groupBy("smallest").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
-    blocks = materialize(
-        members.join(parts, "smallest")
-        .select("node", "n_shingles", F.xxhash64("smallest", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
+    shared_at_least = F.ceil(2 * percent * F.col("n_shingles") / (100 + percent) - 1e-9)
+    entries = materialize(
+        rare.join(nodes.select("node", "group"), "node")
+        .select("node", "group", "n_shingles", F.posexplode("hashes").alias("place", "hash"))
+        .withColumn("first", F.col("place") <= F.col("n_shingles") - shared_at_least)
+        .drop("place")
     )
-    entries = materialize(entries.join(blocks, "node"))
-    there = entries.groupBy("hash", F.col("block").alias("other")).agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+    lists = entries.groupBy("hash").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.max("first").alias("any_first"), F.count("*").alias("length")
     )
-    meeting = materialize(
-        entries.join(there, "hash")
-        .where((F.col("low") != F.col("group")) | (F.col("high") != F.col("group")))
-        .where((100 * F.col("most") >= percent * F.col("n_shingles")) & (100 * F.col("n_shingles") >= percent * F.col("least")))
-        .select("node", "group", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-        .distinct()
+    return materialize(entries.join(sized_lookup(lists.where("low < high AND any_first").select("hash", "length")), "hash"))
+
+
+def blocks_of(entries: DataFrame) -> DataFrame:
+    """Put each node in a ``block``, together with others that have its longest list."""
+    members = materialize(
+        entries.groupBy("node", "group", "n_shingles").agg(F.max(F.struct("length", "hash")).alias("longest"))
+    )
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > OWN_BLOCKS)
+    homes = materialize(
+        members.join(sized_lookup(sizes), "group", "left")
+        .select("node", "n_shingles", F.xxhash64("longest.hash", F.when(F.col("size").isNotNull(), F.col("group"))).alias("home"))
+    )
+    parts = homes.groupBy("home").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts")
+    )
+    return homes.join(sized_lookup(parts), "home").select(
+        "node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")
     )
+
+
+def meeting_blocks(entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs of blocks (``a`` <= ``b``) in which each node has to be compared: with nodes
+    of other groups in one of its lists whose set sizes allow a link."""
+    found = None
+    for smaller in (False, True):
+        # Larger sets look for smaller ones that have the hash among their first, and these for them.
+        mine, others = (entries.where("first"), entries) if smaller else (entries, entries.where("first"))
+        there = others.groupBy("hash", F.col("block").alias("other")).agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+        )
+        size = F.col("n_shingles")
+        fits = (F.col("most") >= size) & (percent * F.col("least") <= 100 * size) if smaller else (
+            (F.col("least") <= size) & (100 * F.col("most") >= percent * size)
+        )
+        meeting = (
+            mine.join(there, "hash")
+            .where(fits & ((F.col("low") != F.col("group")) | (F.col("high") != F.col("group"))))
+            .select("node", "group", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+        )
+        found = meeting if found is None else found.union(meeting)
+    return materialize(found.distinct())
+
+
+def links_between_groups(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of values of ``group`` that similar nodes link, found by comparing
+    all nodes of different groups that share one of their rarest hashes."""
+    entries = rare_entries(nodes, texts, words, percent)
+    meeting = meeting_blocks(materialize(entries.join(sized_lookup(blocks_of(entries)), "node")), percent)
     likely = materialize(
         meeting.join(nodes.select("node", "n_shingles", "hashes"), "node")
         .groupBy("a", "b")
