@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import launches, tokenize, windows
+from eventide.functions.timeutil import format_ms
+from eventide.operators import launches, ranking, tokenize, windows
 from eventide.operators.enrich import usable_locations
 from eventide.operators.joins import sized_lookup
 from eventide.sources import delimited, topics
@@ -21,20 +22,23 @@ from eventide.sources.json_events import parse_event_lines
 from eventide.sources.tables import read_table, stream_table
 from eventide.storage import new_run_dir
 from eventide.streaming import counts as stream_counts
+from eventide.streaming.changes import LatestRows
 from eventide.streaming.kv import ClientHash, HashTable, as_fields
 from eventide.streaming.ordered import (
     CountWindowState,
     FirstSeenState,
     RunningTotalState,
-    WindowSumState,
-    WindowTopNState,
 )
 from eventide.streaming.sinks import fan_out
-from eventide.streaming.runner import run_with_restarts, start
-from eventide.streaming.snapshot import KeyedSnapshot, read_batches, write_batch_partition
+from eventide.streaming.runner import run_available, run_with_restarts, start
+from eventide.streaming.snapshot import read_batches, write_batch_partition
+from eventide.streaming.state import aggregation_state
+from eventide.streaming.windows import WindowParts
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
 WORD_TOPICS = "wc-input,wc-input-b"
+# Size, slide and watermark delay of the word-sum windows.
+WORD_WINDOWS_MS = (5_000, 5_000, 2_000)
 
 
 def _run_dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
@@ -47,14 +51,14 @@ def _run_dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
 def start_launches_by_os(spark, data_dir, run_dir, interval=None, max_files=None):
     events = stream_table(spark, data_dir, "app_events", max_files)
     rows = launches.startups(events).select("os", "nu")
-    return stream_counts.running_counts(rows, ["os", "nu"], f"{run_dir}/totals", f"{run_dir}/checkpoint", interval=interval)
+    return stream_counts.running_counts(rows, ["os", "nu"], f"{run_dir}/checkpoint", interval)
 
 
 def launches_by_os_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Startup counts by os and nu, maintained by a stream with a checkpoint."""
     run_dir = _run_dir(spark, "launches_by_os", run_dir)
     start_launches_by_os(spark, data_dir, run_dir).awaitTermination()
-    return KeyedSnapshot(f"{run_dir}/totals", ["os", "nu"]).read(spark, "os string, nu int, cnt bigint")
+    return stream_counts.current_counts(spark, f"{run_dir}/checkpoint", "os string, nu int")
 
 
 def start_launches_by_province(spark, data_dir, run_dir, interval=None, max_files=None):
@@ -67,7 +71,7 @@ def start_launches_by_province(spark, data_dir, run_dir, interval=None, max_file
         .select(F.coalesce("geo_province", "province").alias("province"), "nu")
     )
     return stream_counts.running_counts(
-        rows, ["province", "nu"], f"{run_dir}/totals", f"{run_dir}/checkpoint", interval=interval
+        rows, ["province", "nu"], f"{run_dir}/checkpoint", interval
     )
 
 
@@ -75,7 +79,7 @@ def launches_by_province_stream(spark: SparkSession, data_dir: str, run_dir: str
     """Startup counts by resolved province and nu; the location table is static."""
     run_dir = _run_dir(spark, "launches_by_province", run_dir)
     start_launches_by_province(spark, data_dir, run_dir).awaitTermination()
-    return KeyedSnapshot(f"{run_dir}/totals", ["province", "nu"]).read(spark, "province string, nu int, cnt bigint")
+    return stream_counts.current_counts(spark, f"{run_dir}/checkpoint", "province string, nu int")
 
 
 # Word and token counts ----------------------------------------------------
@@ -84,14 +88,14 @@ def launches_by_province_stream(spark: SparkSession, data_dir: str, run_dir: str
 def start_word_count(spark, data_dir, run_dir, interval=None, max_files=None):
     lines = stream_table(spark, data_dir, "text_lines", max_files)
     words = tokenize.normalized_words(lines, "line").select("word")
-    return stream_counts.running_counts(words, ["word"], f"{run_dir}/totals", f"{run_dir}/checkpoint", interval=interval)
+    return stream_counts.running_counts(words, ["word"], f"{run_dir}/checkpoint", interval)
 
 
 def stream_word_count_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running count per normalized word as word lines arrive."""
     run_dir = _run_dir(spark, "word_count", run_dir)
     start_word_count(spark, data_dir, run_dir).awaitTermination()
-    return KeyedSnapshot(f"{run_dir}/totals", ["word"]).read(spark, "word string, cnt bigint")
+    return stream_counts.current_counts(spark, f"{run_dir}/checkpoint", "word string")
 
 
 def topic_tokens(records: DataFrame, topic_list: str = WORD_TOPICS) -> DataFrame:
@@ -100,11 +104,10 @@ def topic_tokens(records: DataFrame, topic_list: str = WORD_TOPICS) -> DataFrame
     return tokenize.raw_tokens(values, F.col("value")).select("token")
 
 
-def start_token_count(spark, data_dir, run_dir, interval="3 seconds", max_files=None, extra_sink=None):
+def start_token_count(spark, data_dir, run_dir, interval="3 seconds", max_files=None, sink=None):
     records = stream_table(spark, data_dir, "topic_records", max_files)
     return stream_counts.running_counts(
-        topic_tokens(records), ["token"], f"{run_dir}/totals", f"{run_dir}/checkpoint",
-        interval=interval, extra_sink=extra_sink,
+        topic_tokens(records), ["token"], f"{run_dir}/checkpoint", interval, sink
     )
 
 
@@ -112,7 +115,7 @@ def topic_token_count_job(spark: SparkSession, data_dir: str, run_dir: str | Non
     """Count per raw token over both word topics, from the earliest record."""
     run_dir = _run_dir(spark, "token_count", run_dir)
     start_token_count(spark, data_dir, run_dir, interval=None).awaitTermination()
-    return KeyedSnapshot(f"{run_dir}/totals", ["token"]).read(spark, "token string, cnt bigint")
+    return stream_counts.current_counts(spark, f"{run_dir}/checkpoint", "token string")
 
 
 def kv_sink(hash_store, print_totals: bool = True):
@@ -138,32 +141,26 @@ def topic_token_count_to_kv_job(
     table = HashTable(f"{run_dir}/hash", "wc")
     store = ClientHash("wc", client_factory) if client_factory else table
     run_with_restarts(
-        lambda: start_token_count(spark, data_dir, run_dir, interval=None, extra_sink=kv_sink(store)).awaitTermination()
-    )
-    return table.read(spark) if store is table else KeyedSnapshot(f"{run_dir}/totals", ["token"]).read(spark).select(
-        F.col("token").alias("field"), F.col("cnt").cast("string").alias("value")
+        lambda: start_token_count(spark, data_dir, run_dir, interval=None, sink=kv_sink(store)).awaitTermination()
     )
+    if store is table:
+        return table.read(spark)
+    return as_fields(stream_counts.current_counts(spark, f"{run_dir}/checkpoint", "token string"), "token", "cnt")
 
 
 # Restartable keyed totals ---------------------------------------------------
 
 
 def start_pair_sum(spark, data_dir, run_dir, interval="5 seconds", max_files=None):
-    """Lowercased ``key,int`` lines summed per key; rejects to the quarantine."""
-    lines = stream_table(spark, data_dir, "pair_lines", max_files)
-    totals = KeyedSnapshot(f"{run_dir}/totals", ["key"])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = delimited.parse_lower_pairs(batch, keep=["line_id"])
-        flagged = parsed.flagged.persist()
-        try:
-            write_batch_partition(parsed.rejects, f"{run_dir}/quarantine", batch_id)
-            sums = parsed.rows.groupBy("key").agg(F.sum(F.col("value").cast("long")).alias("total"))
-            totals.accumulate(sums, batch_id, ["total"])
-        finally:
-            flagged.unpersist()
-
-    return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval)
+    """Lowercased ``key,int`` lines summed per key in Spark's state store. A second query
+    over the same input puts rejected lines into the quarantine. Returns both."""
+    parsed = delimited.parse_lower_pairs(stream_table(spark, data_dir, "pair_lines", max_files), keep=["line_id"])
+    sums = parsed.rows.groupBy("key").agg(F.sum(F.col("value").cast("long")).alias("total"))
+    rejects = parsed.rejects.writeStream.format("parquet").option("path", f"{run_dir}/quarantine")
+    return (
+        start(sums.writeStream.outputMode("update").format("noop"), f"{run_dir}/checkpoint", interval),
+        start(rejects, f"{run_dir}/rejects_checkpoint", interval),
+    )
 
 
 def restartable_pair_sum_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -171,8 +168,13 @@ def restartable_pair_sum_job(spark: SparkSession, data_dir: str, run_dir: str |
     ``run_dir`` reads only new files and keeps adding to the same totals.
     """
     run_dir = _run_dir(spark, "pair_sum", run_dir)
-    run_with_restarts(lambda: start_pair_sum(spark, data_dir, run_dir, interval=None).awaitTermination())
-    return KeyedSnapshot(f"{run_dir}/totals", ["key"]).read(spark, "key string, total bigint")
+
+    def run():
+        for query in start_pair_sum(spark, data_dir, run_dir, interval=None):
+            query.awaitTermination()
+
+    run_with_restarts(run)
+    return aggregation_state(spark, f"{run_dir}/checkpoint", "key string, total long")
 
 
 # Ordered stateful streams ---------------------------------------------------
@@ -193,32 +195,54 @@ def first_seen_flag_stream(spark: SparkSession, data_dir: str, run_dir: str | No
     return read_batches(spark, f"{run_dir}/output", schema).select("seq", "device", "arrival_ts", "nu", "nu1")
 
 
-def start_top_products(spark, data_dir, run_dir, interval=None, max_files=None):
+TOP_KEYS = "event string, category string, product string"
+TOP_LIST = "top array<struct<product: string, cnt: long>>"
+
+
+def _top_lists(totals: DataFrame) -> DataFrame:
+    """The highest totals of each event, category and window as one list."""
+    ordered = F.sort_array(F.collect_list(F.struct((-F.col("total")).alias("order"), "product", F.col("total").alias("cnt"))))
+    lists = totals.groupBy("end", "event", "category").agg(F.slice(ordered, 1, ranking.TOP_N).alias("top"))
+    return lists.withColumn("top", F.transform("top", lambda e: F.struct(e["product"].alias("product"), e["cnt"].alias("cnt"))))
+
+
+def update_top_products(spark, data_dir, run_dir, max_files=None) -> None:
+    """Take in all new events and emit the top list of each window that they closed, once."""
+    windows_ms = (ranking.FIVE_MINUTES_MS, ranking.ONE_MINUTE_MS, 20_000)
+    parts = WindowParts(f"{run_dir}/windows", TOP_KEYS, ARRIVAL_ORDER, *windows_ms)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        on_time = parts.flag(ranking.product_events(batch), batch_id).where("NOT is_late")
+        parts.add(on_time.groupBy("event", "category", "product", "start_ms").agg(F.count("*").alias("part")), batch_id)
+
     events = stream_table(spark, data_dir, "app_events", max_files)
-    state = WindowTopNState(f"{run_dir}/state", ARRIVAL_ORDER)
-    return start(events.writeStream.foreachBatch(state.process), f"{run_dir}/checkpoint", interval), state
+    run_available(events.writeStream.foreachBatch(count), f"{run_dir}/checkpoint")
+    lists = _top_lists(parts.totals(spark)).writeStream.outputMode("append")
+    run_available(lists.format("parquet").option("path", f"{run_dir}/closed"), f"{run_dir}/closed_checkpoint")
 
 
-def top_products_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Top 3 products per closed window of a stream under the 20 s watermark rule;
-    windows still open when the input ends are ranked as they stand.
+def top_products_list_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Top 3 products per window of a stream, as one ordered list, under the 20 s watermark
+    rule. Windows still open when the input ends are ranked as they stand; with the same
+    ``run_dir``, the next run goes on with them.
     """
     run_dir = _run_dir(spark, "top_products", run_dir)
-    query, state = start_top_products(spark, data_dir, run_dir)
-    query.awaitTermination()
-    return state.all_windows(spark)
+    update_top_products(spark, data_dir, run_dir)
+    closed = spark.read.schema(f"end timestamp, event string, category string, {TOP_LIST}").parquet(f"{run_dir}/closed")
+    still_open = aggregation_state(spark, f"{run_dir}/closed_checkpoint", f"end timestamp, {TOP_KEYS}, total long", operator=1)
+    end_ms = F.unix_millis("end")
+    return closed.unionByName(_top_lists(still_open)).select(
+        "event", "category", (end_ms - ranking.FIVE_MINUTES_MS).alias("start_ms"), end_ms.alias("end_ms"), "top"
+    )
 
 
-def top_products_list_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The streamed top 3 as one ordered list per event, category and window."""
-    ranked = top_products_stream(spark, data_dir, run_dir)
-    lists = ranked.groupBy("event", "category", "start_ms", "end_ms").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("rnk", "product", "cnt"))),
-            lambda e: F.struct(e["product"].alias("product"), e["cnt"].alias("cnt")),
-        ).alias("top")
+def top_products_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The streamed top 3 with one row per rank."""
+    lists = top_products_list_stream(spark, data_dir, run_dir)
+    return lists.select("event", "category", "start_ms", "end_ms", F.posexplode("top").alias("place", "e")).select(
+        "event", "category", F.col("e.product").alias("product"), "start_ms", "end_ms",
+        F.col("e.cnt").alias("cnt"), (F.col("place") + 1).alias("rnk"),
     )
-    return lists.select("event", "category", "start_ms", "end_ms", "top")
 
 
 # Ingestion and publishing -----------------------------------------------------
@@ -288,14 +312,14 @@ def start_pair_window_totals(
     """Keyed window aggregates of pair lines over arrival time, kept up to date.
 
     The watermark on arrival time lets Spark drop the state of windows that
-    can no longer change; totals are upserted per (key, window_start).
+    can no longer change; changed totals are appended per (key, window_start).
+    Returns the query and the schema of the totals.
     """
     lines = stream_table(spark, data_dir, "pair_lines", max_files)
     rows = delimited.parse_pairs(lines, keep=["line_id", "arrival_ts"]).rows.withWatermark("arrival_ts", delay)
     totals = windows.keyed_window_agg(rows, ["key"], "arrival_ts", "value", agg, size, slide)
-    snap = KeyedSnapshot(f"{run_dir}/totals", ["key", "window_start"])
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda df, bid: snap.upsert(df, bid))
-    return start(writer, f"{run_dir}/checkpoint", interval)
+    latest = LatestRows(f"{run_dir}/totals", ["key", "window_start"])
+    return start(totals.writeStream.outputMode("update").foreachBatch(latest.write), f"{run_dir}/checkpoint", interval), totals.schema
 
 
 def pair_window_totals_stream(
@@ -303,39 +327,46 @@ def pair_window_totals_stream(
 ) -> DataFrame:
     """The final per-key window aggregates of a pair-line stream."""
     run_dir = _run_dir(spark, "pair_windows", run_dir)
-    start_pair_window_totals(spark, data_dir, run_dir, size, slide, agg).awaitTermination()
-    return KeyedSnapshot(f"{run_dir}/totals", ["key", "window_start"]).read(spark)
+    query, schema = start_pair_window_totals(spark, data_dir, run_dir, size, slide, agg)
+    query.awaitTermination()
+    return LatestRows(f"{run_dir}/totals", ["key", "window_start"]).read(spark, schema)
 
 
 # Event-time word sums ----------------------------------------------------------
 
 
-def start_word_sums(spark, data_dir, run_dir, interval=None, max_files=None):
-    """Timed ``time,word,n`` lines: per word and 5-second event-time window, the
-    sum of n over on-time lines (2 s watermark, per-row rule); late lines and
-    rejected lines go to side outputs. Returns the query and its state.
-    """
-    lines = stream_table(spark, data_dir, "timed_lines", max_files)
-    state = WindowSumState(f"{run_dir}/state", ["word"], ["arrival_ts", "line_id"], "n", 5_000, 2_000)
+def update_word_sums(spark, data_dir, run_dir, max_files=None) -> None:
+    """Take in new ``time,word,n`` lines: per word and 5-second event-time window, the sum of
+    n over on-time lines (2 s watermark, per-row rule), emitted once when the window has
+    closed. Late lines and rejected lines go to side outputs."""
+    parts = WindowParts(f"{run_dir}/windows", "word string", ["arrival_ts", "line_id"], *WORD_WINDOWS_MS)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def add_up(batch: DataFrame, batch_id: int) -> None:
         parsed = delimited.parse_timed(batch, keep=["line_id", "arrival_ts"])
-        flagged = parsed.flagged.persist()
-        try:
-            write_batch_partition(parsed.rejects, f"{run_dir}/quarantine", batch_id)
-            state.process(parsed.rows, batch_id)
-        finally:
-            flagged.unpersist()
+        write_batch_partition(parsed.rejects, f"{run_dir}/quarantine", batch_id)
+        rows = parts.flag(parsed.rows, batch_id)
+        write_batch_partition(rows.where("is_late").select("line_id", "time", "word", "n"), f"{run_dir}/late", batch_id)
+        parts.add(rows.where("NOT is_late").groupBy("word", "start_ms").agg(F.sum(F.col("n").cast("long")).alias("part")), batch_id)
 
-    return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval), state
+    lines = stream_table(spark, data_dir, "timed_lines", max_files)
+    run_available(lines.writeStream.foreachBatch(add_up), f"{run_dir}/checkpoint")
+    sums = parts.totals(spark).writeStream.outputMode("append")
+    run_available(sums.format("parquet").option("path", f"{run_dir}/closed"), f"{run_dir}/closed_checkpoint")
 
 
 def event_time_word_sum_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The windows of the word-sum stream, each once; those still open as they stand."""
     run_dir = _run_dir(spark, "word_sums", run_dir)
-    query, state = start_word_sums(spark, data_dir, run_dir)
-    query.awaitTermination()
-    return state.all_windows(spark, "word string")
+    update_word_sums(spark, data_dir, run_dir)
+    schema = "end timestamp, word string, total long"
+    closed = spark.read.schema(schema).parquet(f"{run_dir}/closed")
+    sums = closed.unionByName(aggregation_state(spark, f"{run_dir}/closed_checkpoint", schema))
+    end_ms = F.unix_millis("end")
+    start_ms = end_ms - WORD_WINDOWS_MS[0]
+    return sums.select(
+        "word", start_ms.alias("start_ms"), end_ms.alias("end_ms"),
+        format_ms(start_ms).alias("start"), format_ms(end_ms).alias("end"), "total",
+    )
 
 
 # Running totals ---------------------------------------------------------------------

@@ -1,14 +1,14 @@
-"""Continuously updated counts and totals, kept in restart-safe keyed tables."""
+"""Continuously updated counts, kept in Spark's state store."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.streaming.runner import start
-from eventide.streaming.snapshot import KeyedSnapshot
+from eventide.streaming.state import aggregation_state
 
 
 def print_rows(df: DataFrame) -> None:
@@ -24,27 +24,18 @@ def print_rows(df: DataFrame) -> None:
 def running_counts(
     stream: DataFrame,
     keys: list[str],
-    snapshot_path: str,
     checkpoint: str,
-    count_col: str = "cnt",
     interval: str | None = None,
-    extra_sink: Callable[[DataFrame, int], None] | None = None,
+    sink: Callable[[DataFrame, int], None] | None = None,
 ):
-    """Count rows per key continuously. Each micro-batch upserts the updated
-    totals into a :class:`KeyedSnapshot`; the aggregation state and read
-    position live in ``checkpoint``. Returns the started query.
+    """Count rows per key continuously. The counts and the read position live in
+    ``checkpoint``; ``sink`` gets the changed counts (``cnt``) of each micro-batch.
+    Returns the started query.
     """
-    counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-    snap = KeyedSnapshot(snapshot_path, keys)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            snap.upsert(batch, batch_id)
-            if extra_sink is not None:
-                extra_sink(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(sink)
-    return start(writer, checkpoint, interval)
+    writer = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt")).writeStream.outputMode("update")
+    return start(writer.foreachBatch(sink) if sink else writer.format("noop"), checkpoint, interval)
+
+
+def current_counts(spark: SparkSession, checkpoint: str, key_schema: str) -> DataFrame:
+    """The counts that :func:`running_counts` keeps in ``checkpoint``."""
+    return aggregation_state(spark, checkpoint, f"{key_schema}, cnt long")

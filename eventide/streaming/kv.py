@@ -1,7 +1,6 @@
 """Key-value hash sinks: one field per key holding its latest value as text.
 
-``HashTable`` keeps the hash as a versioned Parquet table (replay-safe by
-construction). ``ClientHash`` writes through a client created once per task
+``HashTable`` keeps the hash as a table of changed fields. ``ClientHash`` writes through a client created once per task
 by a user-supplied factory returning an object with ``hset(name, field, value)``
 and ``close()``; writes are idempotent because they set totals, not increments.
 """
@@ -13,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.streaming.snapshot import KeyedSnapshot
+from eventide.streaming.changes import LatestRows
 
 
 def as_fields(df: DataFrame, field_col: str, value_col: str) -> DataFrame:
@@ -24,13 +23,13 @@ def as_fields(df: DataFrame, field_col: str, value_col: str) -> DataFrame:
 class HashTable:
     def __init__(self, path: str, name: str):
         self.name = name
-        self.snapshot = KeyedSnapshot(f"{path.rstrip('/')}/{name}", ["field"])
+        self.rows = LatestRows(f"{path.rstrip('/')}/{name}", ["field"])
 
     def write(self, fields: DataFrame, batch_id: int) -> None:
-        self.snapshot.upsert(fields, batch_id)
+        self.rows.write(fields, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.snapshot.read(spark, "field string, value string")
+        return self.rows.read(spark, "field string, value string")
 
 
 class ClientHash:

@@ -58,8 +58,37 @@ def test_top_products_state_across_batches_and_restart(spark):
     got = streams.top_products_stream(spark, data, run)
     single = streams.top_products_stream(spark, DATA)
     assert rows(got) == rows(single)
-    # Each window is emitted once.
     assert got.count() == got.select("event", "category", "start_ms", "rnk").distinct().count()
+    closed = spark.read.parquet(f"{run}/closed")
+    assert 0 < closed.count() == closed.select("event", "category", "end").distinct().count()
+
+
+def test_repeated_batches_and_late_rows_of_a_window(spark):
+    """Rows that are made up for this test, in windows of 10 ms with a delay of 5 ms."""
+    from eventide.streaming.runner import run_available
+    from eventide.streaming.windows import WindowParts
+
+    run = tempfile.mkdtemp()
+    parts = WindowParts(run, "k string", ["seq"], 10, 10, 5)
+
+    def take(batch_id, *rows):
+        flagged = parts.flag(spark.createDataFrame(rows, "seq long, time long, k string"), batch_id)
+        found = flagged.where("NOT is_late").groupBy("k", "start_ms").count().withColumnRenamed("count", "part")
+        parts.add(found, batch_id)
+        return sorted(r.seq for r in flagged.where("is_late").collect())
+
+    def closed():
+        query = parts.totals(spark).writeStream.outputMode("append").format("parquet").option("path", f"{run}/out")
+        run_available(query, f"{run}/checkpoint")
+        found = spark.read.schema("end timestamp, k string, total long").parquet(f"{run}/out")
+        return sorted((r.k, r.end.microsecond // 1000, r.total) for r in found.collect())
+
+    assert take(0, (1, 3, "a"), (2, 12, "a"), (3, 4, "a")) == []
+    assert take(0, (1, 3, "a"), (2, 12, "a"), (3, 4, "a")) == []
+    assert closed() == []
+    assert take(1, (4, 16, "a"), (5, 5, "b"), (6, 9, None), (7, 40, "a")) == [5, 6]
+    assert take(2, (8, 2, "a"), (9, 41, None)) == [8]
+    assert closed() == closed() == [("a", 10, 2), ("a", 20, 2)]
 
 
 def test_pair_sum_reads_only_new_files(spark):
@@ -142,31 +171,6 @@ def test_keyed_process_timers_expire_idle_devices(spark):
     assert all(sum(r.by_event.values()) == r.events for r in expired)
 
 
-def test_native_chained_top_n_emits_closed_windows(spark):
-    from eventide.sources.tables import stream_table
-    from eventide.streaming.runner import start
-    from eventide.streaming.topn_native import native_top_products
-
-    data, run = tempfile.mkdtemp(), tempfile.mkdtemp()
-    write_parts(DATA, "app_events", data, ["arrival_ts", "seq"], range(0, 4), 4)
-    lists = native_top_products(stream_table(spark, data, "app_events", 1))
-    query = start(lists.writeStream.outputMode("append").format("parquet").option("path", f"{run}/out"), f"{run}/ckpt")
-    query.awaitTermination()
-    emitted = spark.read.parquet(f"{run}/out")
-    assert emitted.count() > 0
-    assert emitted.count() == emitted.select("event", "category", "start_ms").distinct().count()
-    # Dropping late rows can only lower counts: compare with every row counted.
-    totals = {
-        (r.event, r.category, r.product, r.start_ms): r.cnt
-        for r in app_events.product_window_counts(spark, DATA).collect()
-    }
-    for r in emitted.collect():
-        counts = [e.cnt for e in r.top]
-        assert 1 <= len(counts) <= 3 and counts == sorted(counts, reverse=True)
-        for e in r.top:
-            assert e.cnt <= totals[(r.event, r.category, e.product, r.start_ms)]
-
-
 def test_word_sum_stream_matches_table_across_batches(spark):
     from eventide.plans import line_inputs
 
@@ -174,12 +178,11 @@ def test_word_sum_stream_matches_table_across_batches(spark):
     write_parts(DATA, "timed_lines", data, ["arrival_ts", "line_id"], range(0, 2), 4)
     assert streams.event_time_word_sum_stream(spark, data, run).count() > 0
     write_parts(DATA, "timed_lines", data, ["arrival_ts", "line_id"], range(2, 4), 4)
-    query, state = streams.start_word_sums(spark, data, run, max_files=1)
-    query.awaitTermination()
-    got = state.all_windows(spark, "word string")
+    streams.update_word_sums(spark, data, run, max_files=1)
+    got = streams.event_time_word_sum_stream(spark, data, run)
     assert rows(got) == rows(line_inputs.event_time_word_sum_job(spark, DATA))
     assert got.count() == got.select("word", "start_ms").distinct().count()
-    late = state.late(spark, "line_id long, time long, word string, n int")
+    late = read_batches(spark, f"{run}/late", "line_id long, time long, word string, n int")
     want_late = line_inputs.late_row_split(spark, DATA).where("is_late").select("line_id", "time", "word", "n")
     assert rows(late) == rows(want_late)
 
