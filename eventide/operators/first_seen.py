@@ -14,15 +14,19 @@ task.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.ordering import order_key
-from eventide.operators.joins import join_lookup
+from eventide.operators.joins import join_lookup, materialize
 
 BLOOM_CAPACITY = 100_000
-BLOOM_FPP = 0.03
+# With these bits and 4 hashes, a full filter takes about 1% of new devices for known.
+BITS_PER_DEVICE = 12
+# The filter learns the devices of one part of the input before the next part is looked at.
+SLICES = 4
 
 
 def _first_positions(rows: DataFrame, device_col: str) -> DataFrame:
@@ -44,22 +48,19 @@ def first_seen_flag(
     """
     order_cols = order_cols or ["arrival_ts", "seq"]
     staged = rows.withColumn("_pos", order_key(rows.schema, order_cols))
-    keys = [device_col, "_pos"]
     firsts = _first_positions(staged.where(F.col(device_col).isNotNull()), device_col)
+    return _flag_one_copy(staged, firsts, device_col, flag_col)
+
+
+def _flag_one_copy(staged: DataFrame, firsts: DataFrame, device_col: str, flag_col: str) -> DataFrame:
+    """Flag the row at each first position. Copies of it share every column; one gets the 1."""
+    keys = [device_col, "_pos"]
     joined = staged.join(firsts, keys, "left")
-    # Copies of the first row share every column; number them and flag one.
     copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1)))
     flag = F.when(F.col("_first") & (copy_no == 1), 1).otherwise(0)
     return joined.withColumn(flag_col, flag).drop("_first", "_pos")
 
 
-def bloom_parameters(capacity: int, fpp: float) -> tuple[int, int]:
-    """Bits and hash count of a Bloom filter for ``capacity`` items at rate ``fpp``."""
-    bits = math.ceil(-capacity * math.log(fpp) / (math.log(2) ** 2))
-    hashes = max(1, round(bits / capacity * math.log(2)))
-    return bits, hashes
-
-
 def bloom_capacity_for(rows: DataFrame, device_col: str, minimum: int = BLOOM_CAPACITY, headroom: float = 1.05) -> int:
     """Filter capacity: ``minimum``, or the approximate distinct device count
     with some headroom when that is larger (one aggregation, combined map-side).
@@ -68,12 +69,11 @@ def bloom_capacity_for(rows: DataFrame, device_col: str, minimum: int = BLOOM_CA
     return max(minimum, math.ceil(approx * headroom))
 
 
-def bloom_bits(c, bits: int, hashes: int):
-    """Array of the filter bit positions of a string value (double hashing)."""
-    h = F.xxhash64(c)
-    h1 = F.pmod(F.shiftright(h, 32), F.lit(bits))
-    h2 = F.pmod(h, F.lit(bits))
-    return F.array_distinct(F.array(*[F.pmod(h1 + F.lit(i) * h2, F.lit(bits)) for i in range(hashes)]))
+def _filter_bits(device: str) -> tuple[Column, Column]:
+    """A hash that chooses a device's 64-bit word in the filter, and its 4 bits in that word."""
+    places, one = F.xxhash64(device, F.lit(1)), F.lit(1).cast("long")
+    at = [F.shiftrightunsigned(places, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(4)]
+    return F.xxhash64(device), reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in at])
 
 
 def first_seen_flag_approx(
@@ -82,31 +82,36 @@ def first_seen_flag_approx(
     order_cols: list[str] | None = None,
     flag_col: str = "nu1",
     capacity: int = BLOOM_CAPACITY,
-    fpp: float = BLOOM_FPP,
 ) -> DataFrame:
-    """First-seen flags as one shared Bloom filter consulted in arrival order would give.
-
-    A sequential filter reports a device's first row as already seen exactly
-    when every one of its bit positions was set by some device that arrived
-    earlier. So, without replaying rows one by one: take each device's first
-    position, find for each bit the earliest device that sets it, and a device
-    is a false positive when all its bits were first set by earlier devices.
-    The bit table has at most ``bits`` rows, independent of the data size.
+    """First-seen flags from one shared Bloom filter instead of a list of all devices.
+
+    Rows are taken in slices of arrival time. A slice's devices that the filter doesn't know
+    get 1 on their first row of the slice and are then added to it. The filter never forgets
+    a device, but takes about 1% of new ones for known if it holds ``capacity`` of them, so
+    these lose their 1. It is a table of 64-bit words that is joined like any other.
+    Rows with a null device get 0.
     """
     order_cols = order_cols or ["arrival_ts", "seq"]
-    nbits, nhash = bloom_parameters(capacity, fpp)
-    exact = first_seen_flag(rows, device_col, order_cols, "_exact")
-    pos = order_key(rows.schema, order_cols)
-    devices = rows.where(F.col(device_col).isNotNull()).groupBy(device_col).agg(F.min(pos).alias("_p"))
-    dev_bits = devices.select(device_col, "_p", F.explode(bloom_bits(F.col(device_col), nbits, nhash)).alias("_bit"))
-    bit_first = dev_bits.groupBy("_bit").agg(F.min("_p").alias("_bit_p"))
-    with_first = join_lookup(dev_bits, bit_first, "_bit", "inner")
-    seen = (
-        with_first.groupBy(device_col, "_p")
-        .agg(F.max("_bit_p").alias("_latest_bit_p"))
-        .where(F.col("_latest_bit_p") < F.col("_p"))
-        .select(device_col, F.lit(True).alias("_false_positive"))
-    )
-    out = join_lookup(exact, seen, device_col, "left")
-    flag = F.when(F.col("_false_positive"), 0).otherwise(F.col("_exact"))
-    return out.withColumn(flag_col, flag).drop("_exact", "_false_positive")
+    staged = rows.withColumn("_pos", order_key(rows.schema, order_cols))
+    word, bits = _filter_bits(device_col)
+    words = max(1, capacity * BITS_PER_DEVICE // 64)
+    arrival = F.col(order_cols[0])
+    cuts = rows.agg(F.percentile_approx(arrival, [i / SLICES for i in range(1, SLICES)])).first()[0] or []
+    edges = [None, *sorted(set(cuts)), None]
+    known, fresh = None, None
+    for after, upto in zip(edges[:-1], edges[1:], strict=True):
+        in_slice = F.col(device_col).isNotNull()
+        if after is not None:
+            in_slice &= arrival > F.lit(after)
+        if upto is not None:
+            in_slice &= arrival <= F.lit(upto)
+        firsts = staged.where(in_slice).groupBy(device_col).agg(F.min("_pos").alias("_pos"))
+        firsts = firsts.withColumns({"_word": F.pmod(word, F.lit(words)), "_bits": bits})
+        if known is not None:
+            seen = F.col("_known").bitwiseAND(F.col("_bits")) == F.col("_bits")
+            firsts = join_lookup(firsts, known, "_word").where(~F.coalesce(seen, F.lit(False))).drop("_known")
+        firsts = materialize(firsts)
+        fresh = firsts if fresh is None else fresh.unionByName(firsts)
+        known = fresh.groupBy("_word").agg(F.bit_or("_bits").alias("_known"))
+    flags = fresh.select(device_col, "_pos", F.lit(True).alias("_first"))
+    return _flag_one_copy(staged, flags, device_col, flag_col)

@@ -51,8 +51,9 @@ def new_device_daily_report(events: DataFrame, order_cols: list[str] | None = No
 def approx_active_devices_hourly(events: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Approximate distinct devices per UTC hour and os (a HyperLogLog sketch of 2 ** ``log_buckets`` buckets)."""
     rows = events.where(F.col("time").isNotNull() & F.col("device").isNotNull())
+    device = F.concat(F.lit("d"), "device")  # sketches ignore empty texts
     return rows.groupBy(utc_hour_start("time").alias("hour"), "os").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("device", log_buckets)).alias("approx_devices")
+        F.hll_sketch_estimate(F.hll_sketch_agg(device, log_buckets)).alias("approx_devices")
     )
 
 

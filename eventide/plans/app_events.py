@@ -78,9 +78,8 @@ def first_seen_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_seen_flag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-startup flags from one shared Bloom filter at 3% false positives,
-    sized for 100,000 devices or, when there are more, for the device count
-    (so the false-positive bound still holds on large inputs).
+    """First-startup flags from one shared Bloom filter, which misses at most 3% of the
+    devices. It is sized for 100,000 devices or, when there are more, for the device count.
     """
     rows = _startup_rows(spark, data_dir)
     capacity = first_seen.bloom_capacity_for(rows, "device")

@@ -24,11 +24,7 @@ from eventide.storage import new_run_dir
 from eventide.streaming import counts as stream_counts
 from eventide.streaming.changes import LatestRows
 from eventide.streaming.kv import ClientHash, HashTable, as_fields
-from eventide.streaming.ordered import (
-    CountWindowState,
-    FirstSeenState,
-    RunningTotalState,
-)
+from eventide.streaming.ordered import FirstSeenState, RunningTotals, count_windows
 from eventide.streaming.sinks import fan_out
 from eventide.streaming.runner import run_available, run_with_restarts, start
 from eventide.streaming.snapshot import read_batches, write_batch_partition
@@ -372,55 +368,40 @@ def event_time_word_sum_stream(spark: SparkSession, data_dir: str, run_dir: str
 # Running totals ---------------------------------------------------------------------
 
 
+PAIRS = "line_id long, arrival_ts timestamp, key string, value long"
+
+
 def start_running_totals(spark, data_dir, run_dir, interval=None, max_files=None):
-    """Pair lines: after every line, its key's total so far, kept across batches."""
+    """Pair lines: after every line, its key's total so far. Returns the query and its rows' reader."""
     lines = stream_table(spark, data_dir, "pair_lines", max_files)
-    state = RunningTotalState(f"{run_dir}/state", "key", ["arrival_ts", "line_id"], "value", "arrival_ts")
+    totals = RunningTotals(f"{run_dir}/totals", "key", ["arrival_ts", "line_id"], "value", "arrival_ts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = delimited.parse_pairs(batch, keep=["line_id", "arrival_ts"])
-        state.process(parsed.rows, batch_id)
+        totals.process(delimited.parse_pairs(batch, keep=["line_id", "arrival_ts"]).rows.select("line_id", "arrival_ts", "key", "value"), batch_id)
 
-    return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval), state
+    return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval), totals
 
 
-def running_total_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Running totals per key of a pair-line stream, one row per accepted line."""
-    run_dir = _run_dir(spark, "running_totals", run_dir)
-    query, state = start_running_totals(spark, data_dir, run_dir)
+def _running_totals(spark, data_dir, name, run_dir) -> DataFrame:
+    query, totals = start_running_totals(spark, data_dir, _run_dir(spark, name, run_dir))
     query.awaitTermination()
-    out = state.output(spark, "line_id long, arrival_ts timestamp, key string, value long, n long, total long")
-    return out.select("line_id", "key", F.col("value").cast("int").alias("value"), "total")
-
+    return totals.output(spark, PAIRS)
 
-def start_count_windows(spark, data_dir, run_dir, size, slide, complete, interval=None, max_files=None):
-    """Pair lines: count-window sums per key (see ``CountWindowState``), kept across batches."""
-    lines = stream_table(spark, data_dir, "pair_lines", max_files)
-    state = CountWindowState(
-        f"{run_dir}/state", "key", ["arrival_ts", "line_id"], "value", "arrival_ts", size, slide, complete
-    )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = delimited.parse_pairs(batch, keep=["line_id", "arrival_ts"])
-        state.process(parsed.rows, batch_id)
-
-    return start(lines.writeStream.foreachBatch(sink), f"{run_dir}/checkpoint", interval), state
+def running_total_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Running totals per key of a pair-line stream, one row per accepted line."""
+    out = _running_totals(spark, data_dir, "running_totals", run_dir)
+    return out.select("line_id", "key", F.col("value").cast("int").alias("value"), "total")
 
 
 def count_window_sliding_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """At every 3rd line of a key, the sum of its last 5 values, as a stream."""
-    run_dir = _run_dir(spark, "count_sliding", run_dir)
-    query, state = start_count_windows(spark, data_dir, run_dir, 5, 3, complete=False)
-    query.awaitTermination()
-    return state.output(spark)
+    return count_windows(_running_totals(spark, data_dir, "count_sliding", run_dir), "key", 5, 3, complete=False)
 
 
 def block_average_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Mean of every complete block of 3 values of a key, as a stream."""
-    run_dir = _run_dir(spark, "block_average", run_dir)
-    query, state = start_count_windows(spark, data_dir, run_dir, 3, 3, complete=True)
-    query.awaitTermination()
-    out = state.output(spark)
+    out = count_windows(_running_totals(spark, data_dir, "block_average", run_dir), "key", 3, 3, complete=True)
     return out.select(
         "key", ((F.col("pos") - 1) / 3).cast("long").alias("block"), (F.col("total") / F.lit(3.0)).alias("avg")
     )

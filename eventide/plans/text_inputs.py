@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventide.operators import tokenize, transforms
 from eventide.operators.filters import filter_present
 from eventide.sources import topics
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
+from eventide.storage import new_run_dir
 
 WORD_TOPICS = " wc-input , wc-input-b"
 
@@ -44,9 +45,16 @@ def batch_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize.word_count(words)
 
 
-def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the topics ' wc-input , wc-input-b' (names trimmed) with decoded values."""
-    return topic_values(spark, data_dir)
+def topic_read(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, topic_list: str = " wc-input , wc-input-b", starting: str = "earliest"
+) -> DataFrame:
+    """Records of the listed topics with decoded values, read as a stream. With the same
+    ``run_dir``, the next run adds only new records."""
+    run_dir = run_dir or new_run_dir(spark, "topic_read")
+    records, held = stream_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "topic_records")
+    topics.start_topic_reader(spark, records, held, topic_list, run_dir, starting).awaitTermination()
+    schema = "topic string, partition int, offset long, timestamp timestamp, value string"
+    return spark.read.schema(schema).parquet(f"{run_dir}/records")
 
 
 def tokenize_raw(spark: SparkSession, data_dir: str) -> DataFrame:

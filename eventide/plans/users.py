@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from eventide.operators import transforms
 from eventide.operators.joins import sized_lookup
 from eventide.plans.outputs import with_side_outputs
 from eventide.sources import delimited
-from eventide.sources.jdbc import latest_per_key
+from eventide.sources.jdbc import id_ranges, latest_per_key, read_by_id_ranges
 from eventide.sources.tables import read_table
 from eventide.storage import new_run_dir
 
@@ -24,10 +26,17 @@ def _user_lines(spark: SparkSession, data_dir: str) -> delimited.Parsed:
     return delimited.parse_users(read_table(spark, data_dir, "user_lines"), keep=["line_id"])
 
 
-def user_table_read_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user row exactly once, nulls kept (see ``sources.jdbc.read_by_id_ranges``
-    for the same read against a database)."""
-    return users(spark, data_dir).select("id", "name", "age")
+def user_table_read_job(
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "user", parts: int = 8
+) -> DataFrame:
+    """Every user row exactly once, nulls kept, read in ranges of ids with equally many rows.
+
+    With the ``url`` of a database the rows come from its ``table``, else from the data folder.
+    """
+    if url:
+        return read_by_id_ranges(spark, url, table, parts=parts).select("id", "name", "age")
+    rows = users(spark, data_dir).select("id", "name", "age")
+    return reduce(DataFrame.unionByName, [rows.where(condition) for condition in id_ranges(rows, parts=parts)])
 
 
 def delimited_scan_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,34 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def id_ranges(ids: DataFrame, id_col: str = "id", parts: int = 8) -> list[str]:
+    """Conditions that split a table into up to ``parts`` ranges of ids with about equally
+    many rows, however the ids are spread. Each row meets one of them; null ids the first.
+    """
+    shares = [i / parts for i in range(1, parts)]
+    found = ids.agg(F.percentile_approx(id_col, shares, 10_000)).first()[0] or []
+    cuts = sorted(set(found))
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{id_col} > {low} AND {id_col} <= {high}" for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+    return [f"{id_col} <= {cuts[0]} OR {id_col} IS NULL", *between, f"{id_col} > {cuts[-1]}"]
+
+
 def read_by_id_ranges(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    id_col: str = "id",
-    num_partitions: int = 8,
-    properties: dict | None = None,
+    spark: SparkSession, url: str, table: str, id_col: str = "id", parts: int = 8, properties: dict | None = None
 ) -> DataFrame:
-    """Read a whole table once, split into ``num_partitions`` ranges of ``id_col``.
-
-    The bounds come from a ``min``/``max`` query; rows outside them and rows
-    with a null id fall into the first or last range, so none is lost.
-    """
+    """Read a whole database table once, with one query for each of its :func:`id_ranges`."""
     props = dict(properties or {})
-    bounds = spark.read.jdbc(
-        url, f"(SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi FROM {table}) b", properties=props
-    ).first()
-    if bounds is None or bounds["lo"] is None:
-        return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(
-        url,
-        table,
-        column=id_col,
-        lowerBound=int(bounds["lo"]),
-        upperBound=int(bounds["hi"]) + 1,
-        numPartitions=num_partitions,
-        properties=props,
-    )
+    ids = spark.read.jdbc(url, f"(SELECT {id_col} FROM {table}) ids", properties=props)
+    return spark.read.jdbc(url, table, predicates=id_ranges(ids, id_col, parts), properties=props)
 
 
 def latest_per_key(updates: DataFrame, key: str, order_col: str, value_cols: list[str]) -> DataFrame:

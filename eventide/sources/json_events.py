@@ -66,7 +66,7 @@ def parse_event_json(
     )
     nu, nu_ok = _int_field(F.col("_j.nu"), "int")
     tm, tm_ok = _int_field(F.col("_j.time"), "bigint")
-    whole = (F.size("_all") == 2) & F.get("_all", F.lit(1))[_END] & F.col(f"_j.{_END}").isNull()
+    whole = (F.size("_all") == 2) & F.get("_all", F.lit(1))[_END]
     product_ok = F.col("_j.product").isNull() | F.startswith(F.col("_j.product"), F.lit("{"))
     valid = F.col("_j").isNotNull() & whole & product_ok & nu_ok & tm_ok
     fields = []

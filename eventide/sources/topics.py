@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.storage import exists
+from eventide.streaming.runner import start
+
 
 def topic_names(topics: str | list[str]) -> list[str]:
     """Names from a comma-separated list, each trimmed; empty names are dropped."""
@@ -43,6 +46,31 @@ def read_topics(
     return decode_records(r.load(), topics)
 
 
+def start_topic_reader(
+    spark: SparkSession,
+    records: DataFrame,
+    held: DataFrame,
+    topics: str | list[str],
+    run_dir: str,
+    starting: str = "latest",
+    interval: str | None = None,
+):
+    """Append new records of the topics to ``<run_dir>/records``.
+
+    ``records`` is a stream of records and ``held`` what its source holds now. The first
+    start notes where to begin: after what is there (``latest``) or with the first record
+    (``earliest``). From then on, the checkpoint says which records have been read.
+    """
+    start_path = f"{run_dir}/start"
+    if not exists(spark, f"{start_path}/_SUCCESS"):
+        ends = held.groupBy("topic", "partition").agg(F.max("offset").alias("read_upto"))
+        ends.where(F.lit(starting == "latest")).write.mode("append").parquet(start_path)
+    before = F.broadcast(spark.read.parquet(start_path))  # one row for each partition of a topic
+    new = decode_records(records, topics).join(before, ["topic", "partition"], "left")
+    new = new.where("read_upto IS NULL OR offset > read_upto").select("topic", "partition", "offset", "timestamp", "value")
+    return start(new.writeStream.format("parquet").option("path", f"{run_dir}/records"), f"{run_dir}/checkpoint", interval)
+
+
 def decode_records(records: DataFrame, topics: str | list[str] | None = None) -> DataFrame:
     """Keep records of the given topics and decode ``value`` as UTF-8 text."""
     if topics is not None:

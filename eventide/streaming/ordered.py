@@ -1,10 +1,9 @@
 """Stateful stream operators that depend on arrival order.
 
 They run in ``foreachBatch`` on the assumption that micro-batches follow
-arrival order (file or topic order). State lives in tables written per batch
-id under a state folder, so a replayed batch rewrites the same partitions and
-a restarted query continues from the checkpoint without losing or repeating
-rows.
+arrival order (file or topic order). What they write is kept by batch id, so a
+replayed batch counts once and a restarted query continues from the checkpoint
+without losing or repeating rows.
 """
 
 from __future__ import annotations
@@ -12,17 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from eventide.operators import first_seen
 from eventide.operators.joins import join_lookup
 from eventide.operators.sequences import number_within_key
-from eventide.streaming.snapshot import (
-    KeyedSnapshot,
-    chosen_attempt,
-    read_batches,
-    write_attempt,
-    write_batch_partition,
-)
+from eventide.streaming.snapshot import chosen_attempt, read_batches, write_batch_partition
 
 
 class FirstSeenState:
@@ -58,93 +52,56 @@ class FirstSeenState:
         write_batch_partition(new_devices, self.state_path, batch_id)
 
 
-class RunningTotalState:
+class RunningTotals:
     """Per-key running totals across micro-batches, in arrival order.
 
-    Within a batch, rows are numbered per key with the skew-proof two-level
-    prefix of :func:`eventide.operators.sequences.number_within_key`; the
-    key's count and total from earlier batches (one row per key, a versioned
-    table) are added on, and the batch's own totals are folded into the next
-    version.
+    Each batch numbers and adds up its own rows, with the skew-proof two-level prefix of
+    :func:`eventide.operators.sequences.number_within_key`, and appends one row per key with
+    its count and sum. Readers add to each row what the key's earlier batches came to, so a
+    batch costs the same however much came before it.
     """
 
     def __init__(self, root: str, key: str, order_cols: list[str], value_col: str, ts_col: str):
         self.root = root.rstrip("/")
         self.key, self.order_cols, self.value_col, self.ts_col = key, order_cols, value_col, ts_col
-        self.state = KeyedSnapshot(f"{self.root}/state", [key])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.withColumn(self.value_col, F.col(self.value_col).cast("long"))
-        numbered = number_within_key(rows, self.key, self.order_cols, self.value_col, self.ts_col).persist()
-        try:
-            prev = self.state.previous(spark, batch_id)
-            if prev is not None:
-                offsets = prev.select(self.key, F.col("n").alias("_n0"), F.col("total").alias("_s0"))
-                numbered_all = join_lookup(numbered, offsets, self.key, "left")
-            else:
-                numbered_all = numbered.withColumn("_n0", F.lit(None).cast("long")).withColumn(
-                    "_s0", F.lit(None).cast("long")
-                )
-            out = numbered_all.select(
-                *[c for c in batch.columns],
-                (F.col("n") + F.coalesce("_n0", F.lit(0))).alias("n"),
-                (F.col("running") + F.coalesce("_s0", F.lit(0))).alias("total"),
-            )
-            write_batch_partition(out, f"{self.root}/output", batch_id)
-            deltas = numbered.groupBy(self.key).agg(
-                F.count(F.lit(1)).alias("n"), F.sum(self.value_col).alias("total")
-            )
-            self.state.accumulate(deltas, batch_id, ["n", "total"])
-        finally:
-            numbered.unpersist()
+        numbered = number_within_key(rows, self.key, self.order_cols, self.value_col, self.ts_col)
+        out = numbered.select(*batch.columns, "n", F.col("running").alias("total"))
+        write_batch_partition(out.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{self.root}/rows", batch_id)
+        written = batch.sparkSession.read.parquet(chosen_attempt(batch.sparkSession, f"{self.root}/rows/batch={batch_id}"))
+        sums = written.groupBy(self.key, "batch_id").agg(F.count("*").alias("n"), F.sum(self.value_col).alias("total"))
+        write_batch_partition(sums, f"{self.root}/sums", batch_id)
 
     def output(self, spark, schema: str) -> DataFrame:
-        return read_batches(spark, f"{self.root}/output", schema)
-
-
-class CountWindowState:
-    """Count windows over each key's rows across micro-batches.
-
-    Every ``slide``-th row of a key gets the sum of the key's last ``size``
-    values: the difference of running totals at rows ``n`` and ``n - size``.
-    Running totals come from :class:`RunningTotalState`; the totals of each
-    key's last ``size`` rows are kept as a small per-key tail, so a window
-    reaching back into an earlier batch is still exact. ``complete`` keeps only
-    windows that hold ``size`` rows (tumbling blocks: ``slide == size``).
+        """The rows of all batches with the columns of ``schema`` and, over all of the key's
+        rows so far, ``n`` and ``total``."""
+        rows = read_batches(spark, f"{self.root}/rows", f"{schema}, n long, total long, batch_id long")
+        key_type = rows.schema[self.key].dataType.simpleString()
+        sums = read_batches(spark, f"{self.root}/sums", f"{self.key} {key_type}, batch_id long, n long, total long")
+        earlier = Window.partitionBy(self.key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        before = sums.select(
+            self.key, "batch_id", F.sum("n").over(earlier).alias("n_before"), F.sum("total").over(earlier).alias("total_before")
+        ).where("n_before IS NOT NULL")
+        return join_lookup(rows, before, [self.key, "batch_id"]).select(
+            *spark.createDataFrame([], schema).columns,
+            (F.col("n") + F.coalesce("n_before", F.lit(0))).alias("n"),
+            (F.col("total") + F.coalesce("total_before", F.lit(0))).alias("total"),
+        )
+
+
+def count_windows(running: DataFrame, key: str, size: int, slide: int, complete: bool) -> DataFrame:
+    """At every ``slide``-th row of a key, ``pos``, the sum of its last ``size`` values.
+
+    That is the difference of two running totals (columns ``n`` and ``total``), ``size`` rows
+    apart, so windows may span batches. ``complete`` keeps only windows of ``size`` rows
+    (tumbling blocks: ``slide == size``).
     """
-
-    def __init__(self, root: str, key: str, order_cols: list[str], value_col: str, ts_col: str,
-                 size: int, slide: int, complete: bool):
-        self.root = root.rstrip("/")
-        self.key, self.size, self.slide, self.complete = key, size, slide, complete
-        self.totals = RunningTotalState(f"{self.root}/running", key, order_cols, value_col, ts_col)
-        self.tail = KeyedSnapshot(f"{self.root}/tail", [key, "n"])
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.totals.process(batch, batch_id)
-        rows = self._batch_rows(spark, batch_id).select(self.key, "n", "total").persist()
-        try:
-            prev_tail = self.tail.previous(spark, batch_id)
-            known = rows if prev_tail is None else rows.unionByName(prev_tail.select(self.key, "n", "total"))
-            at = rows.where(F.col("n") % self.slide == 0)
-            if self.complete:
-                at = at.where(F.col("n") >= self.size)
-            back = known.select(self.key, (F.col("n") + self.size).alias("n"), F.col("total").alias("_back"))
-            out = at.join(back, [self.key, "n"], "left").select(
-                self.key, F.col("n").alias("pos"), (F.col("total") - F.coalesce("_back", F.lit(0))).alias("total")
-            )
-            write_batch_partition(out, f"{self.root}/output", batch_id)
-            latest = known.groupBy(self.key).agg(F.max("n").alias("_max"))
-            new_tail = known.join(latest, self.key).where(F.col("n") > F.col("_max") - self.size).drop("_max")
-            write_attempt(new_tail, self.tail._version_dir(batch_id))
-        finally:
-            rows.unpersist()
-
-    def _batch_rows(self, spark, batch_id: int) -> DataFrame:
-        """This batch's rows with their running totals, as written by the running-total state."""
-        return spark.read.parquet(chosen_attempt(spark, f"{self.totals.root}/output/batch={batch_id}"))
-
-    def output(self, spark) -> DataFrame:
-        return read_batches(spark, f"{self.root}/output", f"{self.key} string, pos long, total long")
+    at = running.where((F.col("n") % slide == 0) & (F.col("n") >= (size if complete else 0))).select(key, "n", "total")
+    back = running.where((F.col("n") + size) % slide == 0).select(
+        key, (F.col("n") + size).alias("n"), F.col("total").alias("total_back")
+    )
+    return at.join(back, [key, "n"], "left").select(
+        key, F.col("n").alias("pos"), (F.col("total") - F.coalesce("total_back", F.lit(0))).alias("total")
+    )

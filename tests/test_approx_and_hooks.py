@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import xxhash
 from pyspark.sql import functions as F
 
-from eventide.operators.first_seen import bloom_bits, bloom_parameters
+from eventide.operators import first_seen
 from eventide.plans import app_events, hooks, line_inputs, traffic
 from tests.helpers import sf_dir
 
@@ -23,38 +22,15 @@ def test_first_seen_approx_only_loses_first_flags(spark):
     assert len(exact_first - approx_first) <= 0.03 * len(exact_first)
 
 
-def test_bloom_simulation_matches_a_sequential_filter(spark):
-    # Tiny filter so that false positives actually happen.
-    capacity, fpp = 200, 0.03
-    nbits, nhash = bloom_parameters(capacity, fpp)
+def test_an_overfull_filter_misses_devices_but_never_flags_one_twice(spark):
     rows = app_events._startup_rows(spark, DATA)
-    from eventide.operators import first_seen
-
-    flagged = first_seen.first_seen_flag_approx(rows, "device", ["arrival_ts", "seq"], capacity=capacity, fpp=fpp)
-    got = {(r.seq, r.nu1) for r in flagged.collect()}
-    bits_of = {
-        r.device: r.bits
-        for r in rows.select("device", bloom_bits(F.col("device"), nbits, nhash).alias("bits")).distinct().collect()
-    }
-    ordered = rows.orderBy("arrival_ts", "seq").collect()
-    seen_bits: set[int] = set()
-    seen_devices: set[str] = set()
-    want = set()
-    for r in ordered:
-        bits = bits_of[r.device]
-        if r.device in seen_devices or all(b in seen_bits for b in bits):
-            want.add((r.seq, 0))
-        else:
-            want.add((r.seq, 1))
-        seen_devices.add(r.device)
-        seen_bits.update(bits)
-    assert got == want
-    assert any(f == 0 for _, f in got)
-    # The hash is Spark's 64-bit xxHash of the UTF-8 bytes, seed 42.
-    some = next(iter(bits_of))
-    h = xxhash.xxh64_intdigest(some.encode(), seed=42)
-    h = h - (1 << 64) if h >= (1 << 63) else h
-    assert (h >> 32) % nbits == bits_of[some][0]
+    exact = {r.seq for r in first_seen.first_seen_flag(rows).where("nu1 = 1").collect()}
+    for capacity, least_missed, most_missed in ((20, 1, len(exact)), (5000, 0, 0.03 * len(exact))):
+        flagged = first_seen.first_seen_flag_approx(rows, capacity=capacity)
+        assert flagged.count() == rows.count()
+        found = [r.seq for r in flagged.where("nu1 = 1").collect()]
+        assert len(found) == len(set(found)) and set(found) <= exact
+        assert least_missed <= len(exact) - len(found) <= most_missed
 
 
 def test_approx_active_devices_within_five_percent(spark):

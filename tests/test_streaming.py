@@ -124,7 +124,8 @@ def test_word_count_stream_equals_batch(spark):
 
 
 def test_replayed_batches_are_read_once_and_nothing_is_deleted(spark):
-    from eventide.streaming.snapshot import KeyedSnapshot, write_batch_partition
+    from eventide.streaming.changes import LatestRows
+    from eventide.streaming.snapshot import write_batch_partition
 
     root = tempfile.mkdtemp()
     batch = spark.createDataFrame([("a", 1), ("b", 2)], "key string, n long")
@@ -133,11 +134,13 @@ def test_replayed_batches_are_read_once_and_nothing_is_deleted(spark):
     assert read_batches(spark, f"{root}/out", "key string, n long").count() == 2
     assert len(os.listdir(f"{root}/out/batch=0")) == 2
 
-    snap = KeyedSnapshot(f"{root}/snap", ["key"])
-    snap.accumulate(batch, 0, ["n"])
-    snap.accumulate(batch, 1, ["n"])
-    snap.accumulate(batch, 1, ["n"])
-    assert sorted(tuple(r) for r in snap.read(spark).collect()) == [("a", 2), ("b", 4)]
+    latest = LatestRows(f"{root}/latest", ["key"])
+    latest.write(batch, 0)
+    for _ in range(2):
+        latest.write(spark.createDataFrame([("a", 5), (None, 7)], "key string, n long"), 1)
+    assert sorted(map(str, latest.read(spark, "key string, n long").collect())) == [
+        "Row(key='a', n=5)", "Row(key='b', n=2)", "Row(key=None, n=7)"
+    ]
 
 
 def test_arrival_windows_stream_equals_table(spark):
@@ -205,11 +208,8 @@ def test_count_windows_and_blocks_span_batches(spark):
     data = tempfile.mkdtemp()
     write_parts(DATA, "pair_lines", data, ["arrival_ts", "line_id"], range(0, 4), 4)
     run = tempfile.mkdtemp()
-    query, state = streams.start_count_windows(spark, data, run, 5, 3, complete=False, max_files=1)
-    query.awaitTermination()
-    assert rows(state.output(spark)) == rows(line_inputs.count_window_sliding(spark, DATA))
-    run2 = tempfile.mkdtemp()
-    query, _ = streams.start_count_windows(spark, data, run2, 3, 3, complete=True, max_files=1)
+    query, _ = streams.start_running_totals(spark, data, run, max_files=1)
     query.awaitTermination()
-    got = streams.block_average_stream(spark, data, run2)
+    assert rows(streams.count_window_sliding_stream(spark, data, run)) == rows(line_inputs.count_window_sliding(spark, DATA))
+    got = streams.block_average_stream(spark, data, run)
     assert rows(got) == rows(line_inputs.block_average_job(spark, DATA))
