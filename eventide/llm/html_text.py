@@ -43,40 +43,49 @@ _NOT_TEXT_NAMES = set(
     " footer copyright comment comments commenting disqus respond replies share sharing social related recommended recommendations"
     " login search skip".split()
 )
+# An element holds nearly all text if all else has so many times fewer characters.
+MOSTLY = 10
 _ABOUT_LAYOUT = {"has", "no", "with", "without"}  # has-sidebar names a page layout, not a sidebar
 
 
-def _is_other_part(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is a part of the page other than its article."""
+def _other_part(name: str, attributes: str, in_article: bool, nested: bool) -> str | None:
+    """Whether an element is a part of the page other than its article: by its ``kind``, or
+    just by a ``label``, its class or id. Labels don't count for an article that is not
+    ``nested`` in another, as they may name its topic."""
     if name in _NOT_TEXT or name == "header" and not in_article:
-        return True
+        return "kind"
     if not attributes or name in ("html", "body", "main"):
-        return False
+        return None
+    found = None
     for key, value in _NAMES.findall(attributes):
         key, value = key.lower(), value.strip("\"'")
         if key == "hidden" or key == "aria-hidden" and value.lower() == "true":
-            return True
+            return "kind"
         if key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-            return True
+            return "kind"
         if key == "role" and value.lower() in _NOT_TEXT_ROLES:
-            return True
-        if key in ("class", "id"):
+            return "kind"
+        if key in ("class", "id") and (nested or name != "article"):
             for label in value.split():
                 words = [w.lower() for w in _WORD.findall(label)]
                 named = {w for i, w in enumerate(words) if not (i and words[i - 1] in _ABOUT_LAYOUT)}
                 if named & _NOT_TEXT_NAMES or "header" in named and not in_article and name != "article":
-                    return True
-    return False
+                    found = "label"
+    return found
 
 
 class _Page:
-    """Elements in page order, with the texts between their tags."""
+    """Elements in page order, with the texts between their tags. The element ``wanted``
+    is never left out because of its label."""
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, wanted: int = -1) -> None:
         self.names, self.parents, self.ends = ["page"], [-1], [0]
         self.chars, self.linked, self.tags = [0], [0], [1]
         self.pieces: list[tuple[int, str | None]] = []  # None parts two blocks
         self._open = [0]
+        self._depths: dict[str, list[int]] = {}  # where in _open elements of each name are
+        self._wanted = wanted
+        self.labelled: dict[int, int] = {}  # characters of elements left out because of a label
         self._skipping = 0  # the open element that is left out with all it holds
         self._read(html)
         self._close(0)
@@ -99,13 +108,15 @@ class _Page:
         self._text(html[at:])
 
     def _text(self, raw: str) -> None:
+        if self._skipping in self.labelled:
+            self.labelled[self._skipping] += len(raw.strip())
         if raw and not self._skipping:
             text = unescape(raw) if "&" in raw else raw
             node = self._open[-1]
             self.pieces.append((node, text))
             n = len(text.strip())
             self.chars[node] += n
-            if any(self.names[i] == "a" for i in self._open):
+            if self._last("a"):
                 self.linked[node] += n
 
     def _start(self, name: str, attributes: str) -> None:
@@ -121,11 +132,20 @@ class _Page:
         for values, first in ((self.ends, 0), (self.chars, 0), (self.linked, 0), (self.tags, 1)):
             values.append(first)
         node = len(self.names) - 1
-        in_article = any(self.names[i] in ("article", "main") for i in self._open)
-        if not self._skipping and _is_other_part(name, attributes, in_article):
-            self._skipping = node
+        if not self._skipping:
+            nested = self._last("article") > 0
+            other = _other_part(name, attributes, nested or self._last("main") > 0, nested)
+            if other == "kind" or other and node != self._wanted:
+                self._skipping = node
+                if other == "label":
+                    self.labelled[node] = 0
+        self._depths.setdefault(name, []).append(len(self._open))
         self._open.append(node)
 
+    def _last(self, *names: str) -> int:
+        """Depth of the innermost open element with one of the names, or 0."""
+        return max((self._depths[name][-1] for name in names if self._depths.get(name)), default=0)
+
     def _part(self, name: str) -> None:
         if not self._skipping:
             if name in _BLOCK:
@@ -134,24 +154,22 @@ class _Page:
                 self.pieces.append((self._open[-1], " "))
 
     def _end(self, name: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self.names[self._open[depth]] == name:
-                self._close(depth)
-                break
+        if depth := self._last(name):
+            self._close(depth)
         self._part(name)
 
     def _close_last(self, names: set[str], within: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self.names[self._open[depth]] in within:
-                return
-            if self.names[self._open[depth]] in names:
-                return self._close(depth)
+        depth = self._last(*names)
+        if depth > self._last(*within):
+            self._close(depth)
 
     def _close(self, depth: int) -> None:
         """Close the open elements from ``depth`` on and add their counts to their parents."""
         while len(self._open) > depth:
             node = self._open.pop()
             self.ends[node] = len(self.names)
+            if node:
+                self._depths[self.names[node]].pop()
             if node and node == self._skipping:
                 self._skipping = 0
             elif node and not self._skipping:
@@ -179,11 +197,12 @@ def _article(page: _Page) -> list[bool]:
             return kept
     kept[core : page.ends[core]] = [True] * (page.ends[core] - core)
     least = min(density[i] for i in path)
-    for i in path[1:]:
+    around = set(path[1:])
+    for i in around:
         kept[i] = True
     for i in range(1, n):
         # Beside the path: as dense as the sparsest element on it, or a heading.
-        if page.parents[i] in path[1:] and i not in path and (density[i] >= least or re.fullmatch("h[1-6]", page.names[i])):
+        if page.parents[i] in around and i not in around and i != core and (density[i] >= least or re.fullmatch("h[1-6]", page.names[i])):
             kept[i : page.ends[i]] = [True] * (page.ends[i] - i)
     return kept
 
@@ -193,9 +212,15 @@ def main_text(html: str | None) -> str:
 
     Character references are decoded and white space within a block becomes one
     space. Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles and reader comments are left out. A null or empty page has no text.
+    styles and reader comments are left out. What only its class or id names as such a part
+    stays if it holds nearly all of the page's text. A null or empty page has no text. Pages
+    of any length are read whole, in time that grows with their length.
     """
     page = _Page(html or "")
+    if page.labelled:
+        largest = max(page.labelled, key=page.labelled.get)
+        if page.labelled[largest] > MOSTLY * page.chars[0]:
+            page = _Page(html, largest)
     kept = _article(page)
     blocks, current = [], []
     for node, piece in [*page.pieces, (0, None)]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ LONG = "A sentence of the article that is long enough to look like prose, with c
         ("<article><p>&lt;p&gt; caf&eacute; &#8364;&nbsp;5</p></article>", "<p> café € 5"),
         (f"<article><header><h1>Title</h1></header><p>{LONG}</p><article class='comment'><p>{LONG}</p></article></article>", f"Title\n\n{LONG}"),
         (f"<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table><p>{LONG}</article>", f"one\n\ntwo\n\na b\n\nc\n\n{LONG}"),
+        (f"<main><article class='post category-social'><p>{LONG}</p></article></main>", LONG),
+        (f"<article id='banner-ads-explained'><h1>T</h1><p>{LONG}</p><div class='share'>Share {LONG}</div></article>", f"T\n\n{LONG}"),
+        (f"<nav>{LONG}</nav><div class='widget content'><p>{LONG}</p><p>{LONG}</p></div><div>(c)</div>", f"{LONG}\n\n{LONG}"),
     ],
 )
 def test_article_of_page(html, text):
@@ -37,6 +42,13 @@ def test_very_long_and_broken_pages():
     assert main_text("<a href=\"" * 3000) is not None
 
 
+@pytest.mark.parametrize("tag", ["<b>", "<div>", "<a>", "<li>", "<ul><li>", "<p><i>", "</b><b><i>", "<article>"])
+def test_unclosed_tags_take_seconds(tag):
+    began = time.time()
+    assert main_text(tag * (200_000 // tag.count("<")) + LONG) == LONG
+    assert time.time() - began < 20
+
+
 def test_column_is_never_null(spark):
     rows = spark.createDataFrame([(1, "<p>a</p>"), (2, None), (2, None)], "page_id int, html string")
     assert sorted(r.text for r in rows.select(extract(F.col("html")).alias("text")).collect()) == ["", "", "a"]
