@@ -19,8 +19,6 @@ from eventide.llm.hashing import text_slices, word_hashes
 from eventide.llm.labelled import MAX_TRAINING_ROWS, sigmoid, training_sample
 
 PASSAGE_WORDS = 100
-# Passages of one text that training looks at, evenly spread over it; scoring uses all.
-TRAINING_PASSAGES = 64
 WIDTH = 16
 
 _CLASSES = [
@@ -141,19 +139,17 @@ def fit(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> QualityModel:
-    """Fit the model on at most ``max_rows`` labelled texts that are not held out, with
-    at most TRAINING_PASSAGES passages each; only their features come to the driver.
+    """Fit the model on at most ``max_rows`` labelled texts that are not held out, each
+    with all its passages; only their features come to the driver, 88 bytes for 100 words.
 
     Without labelled texts every score is 0.5; with one label only, scores lean to it.
+    Repeated rows count as one label and as often as the text occurs.
     """
 
     def described(batches):
         for batch in batches:
             x, bags = passages(batch.column("text"))
-            rows = []
-            for a, b in zip(bags[:-1], bags[1:], strict=True):
-                keep = np.linspace(a, b - 1, min(b - a, TRAINING_PASSAGES)).astype(int)
-                rows.append(x[keep].tobytes())
+            rows = [x[a:b].tobytes() for a, b in zip(bags[:-1], bags[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("label")], names=["passages", "label"])
 
     sample = training_sample(documents, labels, label, max_rows, id_col, text_col)

@@ -59,8 +59,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixture of all documents by source: which documents it holds, in which pass over
     their source, and where in the training order."""
-    documents = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", estimated_tokens(F.col("text")).alias("n_tokens")
+    documents = materialize(
+        read_table(spark, data_dir, "documents").select("doc_id", "source", estimated_tokens(F.col("text")).alias("n_tokens"))
     )
     return source_mixing.mix_sources(documents, tokens_col="n_tokens")
 

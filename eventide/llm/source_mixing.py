@@ -22,9 +22,8 @@ from pyspark.sql.window import Window
 from eventide.llm.token_counts import estimated_tokens
 from eventide.operators.joins import materialize, null_safe_join
 
-# A source has one block for so many tokens, up to MOST_BLOCKS; then its blocks grow.
+# A source has one block for so many tokens.
 BLOCK_TOKENS = 1 << 16
-MOST_BLOCKS = 4096
 _PARTS = 16
 
 
@@ -81,7 +80,7 @@ def mix_sources(
     columns = [c for c in documents.columns if c not in ("mix_weight", "mix_pass", "mix_position")]
     tokens = F.col(tokens_col) if tokens_col else estimated_tokens(F.col(text_col))
     rows = documents.select(
-        F.struct(*columns).alias("_row"), F.col(source_col).alias("_source"), F.xxhash64(F.lit(seed), id_col).alias("_hash"),
+        F.struct(*columns).alias("_row"), F.col(source_col).alias("_source"), F.xxhash64(F.lit(seed), id_col, tokens).alias("_hash"),
         F.greatest(F.coalesce(tokens, F.lit(1)), F.lit(1)).cast("long").alias("_tokens"),
     )
     sources = materialize(rows.groupBy("_source").agg(F.sum("_tokens").alias("total")))
@@ -96,16 +95,28 @@ def mix_sources(
         "_source", "total",
         F.least(F.greatest(F.pow("share", F.lit(alpha - 1)) / (lifts["least"] or 1.0), F.lit(1.0)), F.lit(float(max_repeats))).alias("passes"),
         (F.pow("share", F.lit(alpha)) / (lifts["mass"] or 1.0)).alias("weight"),
-        F.least(F.ceil(F.col("total") / BLOCK_TOKENS), F.lit(MOST_BLOCKS)).alias("n_blocks"),
+        F.ceil(F.col("total") / BLOCK_TOKENS).alias("n_blocks"),
     ))
     dealt = null_safe_join(rows, planned.select("_source", "n_blocks"), ["_source"], "inner").withColumn(
         "_block", F.pmod("_hash", "n_blocks")
     )
-    before = Window.partitionBy("_source", "pass").orderBy(F.xxhash64("_block", "pass"), "_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
+    # The order of a pass is by group, then by hash within the group, so no task sorts more
+    # than about the square root of a source's blocks.
+    earlier = Window.unboundedPreceding, -1
+    in_group = Window.partitionBy("_source", "pass", "group").orderBy(F.xxhash64("_block", "pass"), "_block").rowsBetween(*earlier)
+    ordered = materialize(
         null_safe_join(dealt.groupBy("_source", "_block").agg(F.sum("_tokens").alias("in_block")), planned, ["_source"], "inner")
         .withColumn("pass", F.explode(F.sequence(F.lit(1), F.ceil("passes").cast("int"))))
-        .withColumn("before", F.coalesce(F.sum("in_block").over(before), F.lit(0)))
+        .withColumn("group", F.pmod(F.xxhash64("pass", "_block"), F.ceil(F.sqrt("n_blocks"))))
+        .withColumn("in_group", F.coalesce(F.sum("in_block").over(in_group), F.lit(0)))
+    )
+    before = Window.partitionBy("_source", "pass").orderBy("group").rowsBetween(*earlier)
+    groups = ordered.groupBy("_source", "pass", "group").agg(F.sum("in_block").alias("size")).select(
+        "_source", "pass", "group", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before_group")
+    )
+    blocks = (
+        null_safe_join(ordered, groups, ["_source", "pass", "group"], "inner")
+        .withColumn("before", F.col("before_group") + F.col("in_group"))
         .where(F.col("before") < (F.col("passes") - F.col("pass") + 1) * F.col("total"))
         .select("_source", "_block", "pass", "before", "passes", "total", "weight")
     )

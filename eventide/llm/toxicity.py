@@ -34,7 +34,7 @@ PATTERNS = ("disguised", "addressed", "several", "dense")
 # Bytes of a stem; words that share one and occur together are often forms of one word.
 STEM_BYTES = 6
 # How often a given label is taken to be right when it is weighed against the votes.
-LABEL_ACCURACY = 0.95
+FIRST_ACCURACY = 0.95
 
 
 def _disguises() -> np.ndarray:
@@ -118,13 +118,13 @@ def label_model(fired: np.ndarray, label: np.ndarray, steps: int = 40) -> np.nda
     """Posterior probability of toxic for each row of a 0/1 vote matrix.
 
     Expectation maximisation of a two-class model: each voter has its own rate of
-    firing in either class. The given labels are one more voter, right with
-    probability LABEL_ACCURACY. Voters whose leftover errors are correlated with
-    those of others count less, by the number of voters that they repeat.
+    firing in either class. The given labels are one more voter, whose two rates are
+    estimated like all others, starting from FIRST_ACCURACY. Voters whose leftover errors are
+    correlated with those of others count less, by the number of voters that they repeat.
     """
     n, voters = fired.shape
     prior = np.log(label.mean() / (1 - label.mean()))
-    given = np.where(label == 1, 1, -1) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
+    given = np.where(label == 1, 1, -1) * np.log(FIRST_ACCURACY / (1 - FIRST_ACCURACY))
     posterior = sigmoid(given + prior)
     trust = np.ones(voters)
     for step in range(steps):
@@ -137,13 +137,17 @@ def label_model(fired: np.ndarray, label: np.ndarray, steps: int = 40) -> np.nda
             related = np.abs(left.T @ left) / n / spread[:, None] / spread
             np.fill_diagonal(related, 0)
             trust = 1 / (1 + np.where(related > 0.15, related, 0).sum(axis=1))
+        right = (posterior @ label + 0.5) / (posterior.sum() + 1)
+        wrong = ((1 - posterior) @ label + 0.5) / ((1 - posterior).sum() + 1)
+        given = np.where(label == 1, np.log(right / wrong), np.log((1 - right) / (1 - wrong)))
         on, off = np.log(toxic / clean), np.log((1 - toxic) / (1 - clean))
         posterior = sigmoid(prior + given + fired @ (trust * (on - off)) + (trust * off).sum())
     return posterior
 
 
-def _telling_terms(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of words, and of repeated stems, that far more toxic than clean texts contain."""
+def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of words, and of repeated stems, that far more toxic than clean texts contain,
+    and at least one in 200 toxic ones, which bounds their number."""
 
     def distinct_terms(batches):
         for batch in batches:
@@ -174,8 +178,6 @@ def _telling_terms(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where(F.col("toxic") >= max(3, 0.005 * toxic))
         .where((F.col("toxic") + 0.5) / (toxic + 1) >= 8 * (F.col("clean") + 0.5) / (clean + 1))
-        .orderBy(F.desc("toxic"), "clean", "term")
-        .limit(most)
         .collect()
     )
     pick = lambda stem: np.sort(np.array([r["term"] for r in told if r["stem"] == stem], dtype=np.int64).view(np.uint64))
@@ -187,7 +189,6 @@ def fit(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = MAX_TRAINING_ROWS,
-    max_mined_terms: int = 300,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
@@ -197,7 +198,7 @@ def fit(
     Without labelled texts of both kinds the number of lexicon words alone decides.
     """
     sample = training_sample(documents, labels, label, max_rows, id_col, text_col)
-    words, stems = _telling_terms(sample, max_mined_terms)
+    words, stems = _telling_terms(sample)
     words = np.unique(np.concatenate([hash_words(LEXICON), words]))
 
     def voted(batches):
