@@ -47,11 +47,13 @@ SAMPLED = 16
 MOST_COMMON = 1_000_000
 # Documents of a block at most, and shingles that it has about. Groups of more than
 # OWN_BLOCKS documents have blocks of their own.
-BLOCK_DOCUMENTS = 2048
-BLOCK_SHINGLES = 1 << 20
+BLOCK_DOCUMENTS = 1024
+BLOCK_SHINGLES = 1 << 19
 OWN_BLOCKS = 256
 # Shingles that are compared at once within a block.
-COLUMNS = 4096
+COLUMNS = 2048
+# Texts whose sets are held at once.
+ROWS_AT_ONCE = 512
 
 _SIGN = np.uint64(1 << 63)
 _SET_KEY = ["n_shingles", "sum_a", "sum_b"]
@@ -95,10 +97,12 @@ def shingle_sets(
         schema = schema.add(name, LongType())
 
     def describe(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *_described(batch.column("text"), words, chosen)], names=["id", *_SET_KEY, "hashes"]
-            )
+        for whole in batches:
+            for first in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole.slice(first, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), *_described(batch.column("text"), words, chosen)], names=["id", *_SET_KEY, "hashes"]
+                )
 
     return documents.select("id", "text").mapInArrow(describe, schema.add("hashes", ArrayType(LongType())))
 
