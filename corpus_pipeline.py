@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import near_duplicates, packing, quality, source_mixing, token_files, toxicity
+from eventide.llm.batches import limit_batches
 from eventide.operators.joins import materialize
 from eventide.sources.tables import read_table
 
@@ -23,18 +24,21 @@ TOKENIZER = "word_bpe_49k.json"
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic with a probability of TOXIC_FROM or more."""
+    limit_batches(spark)
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.score(model, F.col("text")) < TOXIC_FROM)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are of good quality with a probability below GOOD_FROM."""
+    limit_batches(spark)
     model = quality.fit(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality.score(model, F.col("text")) >= GOOD_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_batches(spark)
     return near_duplicates.keep_one_of_each(docs)
 
 
@@ -45,6 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay all documents out in training sequences of a few permitted lengths."""
+    limit_batches(spark)
     definition = token_files.load_tokenizer(TOKENIZER)
     counted = materialize(docs.select("doc_id", token_files.token_count(F.col("text"), definition).alias("n_tokens")))
     return packing.pack_documents(counted, "n_tokens")
