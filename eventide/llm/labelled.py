@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Most labelled documents a model is fitted on; scoring always covers all rows.
 MAX_TRAINING_ROWS = 12_000
+# Training rows that are worked on at once, to bound the driver's memory.
+ROWS_AT_ONCE = 1024
 
 
 def held_out(doc_id: Column) -> Column:
@@ -45,14 +47,17 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_logistic(x: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
     """Logistic regression on soft targets by Newton steps; the last weight is the bias."""
-    x = np.column_stack([x, np.ones(len(x))])
+    x = np.column_stack([x, np.ones(len(x), dtype=x.dtype)])
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3
     weights = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = sigmoid(x @ weights)
-        slope = x.T @ (p - target) + penalty * weights
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for first in range(0, len(x), ROWS_AT_ONCE):
+            part = x[first : first + ROWS_AT_ONCE].astype(float)
+            p = sigmoid(part @ weights)
+            slope += part.T @ (p - target[first : first + ROWS_AT_ONCE])
+            curve = curve + (part * (p * (1 - p) + 1e-6)[:, None]).T @ part
         step = np.linalg.solve(curve, slope)
         weights -= step * min(1.0, 5.0 / (np.abs(step).max() + 1e-12))
         if np.abs(step).max() < 1e-6:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.hashing import NOT_LETTERS, hash_words, text_slices, word_hashes
-from eventide.llm.labelled import MAX_TRAINING_ROWS, fit_logistic, sigmoid, training_sample
+from eventide.llm.labelled import MAX_TRAINING_ROWS, ROWS_AT_ONCE, fit_logistic, sigmoid, training_sample
 
 # Insults by language: English, German, French, Spanish.
 LEXICON = """
@@ -109,9 +109,8 @@ def votes(texts: pa.Array, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
 def features(voted: np.ndarray, n_words: int) -> np.ndarray:
     """Classifier inputs: damped votes, how many words voted, and how often words and stems did."""
     words, stems = voted[:, :n_words], voted[:, n_words : -len(PATTERNS)]
-    return np.column_stack(
-        [np.minimum(voted, 2), np.log1p((words > 0).sum(axis=1)), np.log1p(words.sum(axis=1)), np.log1p(stems.sum(axis=1))]
-    )
+    sums = [np.count_nonzero(words, axis=1), words.sum(axis=1), stems.sum(axis=1)]
+    return np.column_stack([np.minimum(voted, 2), *(np.log1p(x).astype(voted.dtype) for x in sums)])
 
 
 def label_model(fired: np.ndarray, label: np.ndarray, steps: int = 40) -> np.ndarray:
@@ -129,19 +128,24 @@ def label_model(fired: np.ndarray, label: np.ndarray, steps: int = 40) -> np.nda
     trust = np.ones(voters)
     for step in range(steps):
         rate = (fired.mean(axis=0) + 1e-4) * 0.5
-        toxic = (posterior @ fired + rate) / (posterior.sum() + 0.5)
-        clean = np.minimum(((1 - posterior) @ fired + rate) / ((1 - posterior).sum() + 0.5), toxic)
+        likely = posterior.astype(fired.dtype)
+        toxic = (likely @ fired + rate) / (posterior.sum() + 0.5)
+        clean = np.minimum(((1 - likely) @ fired + rate) / ((1 - posterior).sum() + 0.5), toxic)
         if step % 5 == 0:
-            left = fired - posterior[:, None] * toxic - (1 - posterior)[:, None] * clean
-            spread = np.sqrt((left**2).mean(axis=0)) + 1e-6
-            related = np.abs(left.T @ left) / n / spread[:, None] / spread
+            together = np.zeros((voters, voters))
+            for first in range(0, n, ROWS_AT_ONCE):
+                part = posterior[first : first + ROWS_AT_ONCE, None]
+                left = fired[first : first + ROWS_AT_ONCE] - part * toxic - (1 - part) * clean
+                together += left.T @ left
+            spread = np.sqrt(np.diag(together) / n) + 1e-6
+            related = np.abs(together) / n / spread[:, None] / spread
             np.fill_diagonal(related, 0)
             trust = 1 / (1 + np.where(related > 0.15, related, 0).sum(axis=1))
         right = (posterior @ label + 0.5) / (posterior.sum() + 1)
         wrong = ((1 - posterior) @ label + 0.5) / ((1 - posterior).sum() + 1)
         given = np.where(label == 1, np.log(right / wrong), np.log((1 - right) / (1 - wrong)))
         on, off = np.log(toxic / clean), np.log((1 - toxic) / (1 - clean))
-        posterior = sigmoid(prior + given + fired @ (trust * (on - off)) + (trust * off).sum())
+        posterior = sigmoid(prior + given + fired @ (trust * (on - off)).astype(fired.dtype) + (trust * off).sum())
     return posterior
 
 
@@ -215,8 +219,8 @@ def fit(
         weights = np.zeros(width + 4)
         weights[-4], weights[-1] = 3.0, -3.5
         return ToxicityModel(words, stems, weights)
-    posterior = label_model((rows > 0).astype(float), target)
-    inputs = features(rows.astype(float), len(words))
+    posterior = label_model((rows > 0).astype(np.float32), target)
+    inputs = features(rows.astype(np.float32), len(words))
     weights = fit_logistic(inputs, posterior, ridge=0.5)
     scale = fit_logistic((inputs @ weights[:-1] + weights[-1])[:, None], target, ridge=1e-3)
     if scale[0] > 0:  # labels set the scale of the scores, so that thresholds mean probabilities
