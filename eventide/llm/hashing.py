@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at once; a single text longer than this is hashed alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 KEPT_POWERS = 2 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15

@@ -31,7 +31,7 @@ ORC_OPTIONS = {
 # Known words that an encoder keeps before it starts anew: about 40 bytes each.
 MOST_WORDS = 500_000
 # Bytes of text whose words are looked up at once.
-LOOKUP_BYTES = 2 << 20
+LOOKUP_BYTES = 1 << 19
 _PROBE = "The cat's 3hats\n\tof cafés, (won't) it?! 你好 x2y 'a' -- ABC_d"
 
 
