@@ -1,4 +1,5 @@
-"""Who uses the app: rolling active devices, retention cohorts, new devices per channel.
+"""Who uses the app: rolling active devices, weekly growth, retention cohorts, new devices
+per channel, devices that send too much.
 
 Devices are compared as exact text. Rows are first reduced to one per device and
 day, with a partial aggregation, so a device that sends a large share of all rows
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.ordering import order_key
 from eventide.functions.timeutil import utc_date
+from eventide.operators.frequent import frequent_values
 from eventide.operators.launches import startups
 
 # The last millisecond of the year 9999; later times have no calendar date.
@@ -84,3 +86,32 @@ def new_devices_daily(events: DataFrame, by: str = "channel", order_cols: tuple[
     return claimed.unionByName(first).groupBy("day", by).agg(
         F.sum("first_seen").alias("first_seen"), F.sum("claimed_new").alias("claimed_new")
     )
+
+
+def weekly_growth(launches: DataFrame) -> DataFrame:
+    """Active devices per week (named by its Monday, UTC): new ones, those kept from the week
+    before, those back after a break, and how many of the week before were lost.
+    """
+    week = F.trunc(utc_date("time"), "week").alias("week")
+    active = launches.where(F.col("device").isNotNull() & has_date()).select("device", week).distinct()
+    before = F.lag("week").over(Window.partitionBy("device").orderBy("week"))
+    last_week = F.date_sub("week", 7)
+    per_week = active.withColumn("before", before).groupBy("week").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count_if(F.col("before").isNull()).alias("new_devices"),
+        F.count_if(F.col("before") == last_week).alias("kept"),
+        F.count_if(F.col("before") < last_week).alias("returned"),
+    )
+    weeks = Window.orderBy("week")  # one row per week
+    active_before = F.when(F.lag("week").over(weeks) == last_week, F.lag("active").over(weeks)).otherwise(0)
+    return per_week.withColumn("lost", active_before - F.col("kept"))
+
+
+def heavy_devices_daily(events: DataFrame) -> DataFrame:
+    """Devices behind more than 1% of a UTC day's events, with about their events and the day's total.
+
+    Counts are short by less than 0.1% of the total; devices from 0.9% on may be listed too.
+    Each task sends on at most 1,000 devices a day, however many there are.
+    """
+    dated = events.where(F.col("device").isNotNull() & has_date()).select(utc_date("time").alias("day"), "device")
+    return frequent_values(dated, ["day"], "device", least_share=0.009, capacity=1000)

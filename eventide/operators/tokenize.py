@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import is_blank, java_split, java_trim, lower_text
@@ -37,3 +37,13 @@ def split_tokens(df: DataFrame, text: Column, keep: list[str] | None = None, sep
 def word_count(words: DataFrame, word_col: str = "word", count_col: str = "cnt") -> DataFrame:
     """Occurrences per word (combined map-side before the shuffle)."""
     return words.groupBy(word_col).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def trending_words(words: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` words of each ``day`` whose use rose most against the day before, ties by word."""
+    counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    earlier = Window.partitionBy("word").orderBy("day")
+    before = F.when(F.lag("day").over(earlier) == F.date_sub("day", 1), F.lag("cnt").over(earlier)).otherwise(0)
+    rising = counts.withColumn("before", before).where("cnt > before")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy((F.col("cnt") - F.col("before")).desc(), "word"))
+    return rising.withColumn("rnk", rank).where(F.col("rnk") <= top).select("day", "rnk", "word", "cnt", "before")

@@ -14,6 +14,7 @@ from eventide.operators import (
     first_seen,
     lateness,
     launches,
+    places,
     ranking,
     reports,
     sessions,
@@ -132,7 +133,6 @@ def late_event_split(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     flagged = late_event_split_flags(app_events(spark, data_dir))
     return sinks.write_split(flagged, "is_late", output_dir or new_run_dir(spark, "jobs"))
-    return flagged
 
 
 def product_funnel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,3 +201,13 @@ def event_archive_job(spark: SparkSession, data_dir: str, output_dir: str | None
     new = dated.join(stored.parquet(path).select("seq"), "seq", "left_anti") if exists(spark, path) else dated
     new.select(dated.columns).hint("rebalance", "part", "day").write.mode("append").partitionBy("part", "day").parquet(path)
     return stored.parquet(path).where("part = 'archive'").select("day", *events.columns)
+
+
+def location_lookup_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that the location table can't place, to ask the location service once for each."""
+    return places.addresses_to_look_up(app_events(spark, data_dir), locations(spark, data_dir))
+
+
+def impossible_travel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts used from two places too far apart for the time between."""
+    return places.impossible_travel(app_events(spark, data_dir), locations(spark, data_dir))

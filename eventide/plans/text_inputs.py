@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.timeutil import epoch_ms, utc_date
 from eventide.operators import tokenize, transforms
 from eventide.operators.filters import filter_present
 from eventide.sources import topics
@@ -113,3 +116,19 @@ def merge_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
             F.concat(F.col("value").cast("string"), F.lit("map2")).alias("text"),
         ],
     )
+
+
+def utf8(value: Column) -> Column:
+    return value.cast("string")
+
+
+def trending_words_job(
+    spark: SparkSession, data_dir: str, topic_list: str = WORD_TOPICS, decode: Callable[[Column], Column] = utf8
+) -> DataFrame:
+    """The ten words of each UTC day whose use in the listed topics rose most against the day before.
+
+    ``decode`` turns a record's binary value into a line of comma-separated words.
+    """
+    records = read_table(spark, data_dir, "topic_records").where(F.col("topic").isin(topics.topic_names(topic_list)))
+    lines = records.select(utc_date(epoch_ms("timestamp")).alias("day"), decode(F.col("value")).alias("line"))
+    return tokenize.trending_words(tokenize.normalized_words(lines, "line", keep=["day"]))

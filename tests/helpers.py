@@ -88,9 +88,14 @@ def duck_rows(con, sql: str):
     return sorted_rows(con.execute(sql).fetchall())
 
 
+def _same(a, b) -> bool:
+    """Equal, or numbers that rounding put on two sides of their ninth decimal."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-9)
+
+
 def assert_same(df, con, sql: str):
     got = spark_rows(df)
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference: spark={a} duckdb={b}"
+        assert len(a) == len(b) and all(map(_same, a, b)), f"first difference: spark={a} duckdb={b}"

@@ -84,4 +84,8 @@ QUERY_FUNCTIONS = {
     "products_viewed_together": app_events.products_viewed_together,
     "top_products_correction_job": app_events.top_products_correction_job,
     "event_archive_job": app_events.event_archive_job,
+    "device_growth_weekly": devices.device_growth_weekly,
+    "location_lookup_list": app_events.location_lookup_list,
+    "impossible_travel_job": app_events.impossible_travel_job,
+    "trending_words_job": text_inputs.trending_words_job,
 }

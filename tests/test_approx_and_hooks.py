@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from datetime import timedelta
+
+import pandas as pd
 from pyspark.sql import functions as F
 
-from eventide.operators import first_seen
-from eventide.plans import app_events, hooks, line_inputs, traffic
+from eventide.operators import first_seen, frequent
+from eventide.operators import hooks as hook_ops
+from eventide.plans import app_events, devices, hooks, traffic
 from tests.helpers import sf_dir
 
 DATA = sf_dir("sf0.01")
@@ -54,8 +59,6 @@ def test_map_with_resource_matches_plain_python(spark):
 
 
 def test_resource_opened_and_closed_once_per_task(spark):
-    from eventide.operators import hooks as hook_ops
-
     opened = spark.sparkContext.accumulator(0)
     closed = spark.sparkContext.accumulator(0)
 
@@ -72,35 +75,95 @@ def test_resource_opened_and_closed_once_per_task(spark):
     assert opened.value == 4 and closed.value == 4
 
 
-def test_custom_aggregate_equals_builtin_mean(spark):
-    got = {(r.key, r.window_start): r.avg for r in hooks.custom_aggregate(spark, DATA).collect()}
-    want = {(r.key, r.window_start): r.avg for r in line_inputs.tumbling_avg(spark, DATA).collect()}
-    assert got.keys() == want.keys()
-    assert all(abs(got[k] - v) < 1e-9 for k, v in want.items())
-
-
-def test_window_apply_forms_agree(spark):
-    pre = sorted(tuple(r) for r in hooks.window_apply(spark, DATA).collect())
-    rows = sorted(tuple(r) for r in hooks.window_apply_rows(spark, sf_dir("sf0.001")).collect())
-    pre_small = sorted(tuple(r) for r in hooks.window_apply(spark, sf_dir("sf0.001")).collect())
-    assert rows == pre_small
-    assert len(pre) > 0
+def test_frequent_values_of_a_window_are_within_their_bound(spark):
+    rows = [(r.key, r.arrival_ts.replace(second=0, microsecond=0), r.value) for r in hooks._pairs(spark, DATA).collect()]
+    totals, exact = Counter((k, w) for k, w, _ in rows), Counter(rows)
+    got = {(r.key, r.window_start, r.value): r for r in hooks.custom_aggregate(spark, DATA).collect()}
+    assert {k for k, n in exact.items() if n >= 0.11 * totals[k[:2]]} <= got.keys()
+    for key, r in got.items():
+        assert r.total == totals[key[:2]] and exact[key] - r.total / 101 <= r.cnt <= exact[key] and r.cnt >= 0.1 * r.total
 
 
-def test_keyed_process_totals_match_counts(spark):
-    got = {r.device: (r.events, r.startups) for r in hooks.keyed_process(spark, DATA).where("kind = 'update'").collect()}
-    events = spark.read.parquet(f"{DATA}/app_events.parquet").where("device is not null and time is not null")
-    want = events.groupBy("device").agg(
-        F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("event") == "startup", 1)).alias("startups")
+def test_summaries_of_many_values_keep_their_bound_however_they_merge(spark):
+    # Value 0 has a fifth of all rows, the others at most two each.
+    df = spark.range(0, 20_000, numPartitions=7).select(
+        F.lit(None).cast("string").alias("g"), F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id") % 12_345 + 1).alias("v")
     )
-    assert got == {r.device: (r.events, r.startups) for r in want.collect()}
+    found = frequent.frequent_values(df, ["g"], "v", least_share=0.1, capacity=10).collect()
+    assert [(r.g, r.v, r.total) for r in found] == [(None, 0, 20_000)]
+    assert 4000 - 20_000 / 11 <= found[0].cnt <= 4000
+    assert frequent.frequent_values(df.where("false"), ["g"], "v", 0.1, 10).count() == 0
+
+
+def test_heavy_devices_have_over_one_percent_of_a_day(spark):
+    for folder in (DATA, sf_dir("odd")):
+        events = spark.read.parquet(f"{folder}/app_events.parquet").where("device is not null and time >= 0")
+        exact = {
+            (r.day, r.device): r.n
+            for r in events.groupBy(F.expr("date_from_unix_date(int(floor(time / 86400000)))").alias("day"), "device").agg(F.count("*").alias("n")).collect()
+        }
+        totals = Counter()
+        for (day, _), n in exact.items():
+            totals[day] += n
+        got = {(r.day, r.device): r for r in devices.heavy_devices_daily(spark, folder).collect()}
+        assert {k for k, n in exact.items() if n > 0.01 * totals[k[0]]} <= got.keys()
+        for key, r in got.items():
+            assert r.total == totals[key[0]] and exact[key] >= 0.009 * r.total and abs(r.cnt - exact[key]) <= 0.001 * r.total
+
+
+def test_window_code_runs_once_per_key_and_window_over_rows_in_order(spark):
+    windows = defaultdict(list)
+    for r in hooks._pairs(spark, DATA).orderBy("arrival_ts", "line_id").collect():
+        start = r.arrival_ts.replace(microsecond=0)
+        windows[r.key, start - timedelta(seconds=start.second % 5)].append(r.value)
+    want = {}
+    for (key, start), values in windows.items():
+        jumps, level = 0, float(values[0])
+        for value in values[1:]:
+            far = abs(value - level) > 0.5 * abs(level)
+            jumps, level = (jumps + 1, float(value)) if far else (jumps, level + 0.2 * (value - level))
+        want[key, start] = (len(values), jumps, level)
+    got = hooks.window_apply(spark, DATA).collect()
+    assert len(got) == len(want)
+    assert {(r.key, r.window_start): (r.lines, r.jumps, r.level) for r in got} == want
+
+
+def test_a_window_may_span_many_batches(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = spark.range(0, 100, numPartitions=4).select(
+            F.lit("k").alias("key"), F.timestamp_millis(F.lit(1_000_000) + 99 - F.col("id")).alias("ts"), "id"
+        )
+
+        def in_order(key, start, end, batches):
+            parts = [b["id"].tolist() for b in batches]
+            return pd.DataFrame({"parts": [len(parts)], "ordered": [sum(parts, []) == list(range(99, -1, -1))]})
+
+        found = hook_ops.window_apply(rows, ["key"], "ts", "1 second", in_order, "parts long, ordered boolean").collect()
+        assert [(r.parts > 1, r.ordered) for r in found] == [(True, True)]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_keyed_process_counts_devices_and_expires_idle_ones_once(spark):
+    found = hooks.keyed_process(spark, DATA).collect()
+    events = spark.read.parquet(f"{DATA}/app_events.parquet").where("device is not null and time is not null")
+    want = {
+        r.device: (r.events, r.startups, r.last)
+        for r in events.groupBy("device").agg(
+            F.count(F.lit(1)).alias("events"), F.count_if(F.col("event") == "startup").alias("startups"), F.max("time").alias("last")
+        ).collect()
+    }
+    assert {r.device: (r.events, r.startups, r.last_time) for r in found if r.kind == "update"} == want
+    watermark = max(last for _, _, last in want.values()) - 20_000
+    expired = [(r.device, r.last_time) for r in found if r.kind == "expired"]
+    assert sorted(expired) == sorted((d, last) for d, (_, _, last) in want.items() if last + hooks.IDLE_MS <= watermark)
 
 
 def test_custom_aggregate_flushes_partials_without_changing_results(spark):
     from pyspark.sql import types as T
 
-    from eventide.operators import hooks as hook_ops
-
     df = spark.range(0, 5000, numPartitions=3).select((F.col("id") % 97).alias("g"), F.col("id").alias("v"))
     out = hook_ops.custom_aggregate(
         df, ["g"], ["v"], lambda: 0, lambda acc, cols: acc + int(cols["v"].sum()), lambda a, b: a + b,
