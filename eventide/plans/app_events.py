@@ -211,3 +211,9 @@ def location_lookup_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def impossible_travel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts used from two places too far apart for the time between."""
     return places.impossible_travel(app_events(spark, data_dir), locations(spark, data_dir))
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the top-product windows must wait for 99%, 99.9% or all rows of a day to count fully."""
+    rows = ranking.product_events(app_events(spark, data_dir).where(audience.has_date()))
+    return lateness.delays_needed(rows, "time", ARRIVAL_ORDER, ranking.ONE_MINUTE_MS, 20_000)

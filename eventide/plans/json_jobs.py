@@ -15,6 +15,7 @@ from eventide.operators import first_seen, launches, ranking
 from eventide.operators.filters import filter_not_equals
 from eventide.plans.outputs import with_side_outputs
 from eventide.sources.json_events import Parsed, parse_event_lines
+from eventide.sources.json_keys import key_report
 from eventide.sources.tables import read_table
 
 LINE_ORDER = ["line_id"]
@@ -131,3 +132,8 @@ def union_event_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("product.category").alias("product_category"),
     )
     return table.unionByName(lines)
+
+
+def event_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that the event lines really carry, as which JSON type and since when."""
+    return key_report(read_table(spark, data_dir, "event_lines"))

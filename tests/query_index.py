@@ -88,4 +88,6 @@ QUERY_FUNCTIONS = {
     "location_lookup_list": app_events.location_lookup_list,
     "impossible_travel_job": app_events.impossible_travel_job,
     "trending_words_job": text_inputs.trending_words_job,
+    "watermark_delay_report": app_events.watermark_delay_report,
+    "event_format_report": json_jobs.event_format_report,
 }
