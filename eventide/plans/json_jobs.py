@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import first_seen, launches, ranking
 from eventide.operators.filters import filter_not_equals
+from eventide.operators.people import people_across_devices
 from eventide.plans.outputs import with_side_outputs
 from eventide.sources.json_events import Parsed, parse_event_lines
 from eventide.sources.json_keys import key_report
@@ -137,3 +138,9 @@ def union_event_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that the event lines really carry, as which JSON type and since when."""
     return key_report(read_table(spark, data_dir, "event_lines"))
+
+
+def people_across_devices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People instead of devices: devices that share an account, over both event feeds."""
+    table = read_table(spark, data_dir, "app_events").select("device", "uid")
+    return people_across_devices(table.unionByName(parsed_events(spark, data_dir).rows.select("device", "uid")))

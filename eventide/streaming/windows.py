@@ -17,6 +17,15 @@ from eventide.operators.lateness import flag_window_rows
 from eventide.storage import exists
 
 
+def highest_before(folder: str, rows: DataFrame, batch_id: int) -> int | None:
+    """The largest ``time`` of earlier micro-batches; notes the one that includes this batch."""
+    spark, before = rows.sparkSession, f"{folder}/{batch_id - 1}"
+    earlier = spark.read.parquet(before).agg(F.max("time")).first()[0] if exists(spark, before) else None
+    latest = rows.agg(F.greatest(F.max("time"), F.lit(earlier).cast("long")).alias("time"))
+    latest.write.mode("append").parquet(f"{folder}/{batch_id}")
+    return earlier
+
+
 class WindowParts:
     """Parts of windows with the columns of ``key_schema``, ``end_ms`` and ``part``, under ``root``."""
 
@@ -28,20 +37,12 @@ class WindowParts:
         """One row per row and window that holds it, with ``start_ms`` and ``is_late``. Rows
         have a non-null ``time``."""
         flagged = flag_window_rows(rows, "time", self.order_cols, self.size_ms, self.slide_ms, self.delay_ms)
-        highest = self._highest(rows, batch_id)
+        highest = highest_before(f"{self.root}/highest", rows, batch_id)
         if highest is None:
             return flagged
         closed = F.col("start_ms") + (self.size_ms - 1) <= highest - self.delay_ms
         return flagged.withColumn("is_late", F.col("is_late") | closed)
 
-    def _highest(self, rows: DataFrame, batch_id: int) -> int | None:
-        """The largest time of earlier batches; notes the one that includes this batch."""
-        spark, before = rows.sparkSession, f"{self.root}/highest/{batch_id - 1}"
-        earlier = spark.read.parquet(before).agg(F.max("time")).first()[0] if exists(spark, before) else None
-        latest = rows.agg(F.greatest(F.max("time"), F.lit(earlier).cast("long")).alias("time"))
-        latest.write.mode("append").parquet(f"{self.root}/highest/{batch_id}")
-        return earlier
-
     def add(self, parts: DataFrame, batch_id: int) -> None:
         """Append what a batch adds to its windows: keys, ``start_ms`` and ``part``, one row each."""
         end = (F.col("start_ms") + self.size_ms).alias("end_ms")

@@ -1,6 +1,6 @@
 """Query name -> function, for tests that check every query the same way."""
 
-from eventide.plans import app_events, devices, json_jobs, line_inputs, orders, streams, text_inputs, traffic, users
+from eventide.plans import app_events, carts, devices, json_jobs, line_inputs, orders, streams, text_inputs, traffic, users
 
 QUERY_FUNCTIONS = {
     "product_window_counts": app_events.product_window_counts,
@@ -90,4 +90,6 @@ QUERY_FUNCTIONS = {
     "trending_words_job": text_inputs.trending_words_job,
     "watermark_delay_report": app_events.watermark_delay_report,
     "event_format_report": json_jobs.event_format_report,
+    "abandoned_carts_job": carts.abandoned_carts_job,
+    "people_across_devices_job": json_jobs.people_across_devices_job,
 }
