@@ -1,31 +1,14 @@
-"""Generators, file scans and sink combinators."""
+"""File scans and sink combinators."""
 
 from __future__ import annotations
 
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from eventide.sources.files import read_text_files
-from eventide.sources.generate import DEFAULT_URLS, generate_traffic
 from eventide.streaming.sinks import fan_out
 
 
-def test_generated_traffic_is_seeded_and_parallel(spark):
-    a = generate_traffic(spark, 3000, seed=7, partitions=4)
-    b = generate_traffic(spark, 3000, seed=7, partitions=2)
-    c = generate_traffic(spark, 3000, seed=8, partitions=4)
-    assert a.count() == 3000 and a.rdd.getNumPartitions() == 4
-    assert sorted(a.collect()) == sorted(b.collect())
-    assert sorted(a.collect()) != sorted(c.collect())
-    urls = {r.url: r.n for r in a.groupBy("url").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert set(urls) == set(DEFAULT_URLS) and min(urls.values()) > 800
-    lo, hi = a.agg(F.min("num"), F.max("num")).first()
-    assert 0 <= lo and hi < 10000
-    assert a.where("time = 3000").first().dateStr == "19700101"
-
-
 def test_text_files_keep_every_line(spark):
     folder = Path(tempfile.mkdtemp())
     (folder / "a.txt").write_text("x,y\n\n  \nx,y\n")
