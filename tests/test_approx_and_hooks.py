@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -171,3 +172,22 @@ def test_custom_aggregate_flushes_partials_without_changing_results(spark):
     )
     want = {r.g: r.total for r in df.groupBy("g").agg(F.sum("v").alias("total")).collect()}
     assert {r.g: r.total for r in out.collect()} == want
+
+
+def test_many_small_windows_share_a_batch(spark):
+    """Each window gets its own rows only, whole numbers next to nulls stay exact, and null is a key."""
+    big = 2**60 + 1
+    rows = spark.range(0, 60_000, numPartitions=1).select(
+        F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("key"), F.timestamp_millis(F.floor(F.col("id") / 3) * 1000).alias("ts"),
+        F.when(F.col("id") % 2 == 0, F.col("id") + big).alias("v"),
+    )
+
+    def values(key, start, end, batches):
+        found = [v for b in batches for v in b["v"].tolist()]
+        return {"key": key, "second": [int(start.timestamp())], "n": [len(found)], "v": [found[0]]}
+
+    started = time.monotonic()
+    got = hook_ops.window_apply(rows, ["key"], "ts", "1 second", values, "key long, second long, n long, v long").collect()
+    assert time.monotonic() - started < 60  # a call of its own for each window took minutes
+    want = {(i % 3 or None, i // 3, 1, None if i % 2 else i + big) for i in range(60_000)}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
