@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 IDLE_MS = 1_800_000
@@ -17,27 +17,28 @@ def cart_events(events: DataFrame) -> DataFrame:
     )
 
 
-def abandoned_carts(rows: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
-    """Carts that no purchase follows within ``idle_ms``, of a table or a stream of
-    :func:`cart_events` with the event time ``at``.
+def cart_runs(rows: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Number the runs of each device's :func:`cart_events`: products put in at most ``idle_ms``
+    apart, and the purchase that settles them, if one follows in that time.
 
-    A session holds a device's rows that are at most ``idle_ms`` apart. Each purchase in it
-    settles the cart before, so what comes after the last one is the session's abandoned
-    cart. Rows that are delivered again count once. A task holds the rows of one session.
+    Adds ``run``, its last time ``last_ms`` and whether it ``is_bought``. Rows that are
+    delivered again count once. Nothing holds a run as a whole, so devices may have any
+    number of rows.
     """
-    # Half a millisecond more, so that a row just idle_ms later still belongs to the session.
-    session = F.session_window("at", f"{idle_ms * 1000 + 500} microseconds")
-    found = rows.groupBy("device", session).agg(F.collect_set(F.struct("time", "seq", "bought", "product")).alias("rows"))
-    last_purchase = F.array_max(F.filter("rows", lambda r: r["bought"]))
-    left = found.withColumn("last_purchase", last_purchase).select(
-        "device",
-        F.filter("rows", lambda r: F.col("last_purchase").isNull() | (r > F.col("last_purchase"))).alias("cart"),
-    )
-    products = F.array_distinct(F.filter(F.transform("cart", lambda r: r["product"]), lambda p: p.isNotNull()))
-    return left.where(F.size("cart") > 0).select(
-        "device",
-        F.array_min("cart")["time"].alias("start_ms"),
-        F.array_max("cart")["time"].alias("last_ms"),
-        F.size("cart").cast("long").alias("adds"),
-        F.size(products).cast("long").alias("products"),
+    in_order = Window.partitionBy("device").orderBy("time", "seq")
+    starts = F.lag("bought").over(in_order) | (F.col("time") - F.lag("time").over(in_order) > idle_ms)
+    numbered = rows.distinct().withColumn("starts", F.coalesce(starts, F.lit(True)).cast("long"))
+    run = Window.partitionBy("device", "run")
+    return numbered.withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).select(
+        *rows.columns, "run", F.max("time").over(run).alias("last_ms"), F.max("bought").over(run).alias("is_bought")
     )
+
+
+def abandoned_carts(runs: DataFrame) -> DataFrame:
+    """One row for each of the :func:`cart_runs` that no purchase settled."""
+    return runs.where("NOT is_bought").groupBy("device", "run").agg(
+        F.min("time").alias("start_ms"),
+        F.max("time").alias("last_ms"),
+        F.count(F.lit(1)).alias("adds"),
+        F.size(F.collect_set("product")).cast("long").alias("products"),
+    ).drop("run")

@@ -1,8 +1,8 @@
 """Streaming report of abandoned carts.
 
-Two streams follow each other. The first takes app events in arrival order and tells late rows
-from those that count; the second groups the latter into sessions, which Spark's state
-store holds until they can no longer change.
+Each micro-batch takes app events in arrival order, tells late rows from those that count, and
+adds the latter to the carts that earlier ones left open. Carts that can no longer change are
+reported if they are abandoned; the others go on to the next micro-batch.
 """
 
 from __future__ import annotations
@@ -11,38 +11,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import carts
+from eventide.operators.joins import materialize
 from eventide.operators.sequences import watermark_before
 from eventide.sources.tables import stream_table
 from eventide.storage import new_run_dir
 from eventide.streaming.runner import run_available
-from eventide.streaming.snapshot import write_batch_partition
-from eventide.streaming.windows import highest_before
+from eventide.streaming.snapshot import last_batch, read_batch, read_batches, write_batch_partition
+from eventide.streaming.windows import highest_before, highest_upto
 
 DELAY_MS = 20_000
-_ROWS = "device string, time long, seq long, bought boolean, product string"
+_ROWS = ["device", "time", "seq", "bought", "product"]
+_RUNS = "device string, time long, seq long, bought boolean, product string, run long, last_ms long, is_bought boolean, is_closed boolean"
 _CARTS = "device string, start_ms long, last_ms long, adds long, products long"
 
 
+def _open_runs(spark: SparkSession, run_dir: str, batch_id: int | None) -> DataFrame:
+    return read_batch(spark, f"{run_dir}/runs", _RUNS, batch_id).where("NOT is_closed")
+
+
 def update_abandoned_carts(spark: SparkSession, data_dir: str, run_dir: str, max_files: int | None = None) -> None:
-    """Take in all new events and append each cart that is now abandoned to ``run_dir/carts``,
+    """Take in all new events and add each cart that is now abandoned to ``run_dir/carts``,
     once; late rows go to ``run_dir/late``."""
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        rows = carts.cart_events(batch).dropDuplicates(["seq"])
-        highest = highest_before(f"{run_dir}/highest", rows, batch_id)
-        flagged = watermark_before(rows, "time", ["arrival_ts", "seq"], "arrival_ts", DELAY_MS)
-        earlier = F.lit(None if highest is None else highest - DELAY_MS).cast("long")
+    def report(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(carts.cart_events(batch).dropDuplicates(["seq"]))
+        before = highest_before(f"{run_dir}/highest", rows, batch_id)
+        highest = highest_upto(spark, f"{run_dir}/highest", batch_id)
+        earlier = F.lit(None if before is None else before - DELAY_MS).cast("long")
         is_late = F.coalesce(F.col("time") <= F.greatest("wm", earlier), F.lit(False))
-        write_batch_partition(flagged.where(is_late).drop("wm"), f"{run_dir}/late", batch_id)
-        flagged.where(~is_late).select("device", "time", "seq", "bought", "product").write.mode("append").parquet(f"{run_dir}/rows")
+        flagged = watermark_before(rows, "time", ["arrival_ts", "seq"], "arrival_ts", DELAY_MS)
+        flagged = materialize(flagged.withColumn("is_late", is_late).drop("wm"))
+        write_batch_partition(flagged.where("is_late").drop("is_late"), f"{run_dir}/late", batch_id)
+
+        rows = flagged.where("NOT is_late").select(_ROWS).unionByName(_open_runs(spark, run_dir, batch_id - 1).select(_ROWS))
+        # All later rows that count come after the watermark: too late for a cart that was
+        # bought before it, or left alone for long.
+        watermark = F.lit(None if highest is None else highest - DELAY_MS).cast("long")
+        settled = F.when(F.col("is_bought"), F.col("last_ms")).otherwise(F.col("last_ms") + carts.IDLE_MS) <= watermark
+        runs = carts.cart_runs(rows).withColumn("is_closed", F.coalesce(settled, F.lit(False)))
+        write_batch_partition(runs, f"{run_dir}/runs", batch_id)
+        closed = read_batch(spark, f"{run_dir}/runs", _RUNS, batch_id).where("is_closed")
+        write_batch_partition(carts.abandoned_carts(closed), f"{run_dir}/carts", batch_id)
 
     events = stream_table(spark, data_dir, "app_events", max_files)
-    run_available(events.writeStream.foreachBatch(split), f"{run_dir}/checkpoint")
-    spark.createDataFrame([], _ROWS).write.mode("append").parquet(f"{run_dir}/rows")  # streams need a folder
-    rows = spark.readStream.schema(_ROWS).parquet(f"{run_dir}/rows").withColumn("at", F.timestamp_millis("time"))
-    left = carts.abandoned_carts(rows.withWatermark("at", f"{DELAY_MS} milliseconds"))
-    writer = left.writeStream.outputMode("append").format("parquet").option("path", f"{run_dir}/carts")
-    run_available(writer, f"{run_dir}/carts_checkpoint")
+    run_available(events.writeStream.foreachBatch(report), f"{run_dir}/checkpoint")
 
 
 def abandoned_carts_job(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -52,12 +64,5 @@ def abandoned_carts_job(spark: SparkSession, data_dir: str, run_dir: str | None
     """
     run_dir = run_dir.rstrip("/") if run_dir else new_run_dir(spark, "abandoned_carts")
     update_abandoned_carts(spark, data_dir, run_dir)
-    reported = spark.read.schema(_CARTS).parquet(f"{run_dir}/carts")
-    rows = spark.read.schema(_ROWS).parquet(f"{run_dir}/rows")
-    # Only devices seen shortly before the end can have an open cart.
-    highest = rows.agg(F.max("time")).first()[0] or 0
-    open_from = highest - DELAY_MS - carts.IDLE_MS
-    active = rows.where(F.col("time") >= open_from).select("device").distinct()
-    recent = rows.join(active, "device", "left_semi").withColumn("at", F.timestamp_millis("time"))
-    still_open = carts.abandoned_carts(recent).where(F.col("last_ms") >= open_from)
-    return reported.unionByName(still_open)
+    still_open = _open_runs(spark, run_dir, last_batch(spark, f"{run_dir}/runs"))
+    return read_batches(spark, f"{run_dir}/carts", _CARTS).unionByName(carts.abandoned_carts(still_open))

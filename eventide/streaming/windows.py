@@ -17,10 +17,15 @@ from eventide.operators.lateness import flag_window_rows
 from eventide.storage import exists
 
 
+def highest_upto(spark: SparkSession, folder: str, batch_id: int) -> int | None:
+    """The largest ``time`` up to a micro-batch, as :func:`highest_before` noted it."""
+    noted = f"{folder}/{batch_id}"
+    return spark.read.parquet(noted).agg(F.max("time")).first()[0] if exists(spark, noted) else None
+
+
 def highest_before(folder: str, rows: DataFrame, batch_id: int) -> int | None:
     """The largest ``time`` of earlier micro-batches; notes the one that includes this batch."""
-    spark, before = rows.sparkSession, f"{folder}/{batch_id - 1}"
-    earlier = spark.read.parquet(before).agg(F.max("time")).first()[0] if exists(spark, before) else None
+    earlier = highest_upto(rows.sparkSession, folder, batch_id - 1)
     latest = rows.agg(F.greatest(F.max("time"), F.lit(earlier).cast("long")).alias("time"))
     latest.write.mode("append").parquet(f"{folder}/{batch_id}")
     return earlier

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from eventide.operators.carts import abandoned_carts, cart_runs
 from eventide.operators.people import people_across_devices
 from eventide.plans import carts, reference_sql
 from tests.helpers import duck, duck_rows, sf_dir, spark_rows
@@ -78,3 +79,14 @@ def test_people_by_chains_of_accounts(spark):
     )
     nothing = spark.createDataFrame([], "device string, uid string")
     assert people_across_devices(nothing).count() == 0
+
+
+def test_a_device_that_never_pauses_fills_any_number_of_carts(spark):
+    """60,000 rows of one device, made up for this test, with a purchase after every ninth product."""
+    rows = spark.range(60_000).select(
+        F.lit("d").alias("device"), (F.col("id") * 1000).alias("time"), F.col("id").alias("seq"),
+        (F.col("id") % 10 == 9).alias("bought"), F.when(F.col("id") % 10 < 9, F.lit("pen")).alias("product"),
+    )
+    runs = cart_runs(rows.where("seq < 59999").unionByName(rows.where("seq = 7")))
+    assert spark_rows(abandoned_carts(runs)) == [("d", 59_990_000, 59_998_000, 9, 1)]
+    assert runs.count() == 59_999 and runs.select("run").distinct().count() == 6000
