@@ -202,19 +202,20 @@ def _top_lists(totals: DataFrame) -> DataFrame:
     return lists.withColumn("top", F.transform("top", lambda e: F.struct(e["product"].alias("product"), e["cnt"].alias("cnt"))))
 
 
-def update_top_products(spark, data_dir, run_dir, max_files=None) -> None:
-    """Take in all new events and emit the top list of each window that they closed, once."""
+def update_top_products(spark, data_dir, run_dir, max_files=None) -> WindowParts:
+    """Take in all new events and emit the top list of each window that they closed, once.
+    Returns the windows' totals."""
     windows_ms = (ranking.FIVE_MINUTES_MS, ranking.ONE_MINUTE_MS, 20_000)
     parts = WindowParts(f"{run_dir}/windows", TOP_KEYS, ARRIVAL_ORDER, *windows_ms)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         on_time = parts.flag(ranking.product_events(batch), batch_id).where("NOT is_late")
         parts.add(on_time.groupBy("event", "category", "product", "start_ms").agg(F.count("*").alias("part")), batch_id)
+        write_batch_partition(_top_lists(parts.closed_by(spark, batch_id)), f"{run_dir}/closed", batch_id)
 
     events = stream_table(spark, data_dir, "app_events", max_files)
     run_available(events.writeStream.foreachBatch(count), f"{run_dir}/checkpoint")
-    lists = _top_lists(parts.totals(spark)).writeStream.outputMode("append")
-    run_available(lists.format("parquet").option("path", f"{run_dir}/closed"), f"{run_dir}/closed_checkpoint")
+    return parts
 
 
 def top_products_list_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -223,11 +224,10 @@ def top_products_list_stream(spark: SparkSession, data_dir: str, run_dir: str |
     ``run_dir``, the next run goes on with them.
     """
     run_dir = _run_dir(spark, "top_products", run_dir)
-    update_top_products(spark, data_dir, run_dir)
-    closed = spark.read.schema(f"end timestamp, event string, category string, {TOP_LIST}").parquet(f"{run_dir}/closed")
-    still_open = aggregation_state(spark, f"{run_dir}/closed_checkpoint", f"end timestamp, {TOP_KEYS}, total long", operator=1)
+    parts = update_top_products(spark, data_dir, run_dir)
+    closed = read_batches(spark, f"{run_dir}/closed", f"end timestamp, event string, category string, {TOP_LIST}")
     end_ms = F.unix_millis("end")
-    return closed.unionByName(_top_lists(still_open)).select(
+    return closed.unionByName(_top_lists(parts.still_open(spark))).select(
         "event", "category", (end_ms - ranking.FIVE_MINUTES_MS).alias("start_ms"), end_ms.alias("end_ms"), "top"
     )
 
@@ -331,10 +331,10 @@ def pair_window_totals_stream(
 # Event-time word sums ----------------------------------------------------------
 
 
-def update_word_sums(spark, data_dir, run_dir, max_files=None) -> None:
+def update_word_sums(spark, data_dir, run_dir, max_files=None) -> WindowParts:
     """Take in new ``time,word,n`` lines: per word and 5-second event-time window, the sum of
     n over on-time lines (2 s watermark, per-row rule), emitted once when the window has
-    closed. Late lines and rejected lines go to side outputs."""
+    closed. Late lines and rejected lines go to side outputs. Returns the windows' totals."""
     parts = WindowParts(f"{run_dir}/windows", "word string", ["arrival_ts", "line_id"], *WORD_WINDOWS_MS)
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
@@ -346,17 +346,14 @@ def update_word_sums(spark, data_dir, run_dir, max_files=None) -> None:
 
     lines = stream_table(spark, data_dir, "timed_lines", max_files)
     run_available(lines.writeStream.foreachBatch(add_up), f"{run_dir}/checkpoint")
-    sums = parts.totals(spark).writeStream.outputMode("append")
-    run_available(sums.format("parquet").option("path", f"{run_dir}/closed"), f"{run_dir}/closed_checkpoint")
+    return parts
 
 
 def event_time_word_sum_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The windows of the word-sum stream, each once; those still open as they stand."""
     run_dir = _run_dir(spark, "word_sums", run_dir)
-    update_word_sums(spark, data_dir, run_dir)
-    schema = "end timestamp, word string, total long"
-    closed = spark.read.schema(schema).parquet(f"{run_dir}/closed")
-    sums = closed.unionByName(aggregation_state(spark, f"{run_dir}/closed_checkpoint", schema))
+    parts = update_word_sums(spark, data_dir, run_dir)
+    sums = parts.closed(spark).unionByName(parts.still_open(spark))
     end_ms = F.unix_millis("end")
     start_ms = end_ms - WORD_WINDOWS_MS[0]
     return sums.select(

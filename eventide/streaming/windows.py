@@ -1,11 +1,10 @@
 """Event-time windows of a stream under the per-row watermark rule.
 
-Two streams follow each other. The first looks at rows in arrival order: it tells late rows
-from those that still count in a window (see :mod:`eventide.operators.lateness`) and appends
-what each micro-batch adds to each window. The second one adds these parts up; Spark's
-state store holds the open windows, and each window comes out once, when it has closed.
-
-All that the first stream remembers is the largest event time so far.
+Each micro-batch tells late rows from those that still count in a window (see
+:mod:`eventide.operators.lateness`), adds what it counts to the windows that earlier ones left
+open, and writes all of them: those that have closed are final, the others go on to the next
+micro-batch. So a micro-batch costs what it brings and what is open, and a window that opens
+and closes within it is never stored as state.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.lateness import flag_window_rows
 from eventide.storage import exists
+from eventide.streaming.snapshot import last_batch, read_batch, read_batches, write_batch_partition
 
 
 def highest_upto(spark: SparkSession, folder: str, batch_id: int) -> int | None:
@@ -32,11 +32,12 @@ def highest_before(folder: str, rows: DataFrame, batch_id: int) -> int | None:
 
 
 class WindowParts:
-    """Parts of windows with the columns of ``key_schema``, ``end_ms`` and ``part``, under ``root``."""
+    """Totals of windows, given by ``end`` and the columns of ``key_schema``, kept under ``root``."""
 
     def __init__(self, root: str, key_schema: str, order_cols: list[str], size_ms: int, slide_ms: int, delay_ms: int):
         self.root, self.key_schema, self.order_cols = root.rstrip("/"), key_schema, order_cols
         self.size_ms, self.slide_ms, self.delay_ms = size_ms, slide_ms, delay_ms
+        self._totals, self._schema = f"{self.root}/totals", f"end timestamp, {key_schema}, total long, is_closed boolean"
 
     def flag(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """One row per row and window that holds it, with ``start_ms`` and ``is_late``. Rows
@@ -49,26 +50,33 @@ class WindowParts:
         return flagged.withColumn("is_late", F.col("is_late") | closed)
 
     def add(self, parts: DataFrame, batch_id: int) -> None:
-        """Append what a batch adds to its windows: keys, ``start_ms`` and ``part``, one row each."""
-        end = (F.col("start_ms") + self.size_ms).alias("end_ms")
-        keys = [c for c in parts.columns if c not in ("start_ms", "part")]
-        parts.select(*keys, end, "part", F.lit(batch_id).cast("long").alias("batch")).write.mode("append").parquet(self._parts)
-
-    @property
-    def _parts(self) -> str:
-        return f"{self.root}/parts"
+        """Add what a batch, once flagged, adds to its windows: keys, ``start_ms`` and ``part``, one row each."""
+        spark = parts.sparkSession
+        keys = spark.createDataFrame([], self.key_schema).columns
+        end = F.timestamp_millis(F.col("start_ms") + self.size_ms).alias("end")
+        before = read_batch(spark, self._totals, self._schema, batch_id - 1).where("NOT is_closed")
+        added = parts.select(end, *keys, F.col("part").alias("total"))
+        totals = added.unionByName(before.drop("is_closed")).groupBy("end", *keys).agg(F.sum("total").alias("total"))
+        highest = highest_upto(spark, f"{self.root}/highest", batch_id)
+        is_closed = F.lit(False) if highest is None else F.unix_millis("end") - 1 <= highest - self.delay_ms
+        write_batch_partition(totals.withColumn("is_closed", is_closed), self._totals, batch_id)
+
+    def closed_by(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Totals of the windows that closed with a batch."""
+        return read_batch(spark, self._totals, self._schema, batch_id).where("is_closed").drop("is_closed")
+
+    def closed(self, spark: SparkSession) -> DataFrame:
+        """Totals of all closed windows."""
+        return read_batches(spark, self._totals, self._schema).where("is_closed").drop("is_closed")
+
+    def still_open(self, spark: SparkSession) -> DataFrame:
+        """Totals so far of the windows that the last batch left open."""
+        return read_batch(spark, self._totals, self._schema, last_batch(spark, self._totals)).where("NOT is_closed").drop("is_closed")
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        """A stream of the sum of ``part`` for each window, given by ``end``, and keys.
-
-        All parts that are there go into one micro-batch, so none can come too late; parts
-        of a batch that was repeated after a failure count once.
-        """
-        schema = f"{self.key_schema}, end_ms long, part long, batch long"
+        """All closed windows as a stream, for queries that go on from them; what a repeated
+        batch wrote again counts once."""
         keys = spark.createDataFrame([], self.key_schema).columns
-        spark.createDataFrame([], schema).write.mode("append").parquet(self._parts)  # streams need a folder
-        rows = spark.readStream.schema(schema).parquet(self._parts).withColumn("end", F.timestamp_millis("end_ms"))
-        once = rows.withWatermark("end", f"{self.delay_ms + self.size_ms} milliseconds").dropDuplicatesWithinWatermark(
-            [*keys, "end_ms", "batch"]
-        )
-        return once.groupBy("end", *keys).agg(F.sum("part").alias("total"))
+        rows = spark.readStream.schema(self._schema).parquet(f"{self._totals}/batch=*/attempt=*").where("is_closed")
+        once = rows.withWatermark("end", f"{self.delay_ms + self.size_ms} milliseconds")
+        return once.dropDuplicatesWithinWatermark(["end", *keys]).drop("is_closed")
