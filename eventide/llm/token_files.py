@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventide.llm.hashing import text_slices, word_hashes
+from eventide.operators.joins import join_lookup
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -204,7 +205,8 @@ def read_tokens(files: DataFrame) -> DataFrame:
     sizes = named.groupBy("file").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("size"))
     before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     offsets = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    return named.join(offsets, "file").withColumn("start", F.col("before") + F.col("start_in_file")).drop("file", "before")
+    # One row for each file, so the ids stay where they are instead of being shuffled.
+    return join_lookup(named, offsets, "file", "inner").withColumn("start", F.col("before") + F.col("start_in_file")).drop("file", "before")
 
 
 def ids_checksum(ids: Column) -> Column:

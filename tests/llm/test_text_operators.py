@@ -136,3 +136,15 @@ def test_token_files_equal_plain_encoding(spark):
             ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
             assert (row.ids, row.start, row.crc) == (ids, start, zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
             start += len(ids)
+
+
+def test_reading_token_files_leaves_the_ids_in_place(spark):
+    path = tempfile.mkdtemp() + "/tokens"
+    token_files.write_tokens(docs(spark, ["a b", "c"]), path, token_files.load_tokenizer("word_bpe_49k.json"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        plan = token_files.read_tokens(spark.read.orc(path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
