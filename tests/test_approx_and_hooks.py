@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from eventide.operators import first_seen, frequent
@@ -162,6 +166,46 @@ def test_keyed_process_counts_devices_and_expires_idle_ones_once(spark):
     assert sorted(expired) == sorted((d, last) for d, (_, _, last) in want.items() if last + hooks.IDLE_MS <= watermark)
 
 
+def test_many_keys_keep_values_lists_maps_and_timers_between_batches(spark):
+    class Visits(hook_ops.KeyProcessor):
+        state_schema = "n long, seen array<long>, by_day map<string, long>"
+
+        def add(self, key, state, rows):
+            state["n"] = state.get("n", 0) + len(rows["v"])
+            state["seen"] = [*state.get("seen", []), *rows["v"].tolist()]
+            state["by_day"] = state.get("by_day", {}) | {str(day): 1 for day in rows["day"].tolist()}
+            last = 1000 * int(rows["day"].max())
+            state.timers = {last + 10, last + 20}
+
+        def update(self, key, state):
+            return [(key[0], "update", state["n"], state["seen"], sorted(state["by_day"]))]
+
+        def expire(self, key, state, timer):
+            row = (key[0], "expired", timer, list(state["seen"]), sorted(state["by_day"]))
+            if not state.timers:
+                state.clear()
+            return [row]
+
+    keys, data = 40_000, tempfile.mkdtemp()
+    for day, step in ((1, 1), (2, 2)):  # all keys come on the first day, even ones again on the second
+        ids = range(0, keys, step)
+        table = pa.table({"k": pa.array([i or None for i in ids], pa.int64()), "v": [day * i for i in ids], "day": [day] * len(ids)})
+        pq.write_table(table, f"{data}/{day}.parquet")
+        os.utime(f"{data}/{day}.parquet", (1e9 + day, 1e9 + day))
+    stream = spark.readStream.schema("k long, v long, day long").option("maxFilesPerTrigger", 1).parquet(data)
+    rows = stream.withColumn("ts", F.timestamp_millis(F.col("day") * 1000)).withWatermark("ts", "0 seconds")
+    out = hook_ops.keyed_processor(rows, ["k"], Visits(), "k long, kind string, n long, seen array<long>, days array<string>", slices=16)
+    started = time.monotonic()
+    query = out.writeStream.format("memory").queryName("visits").option("checkpointLocation", tempfile.mkdtemp())
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert time.monotonic() - started < 90  # state accesses of their own for each key took minutes
+    got = Counter((r.k, r.kind, r.n, tuple(r.seen), tuple(r.days)) for r in spark.table("visits").collect())
+    want = Counter((i or None, "update", 1, (i,), ("1",)) for i in range(keys))
+    want.update((i or None, "update", 2, (i, 2 * i), ("1", "2")) for i in range(0, keys, 2))
+    want.update((i, "expired", timer, (i,), ("1",)) for i in range(1, keys, 2) for timer in (1010, 1020))
+    assert got == want
+
+
 def test_custom_aggregate_flushes_partials_without_changing_results(spark):
     from pyspark.sql import types as T
 
